@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,11 +30,11 @@ METRICS_SCHEMA = T.StructType(
 def parquet_sink(df: DataFrame, path: str) -> int:
     """Overwrite ``path`` with ``df`` as Parquet and return the number of rows written.
 
-    The count is observed while writing, so it costs no second pass over the data.
+    The count is read back from the written files, which Spark answers from the Parquet
+    footers without decoding the data.
     """
-    observed = Observation(f"rows_written_{abs(hash(path))}")
-    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    rows = int(observed.get["rows"])
+    df.write.mode("overwrite").parquet(path)
+    rows = df.sparkSession.read.parquet(path).count()
     log.info("wrote %d rows to %s", rows, path)
     return rows
 
