@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.config import TOP_K
 from marquee.operators.ranking import hit_counts, top_k
+from marquee.session import materialize
 
 DISTRIBUTION_FEATURES: tuple[str, ...] = ("numVotes", "averageRating", "years_since_release")
 
@@ -96,7 +97,7 @@ def global_positions(df: DataFrame, order: Sequence[str], partitions: int | None
     ``order`` must identify rows uniquely for positions to be deterministic.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id()).checkpoint()
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id()), "ranged")
     counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__part", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"))

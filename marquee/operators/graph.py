@@ -35,7 +35,7 @@ from marquee.config import (
 )
 from marquee.functions.scalars import leadness
 from marquee.operators.credits import min_billing
-from marquee.session import checkpoint_dir
+from marquee.session import checkpoint_dir, materialize
 
 # Arc weights are turned into integers at this resolution so that interval sums are exact.
 WEIGHT_SCALE = 1_000_000
@@ -43,8 +43,8 @@ WEIGHT_SCALE = 1_000_000
 # A source's arcs are spread over this many chunks for the prefix sum of their weights.
 PREFIX_CHUNKS = 4096
 
-# Walk state is checkpointed after this many steps, to keep the plan short.
-CHECKPOINT_EVERY = 5
+# Walk state is written to the shared checkpoint folder after this many steps, to keep the plan short.
+CHECKPOINT_EVERY = 10
 
 
 def credit_edges(principals: DataFrame, roles: Sequence[str] | None = CAST_ROLES) -> DataFrame:
@@ -173,7 +173,8 @@ def random_walks(
     if p <= 0 or q <= 0:
         raise ValueError("p and q must be positive")
     checkpoint_dir(spark)
-    intervals = arc_intervals(edges, weight_scale).checkpoint()
+    edges = materialize(edges.select("nconst", "tconst", "leadness"), "walk_edges")
+    intervals = materialize(arc_intervals(edges, weight_scale), "arc_intervals")
     buckets = arc_buckets(intervals).select(
         F.col("src").alias("cur"),
         "bucket",
@@ -185,6 +186,7 @@ def random_walks(
         "rev_lo",
         "rev_hi",
     )
+    buckets = materialize(buckets, "arc_buckets")
     totals = node_totals_of(intervals)
     vertices = graph_vertices(edges).select(F.col("id").alias("start")).distinct()
     starts = vertices.select("start", F.explode(F.sequence(F.lit(0), F.lit(num_walks - 1))).alias("walk"))
@@ -209,7 +211,7 @@ def random_walks(
     for step in range(1, walk_length):
         walkers = _step(walkers, buckets, step, seed, p, q, biased)
         if checkpoint_every and step % checkpoint_every == 0 and step < walk_length - 1:
-            walkers = walkers.checkpoint()
+            walkers = materialize(walkers, f"walkers_{step}")
     return walkers.select("start", "walk", "path").unionByName(isolated)
 
 
@@ -271,14 +273,18 @@ def node_embeddings(
     window: int = SKIPGRAM_WINDOW,
     epochs: int = SKIPGRAM_EPOCHS,
     seed: int = 0,
-    num_partitions: int = 1,
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Skip-gram vectors of every node in the walk corpus: ``id, vector`` (array of floats).
 
     MLlib's Word2Vec trains with hierarchical softmax; it keeps the vocabulary x width
     matrices on the driver and broadcasts them, which bounds the vocabulary it can serve.
-    ``num_partitions=1`` makes a run repeatable for a fixed seed.
+    The corpus is trained in ``num_partitions`` parallel parts (default: the session's
+    parallelism); ``num_partitions=1`` makes a run exactly repeatable for a fixed seed, at
+    the price of one task reading the whole corpus.
     """
+    if num_partitions is None:
+        num_partitions = walks.sparkSession.sparkContext.defaultParallelism
     from pyspark.ml.feature import Word2Vec
     from pyspark.ml.functions import vector_to_array
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -67,3 +68,16 @@ def artefact_dir(spark: SparkSession, job: str, source: str) -> str:
     """
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_dir(spark).rstrip('/')}/marquee-artefacts/{job}/{digest}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet under the shared checkpoint folder and return it read back.
+
+    This cuts the lineage like a checkpoint, but computes the plan once (an eager RDD
+    checkpoint runs it a second time to save it), and the written files give the planner
+    a size to choose join strategies from. Each call gets a folder of its own.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/marquee-tables/{uuid.uuid4().hex}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
