@@ -1,0 +1,6 @@
+"""Streaming counterparts of the jobs: intentionally none.
+
+Every job rebuilds its tables from full snapshots of the four dumps, so there is no
+incremental state, watermark or late data to manage. A continuously updated source can be
+landed as new snapshots with the ingest jobs and the batch jobs rerun.
+"""
