@@ -137,3 +137,23 @@ def accuracy_by_decile(titles: DataFrame, k: int = TOP_K, tiles: int = 10, score
             F.avg(F.col("hits") / F.lit(float(k))).alias("accuracy"),
         )
     )
+
+
+def known_for_coverage(labels: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Per person with a published list: how many listed titles are among their candidates.
+
+    ``labels`` are known-for label rows and ``candidates`` the candidate pairs. A listed title
+    that is not a candidate can never be ranked, so ``coverage`` bounds the top-k accuracy
+    any ranker over the candidates can reach for that person.
+    """
+    listed = labels.select("nconst", "tconst").distinct()
+    offered = candidates.select("nconst", "tconst").distinct().withColumn("__candidate", F.lit(1))
+    return (
+        listed.join(offered, ["nconst", "tconst"], "left")
+        .groupBy("nconst")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("listed"),
+            F.count(F.col("__candidate")).cast("bigint").alias("among_candidates"),
+        )
+        .withColumn("coverage", F.col("among_candidates") / F.col("listed"))
+    )

@@ -213,11 +213,31 @@ def modeling_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+# The columns the checked reload reports, in this order.
+CHECKED_BASE_COLUMNS: tuple[str, ...] = (
+    "nconst",
+    "tconst",
+    "primaryTitle",
+    "startYear",
+    "genres",
+    "averageRating",
+    "numVotes",
+    "category",
+    "titleType",
+    "min_ordering",
+    "same_job_count_on_title",
+    "label",
+)
+
+
 def checked_base_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Reload the written labelled credit table, refusing it when a required column is missing."""
+    """Reload the written labelled credit table, refusing it when a required column is missing.
+
+    :func:`checked_scan` passes every column through; the report shows the required ones.
+    """
     modeling_base(spark, folder)
     path = f"{artefact_dir(spark, 'modeling_base', folder)}/modeling_base.parquet"
-    return checked_scan(spark, path)
+    return checked_scan(spark, path).select(*CHECKED_BASE_COLUMNS)
 
 
 def table_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -562,3 +582,9 @@ def accuracy_by_decile(spark: SparkSession, folder: str) -> DataFrame:
     """Mean top-four accuracy by decile of candidate titles per person."""
     return analysis.accuracy_by_decile(_heuristic_candidates(_dumps(spark, folder)), TOP_K, 10, "pred")
 
+
+
+def known_for_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per person with a published list: listed titles, how many are cast candidates, and the share."""
+    d = _dumps(spark, folder)
+    return analysis.known_for_coverage(labels.ranked_labels(d.names), candidate_plan.cast_pair_billing(d.principals))

@@ -135,7 +135,10 @@ CANDIDATE_PAIRS_SQL = _with(*_TABLE) + (
 # --- labelled tables ------------------------------------------------------------------------
 
 MODELING_TABLE_SQL = _with(*_TABLE) + "SELECT * FROM modeling_table"
-CHECKED_BASE_LOAD_SQL = MODELING_BASE_SQL
+CHECKED_BASE_LOAD_SQL = _with(*_BASE) + (
+    "SELECT nconst, tconst, primaryTitle, startYear, genres, averageRating, numVotes, category, titleType, "
+    "min_ordering, same_job_count_on_title, label FROM modeling_base"
+)
 TABLE_SUMMARY_SQL = _with(*_BASE) + (
     "SELECT CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT nconst) AS BIGINT) AS n_people, "
     "CAST(count(DISTINCT tconst) AS BIGINT) AS n_titles FROM modeling_base"
@@ -406,6 +409,15 @@ SELECT CAST(decile AS INTEGER) AS decile, CAST(count(*) AS BIGINT) AS people, CA
        CAST(max(size) AS BIGINT) AS max_size, avg(hits / 4.0) AS accuracy
 FROM people GROUP BY decile
 """
+KNOWN_FOR_COVERAGE_SQL = _with(*_TABLE) + """
+, listed AS (
+  SELECT DISTINCT nconst, tconst FROM known_for_labels
+)
+SELECT l.nconst, CAST(count(*) AS BIGINT) AS listed, CAST(count(c.nconst) AS BIGINT) AS among_candidates,
+       count(c.nconst) / count(*) AS coverage
+FROM listed l LEFT JOIN candidates c ON l.nconst = c.nconst AND l.tconst = c.tconst
+GROUP BY l.nconst
+"""
 
 
 def statements() -> dict[str, str]:
@@ -469,4 +481,5 @@ def statements() -> dict[str, str]:
         "labels_by_title_type": LABELS_BY_TITLE_TYPE_SQL,
         "case_studies": CASE_STUDIES_SQL,
         "accuracy_by_decile": ACCURACY_BY_DECILE_SQL,
+        "known_for_coverage": KNOWN_FOR_COVERAGE_SQL,
     }

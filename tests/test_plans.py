@@ -40,7 +40,8 @@ def test_plan_has_no_python_or_cartesian_steps(spark, name):
 @pytest.mark.parametrize("name", ["heuristic_top4", "top_k_titles", "hit_counts"])
 def test_top_k_is_limited_before_the_shuffle(spark, name):
     plan = _plan(getattr(queries, name)(spark, data_dir("sf0.001")))
-    assert "WindowGroupLimit" in plan
+    assert "row_number(), 4, Partial" in plan
+    assert "row_number(), 4, Final" in plan
 
 
 def test_filters_and_columns_reach_the_credit_scan(spark):
