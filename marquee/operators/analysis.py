@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.config import TOP_K
 from marquee.operators.ranking import hit_counts, top_k
+from marquee.operators.skew import salted_join
 from marquee.session import materialize
 
 DISTRIBUTION_FEATURES: tuple[str, ...] = ("numVotes", "averageRating", "years_since_release")
@@ -76,7 +77,7 @@ def case_studies(
     """
     if people is None:
         people = titles.where(F.col("label") == 1).select("nconst").distinct()
-    chosen = titles.join(people, "nconst", "left_semi")
+    chosen = salted_join(titles, people.select("nconst").distinct(), "nconst", "left_semi", spread=["tconst"])
     published = (
         labels.join(people, "nconst", "left_semi")
         .groupBy("nconst", "tconst")

@@ -35,6 +35,7 @@ from marquee.config import (
 )
 from marquee.functions.scalars import leadness
 from marquee.operators.credits import min_billing
+from marquee.operators.skew import salted_join
 from marquee.session import checkpoint_dir, materialize
 
 # Arc weights are turned into integers at this resolution so that interval sums are exact.
@@ -129,14 +130,18 @@ def arc_intervals(edges: DataFrame, weight_scale: int = WEIGHT_SCALE, chunks: in
         "src", "dst", "w", (F.col("offset") + F.col("run") - F.col("w")).alias("lo")
     )
     placed = placed.withColumn("hi", F.col("lo") + F.col("w"))
-    placed = placed.join(node_totals.select("src", "total", "width"), "src")
+    placed = salted_join(
+        placed, node_totals.select("src", "total", "width"), "src", counts=node_totals, rows="degree", spread=["dst"]
+    )
     dst_totals = node_totals.select(
         F.col("src").alias("dst"), F.col("total").alias("dst_total"), F.col("width").alias("dst_width")
     )
+    dst_degree = node_totals.select(F.col("src").alias("dst"), "degree")
     reverse = placed.select(
         F.col("src").alias("dst"), F.col("dst").alias("src"), F.col("lo").alias("rev_lo"), F.col("hi").alias("rev_hi")
     )
-    return placed.join(dst_totals, "dst").join(reverse, ["src", "dst"])
+    placed = salted_join(placed, dst_totals, "dst", counts=dst_degree, rows="degree", spread=["src"])
+    return placed.join(reverse, ["src", "dst"])
 
 
 def arc_buckets(intervals: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.config import TOP_K
+from marquee.operators.skew import salted_join
 
 
 def per_title(scored: DataFrame, score: str = "pred") -> DataFrame:
@@ -37,8 +38,14 @@ def cohort_people(df: DataFrame) -> DataFrame:
 
 
 def training_cohort(df: DataFrame) -> DataFrame:
-    """The rows of people whose labels sum above 0, unchanged; other people's rows are dropped."""
-    return df.join(cohort_people(df), "nconst", "left_semi")
+    """The rows of people whose labels sum above 0, unchanged; other people's rows are dropped.
+
+    The per-person sums double as the row counts that split a prolific person's rows.
+    """
+    sums = person_label_sums(df)
+    people = sums.where(F.col("positives") > 0).select("nconst")
+    spread = ["tconst"] if "tconst" in df.columns else None
+    return salted_join(df, people, "nconst", "left_semi", counts=sums, rows="rows", spread=spread)
 
 
 def top_k(scored: DataFrame, k: int = TOP_K, score: str = "pred", rank_col: str = "rank") -> DataFrame:

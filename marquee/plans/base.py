@@ -11,7 +11,8 @@ task:
   ships one partial row per map task, not its credits.
 * Everything keyed by person (cohort, names) is decided on the distinct-pair table and then
   attached to the credits with one join on the pair, which spreads even a very prolific
-  person over many tasks.
+  person over many tasks. Joins on a person or a title alone split hot keys
+  (:mod:`marquee.operators.skew`), using per-key counts the plan computes anyway.
 * The credits themselves are shuffled twice: on the pair and on (title, category).
 """
 
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from marquee.config import CREATIVE_ROLES
 from marquee.operators.credits import creative_credits, same_job_counts
 from marquee.operators.labels import best_label_ranks, ranked_labels
+from marquee.operators.skew import salted_join
 from marquee.operators.titles import title_features
 from marquee.sources.dumps import TYPED_DUMPS_SQL
 
@@ -69,28 +71,40 @@ def title_jobs(credits: DataFrame, titles: DataFrame, ratings: DataFrame) -> Dat
     return same_job_counts(credits).join(title_features(titles, ratings), "tconst", "inner")
 
 
-def labelled_pairs(credits: DataFrame, names: DataFrame, titles: DataFrame) -> DataFrame:
+def title_credit_rows(jobs: DataFrame) -> DataFrame:
+    """Credit rows per title, from the per-(title, category) counts."""
+    return jobs.groupBy("tconst").agg(F.sum("same_job_count_on_title").alias("rows"))
+
+
+def labelled_pairs(
+    credits: DataFrame, names: DataFrame, titles: DataFrame, title_rows: DataFrame | None = None
+) -> DataFrame:
     """Distinct credited pairs on known titles with best billing, credit rows and lowest known-for rank."""
     known_titles = titles.select("tconst")
-    return (
-        credit_pairs(credits)
-        .join(best_label_ranks(ranked_labels(names)), ["nconst", "tconst"], "left")
-        .join(known_titles, "tconst", "left_semi")
+    labelled = credit_pairs(credits).join(best_label_ranks(ranked_labels(names)), ["nconst", "tconst"], "left")
+    if title_rows is None:
+        title_rows = title_credit_rows(same_job_counts(credits))
+    return salted_join(labelled, known_titles, "tconst", "left_semi", counts=title_rows, rows="rows", spread=["nconst"])
+
+
+def person_pair_counts(pairs: DataFrame) -> DataFrame:
+    """Per person: distinct credited pairs and labelled credit rows (positives)."""
+    labelled_rows = F.when(F.col("rank_in_known_for").isNotNull(), F.col("credit_rows")).otherwise(F.lit(0))
+    return pairs.groupBy("nconst").agg(
+        F.count(F.lit(1)).alias("pair_rows"), F.sum(labelled_rows).cast("bigint").alias("positives")
     )
 
 
 def labelled_people(pairs: DataFrame) -> DataFrame:
     """People with at least one labelled credit, and how many labelled credit rows they have."""
-    return (
-        pairs.where(F.col("rank_in_known_for").isNotNull())
-        .groupBy("nconst")
-        .agg(F.sum("credit_rows").alias("positives"))
-        .where(F.col("positives") >= 1)
-    )
+    return person_pair_counts(pairs).where(F.col("positives") >= 1).select("nconst", "positives")
 
 
 def _attach_to_credits(credits: DataFrame, pairs: DataFrame, jobs: DataFrame) -> DataFrame:
-    return credits.join(pairs, ["nconst", "tconst"], "inner").join(jobs, ["tconst", "category"], "inner")
+    rows = credits.join(pairs, ["nconst", "tconst"], "inner")
+    return salted_join(
+        rows, jobs, ["tconst", "category"], "inner", counts=jobs, rows="same_job_count_on_title", spread=["nconst"]
+    )
 
 
 def labelled_credits(
@@ -102,8 +116,9 @@ def labelled_credits(
 ) -> DataFrame:
     """Every creative credit on a known title with billing, job count and label, before the cohort filter."""
     credits = creative_credits(principals, roles)
-    pairs = labelled_pairs(credits, names, titles)
-    jobs = same_job_counts(credits).join(titles.select("tconst"), "tconst", "left_semi")
+    all_jobs = same_job_counts(credits)
+    pairs = labelled_pairs(credits, names, titles, title_credit_rows(all_jobs))
+    jobs = all_jobs.join(titles.select("tconst"), "tconst", "left_semi")
     return _attach_to_credits(credits, pairs, jobs).select(
         "nconst",
         "tconst",
@@ -124,10 +139,17 @@ def modeling_base(
 ) -> DataFrame:
     """The labelled credit table of the people with at least one labelled creative credit."""
     credits = creative_credits(principals, roles)
-    pairs = labelled_pairs(credits, names, titles)
-    people = labelled_people(pairs).join(names.select("nconst", "primaryName"), "nconst", "left")
-    cohort_pairs = pairs.join(people.select("nconst", "primaryName"), "nconst", "inner")
-    rows = _attach_to_credits(credits, cohort_pairs, title_jobs(credits, titles, ratings))
+    all_jobs = same_job_counts(credits)
+    pairs = labelled_pairs(credits, names, titles, title_credit_rows(all_jobs))
+    counts = person_pair_counts(pairs)
+    people = (
+        counts.where(F.col("positives") >= 1)
+        .select("nconst")
+        .join(names.select("nconst", "primaryName"), "nconst", "left")
+    )
+    cohort_pairs = salted_join(pairs, people, "nconst", "inner", counts=counts, rows="pair_rows", spread=["tconst"])
+    jobs = all_jobs.join(title_features(titles, ratings), "tconst", "inner")
+    rows = _attach_to_credits(credits, cohort_pairs, jobs)
     return rows.select(
         "nconst",
         "primaryName",

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from marquee.config import AS_OF_YEAR, CAST_ROLES
 from marquee.functions.scalars import genre_count, inverse_or_zero, title_type_flag, years_since_release
 from marquee.operators.labels import label_pairs
+from marquee.operators.skew import salted_join
 from marquee.operators.titles import title_features
 
 CANDIDATE_COLUMNS: tuple[str, ...] = (
@@ -53,7 +54,8 @@ def candidate_pairs(
     principals: DataFrame, titles: DataFrame, ratings: DataFrame, roles: Sequence[str] = CAST_ROLES
 ) -> DataFrame:
     """Distinct cast pairs with best billing over all roles and the title's attributes; unknown titles kept."""
-    return cast_pair_billing(principals, roles).join(title_features(titles, ratings), "tconst", "left").select(
+    pairs = cast_pair_billing(principals, roles)
+    return salted_join(pairs, title_features(titles, ratings), "tconst", "left", spread=["nconst"]).select(
         "nconst",
         "tconst",
         "min_ordering",
@@ -96,7 +98,7 @@ def modeling_table(
     """The labelled distinct cast-pair table with title attributes and simple features."""
     billing = cast_pair_billing(principals, roles)
     pairs = billing.join(known_for_flags(names), ["nconst", "tconst"], "left")
-    pairs = pairs.join(title_features(titles, ratings), "tconst", "left")
+    pairs = salted_join(pairs, title_features(titles, ratings), "tconst", "left", spread=["nconst"])
     return pairs.select(
         "nconst",
         "tconst",
