@@ -158,3 +158,46 @@ def known_for_coverage(labels: DataFrame, candidates: DataFrame) -> DataFrame:
         )
         .withColumn("coverage", F.col("among_candidates") / F.col("listed"))
     )
+
+
+def scores_by_title_type(scored: DataFrame, k: int = TOP_K, score: str = "pred") -> DataFrame:
+    """Per exact title type: how the scores of a ranker treat that kind of title.
+
+    ``scored`` holds one row per (person, title) with ``titleType``, ``label`` and ``score``.
+    Returns the candidates of the type, the known-for ones among them, the mean score overall
+    and over known-for and other candidates, how many of the people's top-k picks are of the
+    type and the share of those picks that are known-for titles (NULL when it is never
+    picked). NULL is its own title type. Both aggregates hold one row per type, so the final
+    join is between two small tables.
+    """
+    is_known = F.col("label") == 1
+    overall = scored.groupBy("titleType").agg(
+        F.count(F.lit(1)).cast("bigint").alias("candidates"),
+        F.count(F.when(is_known, F.lit(1))).cast("bigint").alias("known_for"),
+        F.avg(score).alias("mean_score"),
+        F.avg(F.when(is_known, F.col(score))).alias("mean_score_known_for"),
+        F.avg(F.when(~is_known, F.col(score))).alias("mean_score_other"),
+    )
+    picks = (
+        top_k(scored, k, score)
+        .groupBy("titleType")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("top_picks"),
+            F.count(F.when(is_known, F.lit(1))).cast("bigint").alias("top_hits"),
+        )
+        .withColumnRenamed("titleType", "__type")
+    )
+    joined = overall.join(picks, overall["titleType"].eqNullSafe(picks["__type"]), "left")
+    top_picks = F.coalesce(F.col("top_picks"), F.lit(0)).cast("bigint")
+    top_hits = F.coalesce(F.col("top_hits"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "titleType",
+        "candidates",
+        "known_for",
+        "mean_score",
+        "mean_score_known_for",
+        "mean_score_other",
+        top_picks.alias("top_picks"),
+        top_hits.alias("top_hits"),
+        F.when(top_picks > 0, top_hits / top_picks).alias("top_hit_rate"),
+    )

@@ -9,6 +9,9 @@ Random walks (node2vec, Grover and Leskovec, KDD 2016) are built from joins only
   arc is listed under the buckets it overlaps. A walker draws a point, computes its bucket
   and finds its next arc with one equi-join on (node, bucket): no range join, and a hub's
   walkers spread over its buckets.
+* Walkers carry only the nodes visited since the last lineage cut. Each cut writes that
+  stretch out as a segment, and one shuffle on (start, walk) joins the segments at the end,
+  so the state moved at every step does not grow with the walk length.
 * Draws come from a hash of (seed, start, walk, step), not ``rand()``, so recomputing a lost
   partition, or repartitioning, reproduces exactly the same walks.
 * The graph is bipartite, so a next node is never adjacent to the previous one; the node2vec
@@ -45,7 +48,7 @@ WEIGHT_SCALE = 1_000_000
 PREFIX_CHUNKS = 4096
 
 # Walk state is written to the shared checkpoint folder after this many steps, to keep the plan short.
-CHECKPOINT_EVERY = 10
+CHECKPOINT_EVERY = 5
 
 
 def credit_edges(principals: DataFrame, roles: Sequence[str] | None = CAST_ROLES) -> DataFrame:
@@ -201,7 +204,7 @@ def random_walks(
         F.col("start").alias("cur"),
         F.coalesce(F.col("total"), F.lit(0)).cast("bigint").alias("total"),
         F.coalesce(F.col("width"), F.lit(1)).cast("bigint").alias("width"),
-        F.array(F.col("start")).alias("path"),
+        F.array(F.col("start")).alias("trail"),
         F.lit(None).cast("string").alias("prev"),
         F.lit(None).cast("bigint").alias("prev_total"),
         F.lit(None).cast("bigint").alias("prev_width"),
@@ -210,40 +213,84 @@ def random_walks(
         F.lit(None).cast("bigint").alias("came_lo"),
         F.lit(None).cast("bigint").alias("came_hi"),
     )
-    isolated = starts.where(F.col("total") == 0).select("start", "walk", "path")
+    isolated = starts.where(F.col("total") == 0).select("start", "walk", F.col("trail").alias("path"))
     walkers = starts.where(F.col("total") > 0)
     biased = p != q
+    if not biased:
+        walkers = walkers.select(*_UNBIASED_STATE)
+    # Walkers carry only the nodes visited since the last cut; each cut writes that stretch
+    # out as one segment, so the state shuffled at every step stays bounded in width.
+    segments: list[DataFrame] = []
     for step in range(1, walk_length):
         walkers = _step(walkers, buckets, step, seed, p, q, biased)
         if checkpoint_every and step % checkpoint_every == 0 and step < walk_length - 1:
             walkers = materialize(walkers, f"walkers_{step}")
-    return walkers.select("start", "walk", "path").unionByName(isolated)
+            segments.append(walkers.select("start", "walk", F.lit(len(segments)).alias("part"), "trail"))
+            walkers = walkers.withColumn("trail", F.array().cast("array<string>"))
+    segments.append(walkers.select("start", "walk", F.lit(len(segments)).alias("part"), "trail"))
+    return _join_segments(segments).unionByName(isolated)
+
+
+# Columns of a walker's state when p == q: the walk is a plain weighted walk and needs no
+# memory of the previous node.
+_UNBIASED_STATE = ("start", "walk", "cur", "total", "width", "trail")
+
+
+def _join_segments(segments: list[DataFrame]) -> DataFrame:
+    """Whole walks from their segments: one shuffle on (start, walk), segments in order."""
+    if len(segments) == 1:
+        return segments[0].select("start", "walk", F.col("trail").alias("path"))
+    parts = segments[0]
+    for segment in segments[1:]:
+        parts = parts.unionByName(segment)
+    ordered = F.array_sort(F.collect_list(F.struct("part", "trail")))
+    return (
+        parts.groupBy("start", "walk")
+        .agg(ordered.alias("parts"))
+        .select("start", "walk", F.flatten(F.transform("parts", lambda x: x["trail"])).alias("path"))
+    )
 
 
 def _step(walkers: DataFrame, buckets: DataFrame, step: int, seed: int, p: float, q: float, biased: bool) -> DataFrame:
     key = [F.lit(seed), F.col("start"), F.col("walk"), F.lit(step)]
-    if biased:
-        back_w = F.col("back_hi") - F.col("back_lo")
-        has_back = F.col("prev").isNotNull()
-        back_mass = back_w.cast("double") / F.lit(p)
-        forward_mass = (F.col("total") - back_w).cast("double") / F.lit(q)
-        go_back = has_back & (_uniform_unit(*key, F.lit(1)) * (back_mass + forward_mass) < back_mass)
-        plain = _uniform_int(F.col("total"), *key, F.lit(2))
-        skipping = _uniform_int(F.greatest(F.col("total") - back_w, F.lit(1)), *key, F.lit(2))
-        skipping = F.when(skipping >= F.col("back_lo"), skipping + back_w).otherwise(skipping)
-        draw = F.when(has_back, skipping).otherwise(plain)
-        walkers = walkers.withColumn("go_back", F.coalesce(go_back, F.lit(False)))
-    else:
+    if not biased:
         draw = _uniform_int(F.col("total"), *key, F.lit(2))
-        walkers = walkers.withColumn("go_back", F.lit(False))
-    walkers = walkers.withColumn("draw", draw).withColumn("bucket", F.floor(F.col("draw") / F.col("width")).cast("bigint"))
+        placed = walkers.select(
+            *_UNBIASED_STATE, draw.alias("draw"), F.floor(draw / F.col("width")).cast("bigint").alias("bucket")
+        )
+        moved = placed.join(buckets, ["cur", "bucket"]).where(
+            (F.col("lo") <= F.col("draw")) & (F.col("draw") < F.col("hi"))
+        )
+        return moved.select(
+            "start",
+            "walk",
+            F.col("nxt").alias("cur"),
+            F.col("nxt_total").alias("total"),
+            F.col("nxt_width").alias("width"),
+            F.concat(F.col("trail"), F.array(F.col("nxt"))).alias("trail"),
+        )
+    back_w = F.col("back_hi") - F.col("back_lo")
+    has_back = F.col("prev").isNotNull()
+    back_mass = back_w.cast("double") / F.lit(p)
+    forward_mass = (F.col("total") - back_w).cast("double") / F.lit(q)
+    go_back = has_back & (_uniform_unit(*key, F.lit(1)) * (back_mass + forward_mass) < back_mass)
+    plain = _uniform_int(F.col("total"), *key, F.lit(2))
+    skipping = _uniform_int(F.greatest(F.col("total") - back_w, F.lit(1)), *key, F.lit(2))
+    skipping = F.when(skipping >= F.col("back_lo"), skipping + back_w).otherwise(skipping)
+    draw = F.when(has_back, skipping).otherwise(plain)
+    walkers = walkers.select(
+        "*",
+        F.coalesce(go_back, F.lit(False)).alias("go_back"),
+        draw.alias("draw"),
+        F.floor(draw / F.col("width")).cast("bigint").alias("bucket"),
+    )
     back = walkers.where(F.col("go_back")).select(
         "start",
         "walk",
         F.col("prev").alias("cur"),
         F.col("prev_total").alias("total"),
         F.col("prev_width").alias("width"),
-        F.concat(F.col("path"), F.array(F.col("prev"))).alias("path"),
+        F.concat(F.col("trail"), F.array(F.col("prev"))).alias("trail"),
         F.col("cur").alias("prev"),
         F.col("total").alias("prev_total"),
         F.col("width").alias("prev_width"),
@@ -260,7 +307,7 @@ def _step(walkers: DataFrame, buckets: DataFrame, step: int, seed: int, p: float
         F.col("nxt").alias("cur"),
         F.col("nxt_total").alias("total"),
         F.col("nxt_width").alias("width"),
-        F.concat(F.col("path"), F.array(F.col("nxt"))).alias("path"),
+        F.concat(F.col("trail"), F.array(F.col("nxt"))).alias("trail"),
         F.col("cur").alias("prev"),
         F.col("total").alias("prev_total"),
         F.col("width").alias("prev_width"),
@@ -269,7 +316,7 @@ def _step(walkers: DataFrame, buckets: DataFrame, step: int, seed: int, p: float
         F.col("lo").alias("came_lo"),
         F.col("hi").alias("came_hi"),
     )
-    return forward.unionByName(back) if biased else forward
+    return forward.unionByName(back)
 
 
 def node_embeddings(

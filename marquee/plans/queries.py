@@ -495,6 +495,13 @@ def model_top4(spark: SparkSession, folder: str) -> DataFrame:
     return training_plan.model_top_k(_trained(spark, folder).scored, TOP_K)
 
 
+def model_scores_by_title_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Per title type: candidates, known-for share, mean fitted score and the model's top-four hit rate."""
+    trained = _trained(spark, folder)
+    scored = trained.fit.score(trained.cohort.select("nconst", "tconst", "label", "titleType", *trained.fit.features))
+    return analysis.scores_by_title_type(scored, TOP_K, "pred")
+
+
 def train_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     """Fit, score and report; writes the metrics record as JSON and returns it."""
     metrics, _ = training_plan.train_and_evaluate(_modeling_table(_dumps(spark, folder)))

@@ -64,3 +64,63 @@ def test_histogram_bins_cover_every_row(spark):
     assert votes[-1]["rows"] == 11 and votes[0]["rows"] == 10
     constant = sorted(by_feature["averageRating"], key=lambda r: r["bin"])
     assert constant[0]["rows"] == 101 and all(r["rows"] == 0 for r in constant[1:])
+
+
+def _scores_by_type_brute(rows, k):
+    by_person = {}
+    for n, t, kind, label, pred in rows:
+        by_person.setdefault(n, []).append((n, t, kind, label, pred))
+    picked = []
+    for items in by_person.values():
+        items.sort(key=lambda r: (-r[4], r[1]))
+        picked += items[:k]
+    out = {}
+    for kind in {r[2] for r in rows}:
+        mine = [r for r in rows if r[2] == kind]
+        known = [r[4] for r in mine if r[3] == 1]
+        other = [r[4] for r in mine if r[3] != 1]
+        top = [r for r in picked if r[2] == kind]
+        hits = sum(1 for r in top if r[3] == 1)
+        out[kind] = (
+            len(mine),
+            len(known),
+            sum(r[4] for r in mine) / len(mine),
+            sum(known) / len(known) if known else None,
+            sum(other) / len(other) if other else None,
+            len(top),
+            hits,
+            hits / len(top) if top else None,
+        )
+    return out
+
+
+def test_scores_by_title_type_matches_brute_force(spark):
+    from marquee.operators.analysis import scores_by_title_type
+
+    # Made-up scored candidates: tied scores, a NULL title type and a type that is never picked.
+    rng = random.Random(7)
+    kinds = ["movie", "tvSeries", None, "short"]
+    rows = []
+    for p in range(30):
+        for t in range(rng.randint(1, 9)):
+            kind = "short" if t == 8 else kinds[rng.randrange(3)]
+            pred = 0.0 if kind == "short" else round(rng.choice([0.1, 0.5, rng.random()]), 3)
+            rows.append((f"nm{p}", f"tt{t}", kind, rng.randint(0, 1), pred))
+    df = spark.createDataFrame(rows, "nconst string, tconst string, titleType string, label int, pred double")
+    got = {
+        r["titleType"]: (
+            r["candidates"],
+            r["known_for"],
+            r["mean_score"],
+            r["mean_score_known_for"],
+            r["mean_score_other"],
+            r["top_picks"],
+            r["top_hits"],
+            r["top_hit_rate"],
+        )
+        for r in scores_by_title_type(df, 4).collect()
+    }
+    expected = _scores_by_type_brute(rows, 4)
+    assert got.keys() == expected.keys()
+    for kind, values in expected.items():
+        assert got[kind] == pytest.approx(values, nan_ok=True)

@@ -99,6 +99,21 @@ def test_walks_do_not_depend_on_partitioning(spark):
     assert sorted(map(key, one.collect())) == sorted(map(key, many.collect()))
 
 
+@pytest.mark.parametrize(("p", "q"), [(1.0, 1.0), (0.5, 2.0)])
+def test_cut_walks_equal_uncut_walks(spark, p, q):
+    edges = _edges(spark)
+    uncut = random_walks(spark, edges, num_walks=3, walk_length=9, p=p, q=q, seed=4, checkpoint_every=0)
+    cut = random_walks(spark, edges, num_walks=3, walk_length=9, p=p, q=q, seed=4, checkpoint_every=2)
+
+    def key(r):
+        return (r["start"], r["walk"], tuple(r["path"]))
+
+    rows = sorted(map(key, cut.collect()))
+    assert rows == sorted(map(key, uncut.collect()))
+    # p_d, p_z and t_zero have only zero-weight edges, so their walks stop at the start.
+    assert all(len(path) == (1 if start in ("p_d", "p_z", "t_zero") else 9) for start, _, path in rows)
+
+
 def test_embeddings_cover_the_corpus(spark):
     edges = _edges(spark)
     walks = random_walks(spark, edges, num_walks=10, walk_length=5, seed=1)
