@@ -126,8 +126,11 @@ def arc_intervals(edges: DataFrame, weight_scale: int = WEIGHT_SCALE, chunks: in
         F.coalesce(F.sum("chunk_w").over(before), F.lit(0)).alias("offset"),
     )
     node_totals = chunk_totals.groupBy("src").agg(F.sum("chunk_w").alias("total"), F.sum("chunk_d").alias("degree"))
-    node_totals = node_totals.withColumn(
-        "width", F.greatest(F.lit(1), F.ceil(F.col("total") / F.col("degree")).cast("bigint"))
+    # One row per node, read by both salted joins and their hot-key checks: written once so
+    # that the prefix-sum windows are not recomputed for each of them.
+    node_totals = materialize(
+        node_totals.withColumn("width", F.greatest(F.lit(1), F.ceil(F.col("total") / F.col("degree")).cast("bigint"))),
+        "node_totals",
     )
     placed = arcs.join(chunk_offsets, ["src", "chunk"]).select(
         "src", "dst", "w", (F.col("offset") + F.col("run") - F.col("w")).alias("lo")
