@@ -9,6 +9,8 @@ Random walks (node2vec, Grover and Leskovec, KDD 2016) are built from joins only
   arc is listed under the buckets it overlaps. A walker draws a point, computes its bucket
   and finds its next arc with one equi-join on (node, bucket): no range join, and a hub's
   walkers spread over its buckets.
+* The (node, bucket) arc table is written once as a table bucketed on that key, so each
+  step shuffles only the walkers, never the arc table.
 * Walkers carry only the nodes visited since the last lineage cut. Each cut writes that
   stretch out as a segment, and one shuffle on (start, walk) joins the segments at the end,
   so the state moved at every step does not grow with the walk length.
@@ -21,8 +23,10 @@ Random walks (node2vec, Grover and Leskovec, KDD 2016) are built from joins only
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -197,7 +201,7 @@ def random_walks(
         "rev_lo",
         "rev_hi",
     )
-    buckets = materialize(buckets, "arc_buckets")
+    arcs, arc_table = _arc_table_for_steps(spark, buckets)
     totals = node_totals_of(intervals)
     vertices = graph_vertices(edges).select(F.col("id").alias("start")).distinct()
     starts = vertices.select("start", F.explode(F.sequence(F.lit(0), F.lit(num_walks - 1))).alias("walk"))
@@ -222,18 +226,54 @@ def random_walks(
     if not biased:
         walkers = walkers.select(*_UNBIASED_STATE)
     # Walkers carry only the nodes visited since the last cut; each cut writes that stretch
-    # out as one segment, so the state shuffled at every step stays bounded in width.
+    # out as one segment, so the state shuffled at every step stays bounded in width. The
+    # last step is always written, so the arc table's catalog entry is dropped before this returns.
     segments: list[DataFrame] = []
-    for step in range(1, walk_length):
-        walkers = _step(walkers, buckets, step, seed, p, q, biased)
-        if checkpoint_every and step % checkpoint_every == 0 and step < walk_length - 1:
-            walkers = materialize(walkers, f"walkers_{step}")
+    try:
+        for step in range(1, walk_length):
+            walkers = _step(walkers, arcs, step, seed, p, q, biased)
+            if step == walk_length - 1:
+                walkers = materialize(walkers.select("start", "walk", "trail"), f"walkers_{step}")
+            elif checkpoint_every and step % checkpoint_every == 0:
+                walkers = materialize(walkers, f"walkers_{step}")
+            else:
+                continue
             segments.append(walkers.select("start", "walk", F.lit(len(segments)).alias("part"), "trail"))
             walkers = walkers.withColumn("trail", F.array().cast("array<string>"))
-    segments.append(walkers.select("start", "walk", F.lit(len(segments)).alias("part"), "trail"))
+    finally:
+        if arc_table:
+            spark.sql(f"DROP TABLE IF EXISTS {arc_table}")
+    if walk_length == 1:
+        segments.append(walkers.select("start", "walk", F.lit(0).alias("part"), "trail"))
     return _join_segments(segments).unionByName(isolated)
 
 
+def _arc_table_for_steps(spark: SparkSession, buckets: DataFrame) -> tuple[DataFrame, str | None]:
+    """The arc table written once, bucketed on the step join key (node, bucket).
+
+    Every step joins the walkers to this table. Written as a bucketed table with as many
+    buckets as a shuffle has partitions, its scan already satisfies the join's distribution,
+    so a step shuffles only the walkers instead of the arc table as well (a cached,
+    repartitioned table would not: the adaptive planner re-shuffles it). The files lie under
+    the shared checkpoint folder; the catalog entry is temporary and is returned so that it
+    can be dropped. Where the session's catalog cannot hold a bucketed table, the arc table
+    is written plainly and each step shuffles it too.
+    """
+    conf = spark.conf
+    partitions = int(
+        conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        or conf.get("spark.sql.shuffle.partitions")
+    )
+    key = uuid.uuid4().hex
+    name = f"marquee_walk_arcs_{key}"
+    path = f"{checkpoint_dir(spark).rstrip('/')}/marquee-tables/{key}/arc_buckets"
+    try:
+        buckets.write.bucketBy(partitions, "cur", "bucket").option("path", path).saveAsTable(name)
+    except AnalysisException:
+        return materialize(buckets, "arc_buckets"), None
+    return spark.table(name), name
+
+
 # Columns of a walker's state when p == q: the walk is a plain weighted walk and needs no
 # memory of the previous node.
 _UNBIASED_STATE = ("start", "walk", "cur", "total", "width", "trail")

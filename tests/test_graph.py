@@ -114,6 +114,40 @@ def test_cut_walks_equal_uncut_walks(spark, p, q):
     assert all(len(path) == (1 if start in ("p_d", "p_z", "t_zero") else 9) for start, _, path in rows)
 
 
+def test_a_step_shuffles_only_the_walkers(spark):
+    from marquee.operators.graph import _arc_table_for_steps, _step, arc_buckets
+
+    intervals = arc_intervals(_edges(spark))
+    buckets = arc_buckets(intervals).select(
+        F.col("src").alias("cur"),
+        "bucket",
+        F.col("dst").alias("nxt"),
+        "lo",
+        "hi",
+        F.col("dst_total").alias("nxt_total"),
+        F.col("dst_width").alias("nxt_width"),
+        "rev_lo",
+        "rev_hi",
+    )
+    walkers = spark.createDataFrame(
+        [("p_hub", 0, "p_hub", 1_750_000, 583_334, ["p_hub"])],
+        "start string, walk int, cur string, total bigint, width bigint, trail array<string>",
+    )
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        arcs, table = _arc_table_for_steps(spark, buckets)
+        stepped = _step(walkers, arcs, 1, 0, 1.0, 1.0, False)
+        plan = stepped._jdf.queryExecution().executedPlan().toString()
+        assert stepped.count() == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        if table:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+    assert table is not None
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_embeddings_cover_the_corpus(spark):
     edges = _edges(spark)
     walks = random_walks(spark, edges, num_walks=10, walk_length=5, seed=1)
