@@ -27,7 +27,7 @@ from marquee.plans import candidates as candidate_plan
 from marquee.plans import features as feature_plan
 from marquee.plans import refresh as refresh_plan
 from marquee.plans import training as training_plan
-from marquee.session import artefact_dir
+from marquee.session import artefact_dir, materialize
 from marquee.sources.artefacts import checked_scan, metrics_json_sink, parquet_sink, read_metrics
 from marquee.sources.cache import load_vector_cache
 from marquee.sources.dumps import (
@@ -389,10 +389,20 @@ def lookup_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vectors.lookup_vectors(mb, cached, vectors.vector_columns(cached))
 
 
+def _written_modeling_base(d: Dumps) -> DataFrame:
+    """The labelled credit table, written once to the shared checkpoint folder.
+
+    The feature jobs read it twice (for the co-star pairs and for the rows themselves);
+    reading it back avoids building the whole table a second time.
+    """
+    return materialize(_modeling_base(d), "modeling_base")
+
+
 def _costar_inputs(spark: SparkSession, folder: str):
     d = _dumps(spark, folder)
     cached = _cached_vectors(spark, folder)
-    return _modeling_base(d), graph.credit_edges(d.principals, CAST_ROLES), cached, vectors.vector_columns(cached)
+    edges = graph.credit_edges(d.principals, CAST_ROLES)
+    return _written_modeling_base(d), edges, cached, vectors.vector_columns(cached)
 
 
 def costar_mean(spark: SparkSession, folder: str) -> DataFrame:
@@ -411,7 +421,7 @@ def graph_features_cached(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the feature table with co-star features from the saved vector cache."""
     d = _dumps(spark, folder)
     features = feature_plan.graph_features(
-        spark, _modeling_base(d), d.principals, cache_path=_vectors_path(folder)
+        spark, _written_modeling_base(d), d.principals, cache_path=_vectors_path(folder)
     )
     out = f"{artefact_dir(spark, 'graph_features_cached', folder)}/modeling_ml.parquet"
     rows = parquet_sink(features, out)
@@ -437,7 +447,7 @@ def graph_features_trained(spark: SparkSession, folder: str) -> DataFrame:
     out = artefact_dir(spark, "graph_features_trained", folder)
     features = feature_plan.graph_features(
         spark,
-        _modeling_base(d),
+        _written_modeling_base(d),
         d.principals,
         cache_path=f"{out}/person_embeddings.parquet",
         save_cache=False,
