@@ -181,7 +181,8 @@ def random_walks(
 
     Steps follow arc weights with the node2vec return (``p``) and in-out (``q``) bias. A
     vertex with no walkable arc gets one-node walks. Returns ``start, walk, path`` with the
-    node ids in walk order.
+    node ids in walk order. Every step runs before this returns; the result reads the walk
+    segments written to the shared checkpoint folder.
     """
     if walk_length < 1 or num_walks < 1:
         raise ValueError("walk_length and num_walks must be at least 1")
