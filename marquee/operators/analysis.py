@@ -201,3 +201,34 @@ def scores_by_title_type(scored: DataFrame, k: int = TOP_K, score: str = "pred")
         top_hits.alias("top_hits"),
         F.when(top_picks > 0, top_hits / top_picks).alias("top_hit_rate"),
     )
+
+
+def compare_top_k(
+    first: DataFrame, second: DataFrame, k: int = TOP_K, score: str = "pred", names: tuple[str, str] = ("first", "second")
+) -> DataFrame:
+    """Per person, the top-k hits of two rankers over the same labelled candidates side by side.
+
+    ``first`` and ``second`` hold one row per (person, title) with ``label`` and ``score``.
+    Returns, for every person with a known-for candidate in either, the size of that truth
+    set, each ranker's hits among its top k (``<name>_hits``) and the first's gain over the
+    second. Both sides are per-person aggregates, so the join is one row per person each.
+    """
+    a, b = names
+
+    def hits(df: DataFrame, name: str) -> DataFrame:
+        return hit_counts(df, k, score).select(
+            "nconst",
+            (F.col("union_size") + F.col("hits") - F.col("top_size")).alias(f"__truth_{name}"),
+            F.col("hits").alias(f"{name}_hits"),
+        )
+
+    joined = hits(first, a).join(hits(second, b), "nconst", "full_outer")
+    first_hits = F.coalesce(F.col(f"{a}_hits"), F.lit(0))
+    second_hits = F.coalesce(F.col(f"{b}_hits"), F.lit(0))
+    return joined.select(
+        "nconst",
+        F.coalesce(F.col(f"__truth_{a}"), F.col(f"__truth_{b}")).cast("int").alias("truth_size"),
+        first_hits.cast("int").alias(f"{a}_hits"),
+        second_hits.cast("int").alias(f"{b}_hits"),
+        (first_hits - second_hits).cast("int").alias("hit_gain"),
+    )

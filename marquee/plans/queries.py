@@ -512,6 +512,13 @@ def model_scores_by_title_type(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.scores_by_title_type(scored, TOP_K, "pred")
 
 
+def model_vs_heuristic(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cohort person: top-four hits under the fitted model beside the fixed heuristic score."""
+    trained = _trained(spark, folder)
+    heuristic = heuristic_score(trained.cohort).select("nconst", "tconst", "label", "pred")
+    return analysis.compare_top_k(trained.scored, heuristic, TOP_K, "pred", ("model", "heuristic"))
+
+
 def train_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     """Fit, score and report; writes the metrics record as JSON and returns it."""
     metrics, _ = training_plan.train_and_evaluate(_modeling_table(_dumps(spark, folder)))

@@ -124,3 +124,38 @@ def test_scores_by_title_type_matches_brute_force(spark):
     assert got.keys() == expected.keys()
     for kind, values in expected.items():
         assert got[kind] == pytest.approx(values, nan_ok=True)
+
+
+def test_compare_top_k_matches_brute_force(spark):
+    from marquee.operators.analysis import compare_top_k
+
+    # Made-up candidates scored by two rankers; some people have no known-for candidate.
+    rng = random.Random(11)
+    rows = []
+    for p in range(25):
+        for t in range(rng.randint(1, 8)):
+            label = 1 if (p % 5 and rng.random() < 0.4) else 0
+            rows.append((f"nm{p}", f"tt{t}", label, rng.choice([0.5, rng.random()]), rng.choice([0.2, rng.random()])))
+    first = spark.createDataFrame([(n, t, l, a) for n, t, l, a, _ in rows], "nconst string, tconst string, label int, pred double")
+    second = spark.createDataFrame([(n, t, l, b) for n, t, l, _, b in rows], "nconst string, tconst string, label int, pred double")
+
+    def top_hits(index):
+        by_person = {}
+        for r in rows:
+            by_person.setdefault(r[0], []).append(r)
+        out = {}
+        for person, items in by_person.items():
+            truth = sum(r[2] for r in items)
+            if truth == 0:
+                continue
+            ranked = sorted(items, key=lambda r: (-r[index], r[1]))[:4]
+            out[person] = (truth, sum(r[2] for r in ranked))
+        return out
+
+    a, b = top_hits(3), top_hits(4)
+    expected = {p: (a[p][0], a[p][1], b[p][1], a[p][1] - b[p][1]) for p in a}
+    got = {
+        r["nconst"]: (r["truth_size"], r["model_hits"], r["heuristic_hits"], r["hit_gain"])
+        for r in compare_top_k(first, second, 4, "pred", ("model", "heuristic")).collect()
+    }
+    assert got == expected
