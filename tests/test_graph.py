@@ -114,6 +114,17 @@ def test_cut_walks_equal_uncut_walks(spark, p, q):
     assert all(len(path) == (1 if start in ("p_d", "p_z", "t_zero") else 9) for start, _, path in rows)
 
 
+def test_many_segments_join_in_step_order(spark):
+    edges = _edges(spark)
+    uncut = random_walks(spark, edges, num_walks=2, walk_length=13, seed=8, checkpoint_every=0)
+    cut = random_walks(spark, edges, num_walks=2, walk_length=13, seed=8, checkpoint_every=1)
+
+    def key(r):
+        return (r["start"], r["walk"], tuple(r["path"]))
+
+    assert sorted(map(key, cut.collect())) == sorted(map(key, uncut.collect()))
+
+
 def test_a_step_shuffles_only_the_walkers(spark):
     from marquee.operators.graph import _arc_table_for_steps, _step, arc_buckets
 
