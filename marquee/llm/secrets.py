@@ -1,0 +1,219 @@
+"""Find credentials in texts: fixed patterns, and strings that look randomly generated.
+
+Three patterns give the base spans. Beside them, long unbroken strings of an encoding's alphabet
+are put through a battery of randomness tests: chi-squared uniformity over the alphabet's parts,
+the number of runs above and below the alphabet's middle, and serial correlation of neighbours.
+A generated key passes; words, paths and counters do not. How unlike ordinary text a string is
+becomes one p-value, and false-discovery control over all strings of a similar length decides
+which are reported, so that a corpus with many long strings does not fill up with chance finds.
+
+Everything is built-in DataFrame functions. Offsets are code points, ends exclusive. Defined
+results: null or empty texts have no spans; repeated rows are scanned once each.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+#: Kind, pattern, capture group whose length counts, and its least length.
+PATTERNS: list[tuple[str, str, int, int]] = [
+    (
+        "assign",
+        r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)([A-Za-z0-9+/_.=-]+)""",
+        2,
+        8,
+    ),
+    ("access", r"AKIA[A-Z0-9]+", 0, 16),
+    ("hex", r"[0-9a-f]{32,}", 0, 32),
+]
+#: Words that an ``assign`` match must hold; a cheap test before the slow pattern.
+ASSIGNED = ("password", "passwd", "secret", "token", "apikey", "api_key")
+#: Unbroken strings that are tested for randomness, if they mix letters and digits.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
+
+LOWER = "abcdefghijklmnopqrstuvwxyz"
+#: Alphabets in the order in which they are tried: pattern, symbols in order of value, and the
+#: patterns of the parts over which uniformity is tested.
+ENCODINGS: list[tuple[str, str, list[str]]] = [
+    ("^[0-9a-f]+$", "0123456789abcdef", ["[0-9]", "[a-f]"]),
+    ("^[0-9A-F]+$", "0123456789ABCDEF", ["[0-9]", "[A-F]"]),
+    ("^[A-Z2-7]+$", LOWER.upper() + "234567", ["[A-Z]", "[2-7]"]),
+    ("", LOWER.upper() + LOWER + "0123456789+/-_", ["[A-Z]", "[a-z]", "[0-9]"]),
+]
+#: Upper ends of the length classes within which false discoveries are controlled.
+LENGTHS = (24, 32, 48, 64, 128)
+ALPHA = 0.05
+BINS_PER_E = 4
+
+SPAN = "struct<start:int,place:int,kind:string,end:int>"
+
+
+def located(text: Column, pattern: str) -> Column:
+    """All matches as structs of ``start`` and ``value``.
+
+    Splitting at a pattern and extracting it see the same matches, so the lengths of what lies
+    between them and of the matches themselves add up to each start.
+    """
+    between = F.transform(F.split(text, pattern, -1), F.length)
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    none = F.array().cast("array<struct<start:int,value:string>>")
+
+    def add(acc: Column, x: Column) -> Column:
+        start = acc["at"] + x["gap"]
+        match = F.struct(start.alias("start"), x["value"].alias("value"))
+        return F.struct(
+            (start + F.coalesce(F.length(x["value"]), F.lit(0))).alias("at"),
+            F.when(x["value"].isNull(), acc["out"]).otherwise(F.concat(acc["out"], F.array(match))).alias("out"),
+        )
+
+    pairs = F.arrays_zip(between.alias("gap"), found.alias("value"))
+    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("out")), add)["out"]
+
+
+def _spans(matches: Column, place: int, kind: str) -> Column:
+    return F.transform(
+        matches,
+        lambda m: F.struct(
+            m["start"].alias("start"),
+            F.lit(place).alias("place"),
+            F.lit(kind).alias("kind"),
+            (m["start"] + F.length(m["value"])).alias("end"),
+        ),
+    )
+
+
+def _tail(z: Column) -> Column:
+    """Upper tail of the standard normal distribution, by a logistic approximation."""
+    return 1 / (1 + F.exp(F.greatest(F.lit(-30.0), F.least(F.lit(30.0), 1.5976 * z + 0.07056 * z * z * z))))
+
+
+def _randomness(value: Column, symbols: str, parts: list[str]) -> Column:
+    """The chance that a random string of the encoding looks at least this regular."""
+    n = F.length(value).cast("double")
+    at = F.transform(F.sequence(F.lit(1), F.length(value)), lambda i: F.instr(F.lit(symbols), F.substring(value, i, F.lit(1))))
+    size = len(symbols)
+
+    # Chi-squared over the parts of the alphabet, brought to a normal scale by its cube root.
+    chi = F.lit(0.0)
+    for part in parts:
+        share = sum(1 for s in symbols if re.match(part, s)) / size
+        seen = F.length(F.regexp_replace(value, part.replace("[", "[^", 1), ""))
+        chi = chi + (seen - n * share) * (seen - n * share) / (n * share)
+    free = max(1, len(parts) - 1)
+    uniform = _tail((F.pow(chi / free, F.lit(1 / 3)) - (1 - 2 / (9 * free))) / (2 / (9 * free)) ** 0.5)
+
+    # Runs above and below the middle of the alphabet: expected (n + 1) / 2, variance (n - 1) / 4.
+    high = F.transform(at, lambda a: a > size // 2)
+    turns = F.size(F.filter(F.sequence(F.lit(1), F.length(value) - 1), lambda i: F.get(high, i) != F.get(high, i - 1)))
+    runs = 2 * _tail(F.abs(turns - (n - 1) / 2) / F.sqrt((n - 1) / 4))
+
+    # Serial correlation of neighbours, about normal with variance 1 / n.
+    middle, spread = (size + 1) / 2, (size * size - 1) / 12
+    product = F.aggregate(
+        F.sequence(F.lit(1), F.length(value) - 1),
+        F.lit(0.0),
+        lambda acc, i: acc + (F.get(at, i) - middle) * (F.get(at, i - 1) - middle),
+    )
+    serial = 2 * _tail(F.abs(product / (spread * F.sqrt(n))))
+    return F.least(F.lit(1.0), 3 * F.least(uniform, runs, serial))
+
+
+def scan(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``base``, the spans of the fixed patterns, and ``tested``, the strings beside
+    them with their length class and the rounded logarithm of their randomness p-value."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    small = F.lower(text)
+    assigned = small.contains(ASSIGNED[0])
+    for word in ASSIGNED[1:]:
+        assigned = assigned | small.contains(word)
+    possible = {"assign": assigned, "access": text.contains("AKIA"), "hex": text.rlike(PATTERNS[2][1])}
+    none = F.array().cast(f"array<{SPAN}>")
+    base = []
+    for place, (kind, pattern, group, least) in enumerate(PATTERNS):
+        long_enough = F.filter(
+            located(text, pattern),
+            lambda m: F.length(F.regexp_extract(m["value"], pattern, group)) >= least,
+        )
+        base.append(F.when(possible[kind], _spans(long_enough, place, kind)).otherwise(none))
+
+    mixed = lambda v: v.rlike("[0-9]") & v.rlike("[A-Za-z]")
+    some = F.exists(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), mixed)
+
+    def tested(m: Column) -> Column:
+        value = m["value"]
+        chance = None
+        for pattern, symbols, parts in reversed(ENCODINGS):
+            p = _randomness(value, symbols, parts)
+            chance = p if chance is None else F.when(value.rlike(pattern), p).otherwise(chance)
+        length = F.length(value)
+        return F.struct(
+            m["start"].alias("start"),
+            (m["start"] + length).alias("end"),
+            sum((length > end).cast("int") for end in LENGTHS).alias("length_class"),
+            F.floor(BINS_PER_E * F.log(F.greatest(chance, F.lit(1e-12)))).cast("int").alias("p_bin"),
+        )
+
+    free = lambda m: ~F.exists(
+        F.col("base"), lambda b: (b["start"] < m["start"] + F.length(m["value"])) & (m["start"] < b["end"])
+    )
+    beside = F.filter(located(text, CANDIDATE), lambda m: mixed(m["value"]) & free(m))
+    nothing = F.array().cast("array<struct<start:int,end:int,length_class:int,p_bin:int>>")
+    return docs.withColumn("base", F.array_sort(F.concat(*base))).withColumn(
+        "tested", F.when(some, F.transform(beside, tested)).otherwise(nothing)
+    )
+
+
+def regular_bins(scanned: DataFrame, alpha: float = ALPHA) -> dict[int, int]:
+    """Per length class the highest p-value bin that is declared regular, so not a secret.
+
+    The step-up rule for false discoveries needs only how many strings lie in each bin, a table
+    of bounded size: six classes of at most 112 bins.
+    """
+    bins = (
+        scanned.select(F.explode("tested").alias("t"))
+        .groupBy("t.length_class", "t.p_bin")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    of_class = Window.partitionBy("length_class")
+    ranked = bins.withColumn("upto", F.sum("n").over(of_class.orderBy("p_bin"))).withColumn(
+        "all", F.sum("n").over(of_class)
+    )
+    regular = F.exp((F.col("p_bin") + 1) / BINS_PER_E) <= alpha * F.col("upto") / F.col("all")
+    return {r[0]: r[1] for r in ranked.where(regular).groupBy("length_class").agg(F.max("p_bin")).collect()}
+
+
+def with_spans(scanned: DataFrame, regular: dict[int, int]) -> DataFrame:
+    """``scanned`` with ``spans``: the base spans and the strings that passed as random."""
+    cut = F.array(*[F.lit(regular.get(k, -1_000)) for k in range(len(LENGTHS) + 1)])
+    passed = F.filter("tested", lambda t: t["p_bin"] > F.get(cut, t["length_class"]))
+    random = F.transform(
+        passed,
+        lambda t: F.struct(
+            t["start"].alias("start"), F.lit(len(PATTERNS)).alias("place"), F.lit("random").alias("kind"), t["end"].alias("end")
+        ),
+    )
+    return scanned.withColumn("spans", F.array_sort(F.concat("base", random))).drop("tested")
+
+
+def listed(spans: Column) -> Column:
+    """``kind:start:end`` of every span, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def redact(text: Column, spans: Column, mask: str = "[secret]") -> Column:
+    """``text`` with every span, or union of overlapping ones, replaced by ``mask``."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def cover(acc: Column, s: Column) -> Column:
+        new = F.concat(acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mask))
+        return F.struct(
+            F.greatest(acc["at"], s["end"]).alias("at"), F.when(s["start"] >= acc["at"], new).otherwise(acc["out"]).alias("out")
+        )
+
+    done = F.aggregate(spans, start, cover)
+    return F.when(F.size(spans) == 0, text).otherwise(
+        F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
+    )
