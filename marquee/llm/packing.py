@@ -12,7 +12,9 @@ packed once each; an empty table gives no pieces.
 
 from __future__ import annotations
 
+import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -28,9 +30,13 @@ from marquee.session import materialize
 CAPACITY = 4096
 END = 1
 BLOCK = 50_000
-MAX_CACHED_WORDS = 1_500_000
+MAX_CACHED_WORDS = 600_000
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
+#: How byte-level vocabularies write bytes: printable ones as themselves, the others from 256 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+BYTE_SYMBOLS = {b: 256 + n for n, b in enumerate(_HIDDEN)}
+
 _PLACED = "key long, length long, bin long, offset long, room long, gap long"
 
 
@@ -42,18 +48,34 @@ class WordIds(dict):
     """
 
     def __init__(self, path: str) -> None:
+        # A task has one core; the library's thread pool would wait on the others' work.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
 
+    def _letters(self, word: str) -> bytes:
+        """Ids of lower-case Latin letters, straight from the model: nothing is left to normalise."""
+        byte_level = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(byte_level)]).tobytes()
+
+    def __missing__(self, word: bytes) -> bytes:
+        # Case is dropped and a mark after letters is a token of its own, so a Latin word in
+        # another case or with other punctuation is put together from what is known.
+        text = word.decode()
+        low = text.lower()
+        if low.isalpha() and max(low) < "\u0250":
+            ids = self._letters(text) if low == text else self[low.encode()]
+        elif low[-1] in ".,!?;:" and low[:-1].isalpha() and max(low) < "\u0250":
+            ids = self[low[:-1].encode()] + self[low[-1].encode()]
+        else:
+            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
+
     def encode(self, text: str | None) -> bytes:
-        found = words(text)
         if len(self) > MAX_CACHED_WORDS:
             self.clear()
-        new = [*(set(found) - self.keys())]
-        if new:
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-        return b"".join(map(self.__getitem__, found))
+        return b"".join(map(self.__getitem__, words(text)))
 
 
 @lru_cache(maxsize=1)
