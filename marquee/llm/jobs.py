@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import mixing, packing, quality_rules, secrets
+from marquee.llm import main_text, mixing, near_duplicates, nearest_neighbours, packing, quality_classifier, quality_rules, secret_scan
 from marquee.session import materialize
 
 
@@ -20,6 +20,21 @@ def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _held_out() -> Column:
+    """Whether a document is kept out of every fit, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is of good quality, learnt from two thirds of the labels."""
+    docs = _read(spark, folder, "documents")
+    labels = _read(spark, folder, "labels").select("doc_id", F.col("quality").alias("label")).where(~_held_out())
+    scores = quality_classifier.score(docs, quality_classifier.fit(docs, labels))
+    return scores.select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements of every document and whether it passes the quality rules."""
     ledger = quality_rules.ledger(_read(spark, folder, "documents"))
@@ -46,14 +61,14 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document: counts per pattern and all spans."""
     docs = _read(spark, folder, "documents")
-    scanned = materialize(secrets.scan(docs).select("doc_id", "base", "tested"), "scanned")
-    found = secrets.with_spans(scanned, secrets.regular_bins(scanned))
+    scanned = materialize(secret_scan.scan(docs).select("doc_id", "base", "tested"), "scanned")
+    found = secret_scan.with_spans(scanned, secret_scan.regular_bins(scanned))
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
     return found.select(
         "doc_id",
-        *[count(kind).alias(f"n_{kind}") for kind, *_ in secrets.PATTERNS],
-        F.sha2(secrets.listed(F.col("base")), 256).alias("base_sha256"),
-        secrets.listed(F.col("spans")).alias("spans"),
+        *[count(kind).alias(f"n_{kind}") for kind, *_ in secret_scan.PATTERNS],
+        F.sha2(secret_scan.listed(F.col("base")), 256).alias("base_sha256"),
+        secret_scan.listed(F.col("spans")).alias("spans"),
     )
 
 
@@ -61,3 +76,20 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources by weight takes."""
     mix = mixing.mix(_read(spark, folder, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    texts = main_text.extract(_read(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest other vectors of every twentieth vector, by inner product."""
+    vectors = _read(spark, folder, "embeddings")
+    return nearest_neighbours.search(vectors, F.col("vec_id") % 20 == 0)
+
+
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, and the one of it to keep."""
+    return near_duplicates.group_duplicates(_read(spark, folder, "documents"))

@@ -8,7 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from marquee.llm import preferences, secrets
+from marquee.llm import preferences, secret_scan
 
 ASSIGN = re.compile(
     r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)([A-Za-z0-9+/_.=-]+)""", re.ASCII
@@ -34,9 +34,9 @@ TEXTS = [
 
 def test_spans_match_a_plain_search(spark):
     rows = [(i, t, "clash") for i, t in enumerate(TEXTS)] * 2
-    scanned = secrets.scan(spark.createDataFrame(rows, "doc_id long, text string, start string"))
-    found = secrets.with_spans(scanned, secrets.regular_bins(scanned)).withColumn("base_list", secrets.listed(F.col("base")))
-    got = found.withColumn("all_list", secrets.listed(F.col("spans"))).collect()
+    scanned = secret_scan.scan(spark.createDataFrame(rows, "doc_id long, text string, start string"))
+    found = secret_scan.with_spans(scanned, secret_scan.regular_bins(scanned)).withColumn("base_list", secret_scan.listed(F.col("base")))
+    got = found.withColumn("all_list", secret_scan.listed(F.col("spans"))).collect()
     assert len(got) == len(rows)
     for r in got:
         want = [
@@ -55,9 +55,9 @@ def test_spans_match_a_plain_search(spark):
 
 def test_redaction_keeps_all_other_text(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string")
-    scanned = secrets.scan(docs)
-    found = secrets.with_spans(scanned, {})
-    for r in found.withColumn("clean", secrets.redact(F.col("text"), F.col("spans"))).collect():
+    scanned = secret_scan.scan(docs)
+    found = secret_scan.with_spans(scanned, {})
+    for r in found.withColumn("clean", secret_scan.redact(F.col("text"), F.col("spans"))).collect():
         text, out, at = r["text"], "", 0
         for s in r["spans"]:
             if s["start"] >= at:
