@@ -160,17 +160,16 @@ def _node_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         node, doc = ready["k0"].to_numpy(), ready["doc"].to_numpy()
         code = np.frombuffer(b"".join(ready["code"]), np.uint8).reshape(len(ready), -1)
         links = []
-        # Rows next to each other in tree order: all pairs of a small node.
+        starts = np.flatnonzero(np.r_[True, node[1:] != node[:-1]])
+        ends = np.r_[starts[1:], len(node)]
+        small = np.repeat(ends - starts <= NEIGHBOURS, ends - starts)
+        # All pairs of a small node, by their distance in tree order.
         for step in range(1, NEIGHBOURS):
-            same = np.flatnonzero(node[step:] == node[:-step])
+            same = np.flatnonzero((node[step:] == node[:-step]) & small[step:])
             same = same[_alike(code[same], code[same + step]) >= LOOSE]
             links.append((doc[same], doc[same + step]))
-        starts = np.flatnonzero(np.r_[True, node[1:] != node[:-1]])
-        ends = np.r_[starts[1:], len(node)]
-        for a, b in zip(starts, ends):
-            if b - a > NEIGHBOURS:
-                for at in range(a, b, NODE):
-                    links.append(_stars(doc[at : min(b, at + NODE)], code[at : min(b, at + NODE)]))
+        for a, b in zip(starts[ends - starts > NEIGHBOURS], ends[ends - starts > NEIGHBOURS]):
+            links += [_stars(doc[at : min(b, at + NODE)], code[at : min(b, at + NODE)]) for at in range(a, b, NODE)]
         yield pd.DataFrame({"a": np.concatenate([x for x, _ in links]), "b": np.concatenate([x for _, x in links])})
 
 
@@ -274,7 +273,8 @@ def group_duplicates(docs: DataFrame) -> DataFrame:
             at = 0 if low is None else _signed(xxhash.xxh64_intdigest(low[3 * tree : 3 * tree + 3].tobytes()))
             yield family, tree, at, doc, s.tobytes()
 
-    texts = docs.select("doc_id", "text").join(members, "doc_id")
+    # The members grow with the documents, so they are never broadcast.
+    texts = docs.select("doc_id", "text").join(members.hint("merge"), "doc_id")
     sets = map_rows(
         texts, ["doc_id", "family", "trees", "text"], each, "family long, tree int, at long, doc long, shingles binary"
     )
