@@ -20,7 +20,7 @@ def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _held_out() -> Column:
+def held_out() -> Column:
     """Whether a document is kept out of every fit, by a checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
@@ -28,10 +28,10 @@ def _held_out() -> Column:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each document is of good quality, learnt from two thirds of the labels."""
     docs = _read(spark, folder, "documents")
-    labels = _read(spark, folder, "labels").select("doc_id", F.col("quality").alias("label")).where(~_held_out())
+    labels = _read(spark, folder, "labels").select("doc_id", F.col("quality").alias("label")).where(~held_out())
     scores = quality_classifier.score(docs, quality_classifier.fit(docs, labels))
     return scores.select(
-        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
 
 

@@ -217,3 +217,15 @@ def redact(text: Column, spans: Column, mask: str = "[secret]") -> Column:
     return F.when(F.size(spans) == 0, text).otherwise(
         F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
     )
+
+
+def without_secrets(docs: DataFrame) -> DataFrame:
+    """``docs`` with every found secret masked in ``text``; all other columns stay.
+
+    The texts are scanned twice, once to set the limits and once to mask, and never shuffled.
+    """
+    held = docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    found = with_spans(scan(held), regular_bins(scan(held)))
+    return found.select(
+        *[redact(F.col("text"), F.col("spans")).alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]
+    )
