@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import main_text, mixing, near_duplicates, nearest_neighbours, packing, quality_classifier, quality_rules, secret_scan
+from marquee.llm import main_text, mixing, near_duplicates, nearest_neighbours, packing, quality_classifier, quality_rules, repeated_text, secret_scan
 from marquee.session import materialize
 
 
@@ -93,3 +93,15 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, and the one of it to keep."""
     return near_duplicates.group_duplicates(_read(spark, folder, "documents"))
+
+
+def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when every repeated string of 400 bytes goes."""
+    left = repeated_text.remove_repeats(_read(spark, folder, "documents"))
+    return left.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
