@@ -33,7 +33,7 @@ from marquee.session import materialize
 LENGTH = 400
 GRAM = 64
 #: Runs sorted together; a larger group goes through in parts that overlap, in text order.
-SORTED = 20_000
+SORTED = 5_000
 
 _BASE = 0x9E3779B97F4A7C15
 _ODD = np.uint64(0xD6E8FEB86659FD93)
@@ -231,7 +231,8 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
         ),
         "kinds",
     )
-    whole = runs.join(kinds.where("n > 1").select("gram", "whole"), ["gram", "whole"]).select("doc", "start", "end")
+    # The hash of a whole run covers its gram, so it is key enough.
+    whole = runs.select("whole", "doc", "start", "end").join(kinds.where("n > 1").select("whole"), "whole").drop("whole")
 
     several = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("gram")
     cuts = (
