@@ -11,6 +11,12 @@ CAST_ROLES: tuple[str, ...] = ("actor", "actress", "self")
 # Credit categories that count as creative work: the cast roles plus three crew roles.
 CREATIVE_ROLES: tuple[str, ...] = ("actor", "actress", "self", "director", "writer", "producer")
 
+# The title types of the published dumps. Their feature columns keep plain names.
+TITLE_TYPES: tuple[str, ...] = (
+    "movie", "short", "tvEpisode", "tvMiniSeries", "tvMovie", "tvPilot", "tvSeries", "tvShort", "tvSpecial",
+    "video", "videoGame",
+)
+
 # Ages are measured against this fixed year, not the clock, so that runs are repeatable.
 AS_OF_YEAR: int = 2025
 

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Plain base-10 integer text, with an optional sign.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# Plain base-10 integer text, with an optional sign. ``\z`` is the very end; ``$`` would allow a line end.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # Plain decimal text: digits with an optional fraction and exponent. NaN and Infinity are not numbers here.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _as_column(c: Column | str) -> Column:

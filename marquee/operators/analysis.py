@@ -147,7 +147,7 @@ def known_for_coverage(labels: DataFrame, candidates: DataFrame) -> DataFrame:
     that is not a candidate can never be ranked, so ``coverage`` bounds the top-k accuracy
     any ranker over the candidates can reach for that person.
     """
-    listed = labels.select("nconst", "tconst").distinct()
+    listed = labels.select("nconst", "tconst").where(F.col("tconst") != "").distinct()
     offered = candidates.select("nconst", "tconst").distinct().withColumn("__candidate", F.lit(1))
     return (
         listed.join(offered, ["nconst", "tconst"], "left")

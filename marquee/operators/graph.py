@@ -107,17 +107,21 @@ def _uniform_unit(*parts: Column) -> Column:
     return F.pmod(F.xxhash64(*parts), F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
 
 
-def arc_intervals(edges: DataFrame, weight_scale: int = WEIGHT_SCALE, chunks: int = PREFIX_CHUNKS) -> DataFrame:
+def arc_intervals(
+    edges: DataFrame, weight_scale: int = WEIGHT_SCALE, chunks: int = PREFIX_CHUNKS, reverse: bool = True
+) -> DataFrame:
     """Walkable arcs with their integer interval [lo, hi) in the source's weight range.
 
     Also returns, per arc, the source's total weight and the destination's, and the
     interval of the reverse arc in the destination's range, so a walker never needs a
-    second lookup. Arcs of weight 0 are never walked and are left out.
+    second lookup. Only biased walks read the reverse intervals; without ``reverse`` they are
+    NULL and the arcs are not joined to themselves. Every arc of positive weight can be walked,
+    however small the weight; arcs of weight 0 are left out.
     """
     arcs = (
         graph_adjacency(edges)
-        .select("src", "dst", F.round(F.col("weight") * F.lit(weight_scale)).cast("bigint").alias("w"))
-        .where(F.col("w") > 0)
+        .where(F.col("weight") > 0)
+        .select("src", "dst", F.greatest(F.lit(1), F.round(F.col("weight") * F.lit(weight_scale))).cast("bigint").alias("w"))
         .withColumn("chunk", F.pmod(F.xxhash64("dst"), F.lit(chunks)))
     )
     within = Window.partitionBy("src", "chunk").orderBy("dst").rowsBetween(Window.unboundedPreceding, 0)
@@ -147,11 +151,13 @@ def arc_intervals(edges: DataFrame, weight_scale: int = WEIGHT_SCALE, chunks: in
         F.col("src").alias("dst"), F.col("total").alias("dst_total"), F.col("width").alias("dst_width")
     )
     dst_degree = node_totals.select(F.col("src").alias("dst"), "degree")
-    reverse = placed.select(
+    back = placed.select(
         F.col("src").alias("dst"), F.col("dst").alias("src"), F.col("lo").alias("rev_lo"), F.col("hi").alias("rev_hi")
     )
     placed = salted_join(placed, dst_totals, "dst", counts=dst_degree, rows="degree", spread=["src"])
-    return placed.join(reverse, ["src", "dst"])
+    if not reverse:
+        return placed.withColumns({c: F.lit(None).cast("bigint") for c in ("rev_lo", "rev_hi")})
+    return placed.join(back, ["src", "dst"])
 
 
 def arc_buckets(intervals: DataFrame) -> DataFrame:
@@ -190,7 +196,7 @@ def random_walks(
         raise ValueError("p and q must be positive")
     checkpoint_dir(spark)
     edges = materialize(edges.select("nconst", "tconst", "leadness"), "walk_edges")
-    intervals = materialize(arc_intervals(edges, weight_scale), "arc_intervals")
+    intervals = materialize(arc_intervals(edges, weight_scale, reverse=p != q), "arc_intervals")
     buckets = arc_buckets(intervals).select(
         F.col("src").alias("cur"),
         "bucket",
@@ -269,7 +275,8 @@ def _arc_table_for_steps(spark: SparkSession, buckets: DataFrame) -> tuple[DataF
     name = f"marquee_walk_arcs_{key}"
     path = f"{checkpoint_dir(spark).rstrip('/')}/marquee-tables/{key}/arc_buckets"
     try:
-        buckets.write.bucketBy(partitions, "cur", "bucket").option("path", path).saveAsTable(name)
+        # Dealt by the bucket key first, so that each bucket is one file.
+        buckets.repartition(partitions, "cur", "bucket").write.bucketBy(partitions, "cur", "bucket").option("path", path).saveAsTable(name)
     except AnalysisException:
         return materialize(buckets, "arc_buckets"), None
     return spark.table(name), name

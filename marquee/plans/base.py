@@ -179,28 +179,23 @@ known_for_labels AS (
   FROM known_for_lists
 )"""
 
+# Window aggregates put each credit's billing and job count beside it; the label is whether the
+# title occurs in the person's own list.
 LABELLED_CREDITS_CTE = r"""
-creative AS (
-  SELECT tconst, nconst, category, ordering FROM principals
-  WHERE category IN ('actor', 'actress', 'self', 'director', 'writer', 'producer')
-),
-best_rank AS (
-  SELECT nconst, tconst, min(rank_in_known_for) AS rank_in_known_for FROM known_for_labels GROUP BY nconst, tconst
-),
-pair_billing AS (
-  SELECT nconst, tconst, min(ordering) AS min_ordering FROM creative GROUP BY nconst, tconst
-),
-job_counts AS (
-  SELECT tconst, category, count(*) AS same_job_count_on_title FROM creative GROUP BY tconst, category
+listed AS (
+  SELECT nconst, map_from_entries(list((tconst, place))) AS places
+  FROM (SELECT nconst, tconst, min(rank_in_known_for) AS place FROM known_for_labels GROUP BY ALL)
+  GROUP BY nconst
 ),
 labelled AS (
-  SELECT c.nconst, c.tconst, c.category, b.min_ordering, j.same_job_count_on_title,
-         CAST(r.rank_in_known_for IS NOT NULL AS INTEGER) AS label, r.rank_in_known_for
-  FROM creative c
-  JOIN titles t ON c.tconst = t.tconst
-  LEFT JOIN pair_billing b ON c.nconst = b.nconst AND c.tconst = b.tconst
-  LEFT JOIN job_counts j ON c.tconst = j.tconst AND c.category = j.category
-  LEFT JOIN best_rank r ON c.nconst = r.nconst AND c.tconst = r.tconst
+  SELECT nconst, tconst, category,
+         min(ordering) OVER (PARTITION BY nconst, tconst) AS min_ordering,
+         count(*) OVER (PARTITION BY tconst, category) AS same_job_count_on_title,
+         CAST(places[tconst] IS NOT NULL AS INTEGER) AS label,
+         places[tconst] AS rank_in_known_for
+  FROM principals LEFT JOIN listed USING (nconst)
+  WHERE category IN ('actor', 'actress', 'self', 'director', 'writer', 'producer')
+    AND tconst IN (SELECT tconst FROM titles)
 )"""
 
 # Every creative credit on a known title, labelled, before the cohort filter.
@@ -220,18 +215,13 @@ SELECT nconst, CAST(sum(label) AS BIGINT) AS positives FROM labelled GROUP BY nc
 """
 
 MODELING_BASE_CTE = r"""
-cohort AS (
-  SELECT nconst FROM labelled GROUP BY nconst HAVING sum(label) >= 1
-),
 modeling_base AS (
-  SELECT l.nconst, n.primaryName, l.tconst, t.primaryTitle, t.titleType, t.startYear, t.genres,
-         coalesce(r.averageRating, 0.0) AS averageRating, coalesce(r.numVotes, 0) AS numVotes,
-         l.category, l.min_ordering, l.same_job_count_on_title, l.label, l.rank_in_known_for
-  FROM labelled l
-  JOIN cohort USING (nconst)
-  JOIN titles t ON l.tconst = t.tconst
-  LEFT JOIN ratings r ON l.tconst = r.tconst
-  LEFT JOIN names n ON l.nconst = n.nconst
+  SELECT nconst, (SELECT any_value(primaryName) FROM names n WHERE n.nconst = labelled.nconst) AS primaryName,
+         tconst, primaryTitle, titleType, startYear, genres,
+         ifnull(averageRating, 0.0) AS averageRating, ifnull(numVotes, 0) AS numVotes,
+         category, min_ordering, same_job_count_on_title, label, rank_in_known_for
+  FROM (FROM labelled QUALIFY bool_or(label = 1) OVER (PARTITION BY nconst)) labelled
+  JOIN titles USING (tconst) LEFT JOIN ratings USING (tconst)
 )"""
 
 # The labelled creative-credit table of the people with at least one labelled credit.

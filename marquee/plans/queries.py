@@ -10,7 +10,6 @@ and return the artefact as read back.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from marquee.plans import features as feature_plan
 from marquee.plans import refresh as refresh_plan
 from marquee.plans import training as training_plan
 from marquee.session import artefact_dir, materialize
-from marquee.sources.artefacts import checked_scan, metrics_json_sink, parquet_sink, read_metrics
+from marquee.sources.artefacts import checked_scan, latest_version, publish, publish_metrics, read_metrics
 from marquee.sources.cache import load_vector_cache
 from marquee.sources.dumps import (
     NAME_BASICS,
@@ -41,13 +40,8 @@ from marquee.sources.dumps import (
     read_dumps,
 )
 
-log = logging.getLogger(__name__)
-
 PERSON_VECTORS = "person_vectors"
 
-# Walk settings of the graph jobs run as reports: fewer walks than the library default, same length.
-REPORT_WALKS = feature_plan.WalkSettings(num_walks=10, walk_length=20)
-
 
 def _dumps(spark: SparkSession, folder: str) -> Dumps:
     return read_dumps(spark, folder)
@@ -80,8 +74,12 @@ def heuristic_score(df: DataFrame, score: str = "pred") -> DataFrame:
 
 
 def _heuristic_candidates(d: Dumps) -> DataFrame:
-    """Candidate pairs scored by the heuristic: one row per (person, title)."""
-    return heuristic_score(_modeling_table(d)).select("nconst", "tconst", "label", "pred")
+    """Candidate pairs scored by the heuristic: one row per (person, title).
+
+    Written once, since the rankings read it in several branches.
+    """
+    scored = heuristic_score(_modeling_table(d)).select("nconst", "tconst", "label", "pred")
+    return materialize(scored, "scored_candidates")
 
 
 # --- ingest -------------------------------------------------------------------------------
@@ -90,9 +88,7 @@ def _heuristic_candidates(d: Dumps) -> DataFrame:
 def _ingest(spark: SparkSession, folder: str, table: str, job: str) -> DataFrame:
     paths = DumpPaths.in_folder(spark, folder)
     out = f"{artefact_dir(spark, job, folder)}/{table}.parquet"
-    rows = parquet_sink(read_dump(spark, paths.path(table), table), out)
-    log.info("%s: landed %d rows at %s", job, rows, out)
-    return spark.read.parquet(out)
+    return publish(read_dump(spark, paths.path(table), table), out)
 
 
 def ingest_title_basics(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,8 +118,7 @@ def known_for_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Write the ranked known-for label rows and return them."""
     d = _dumps(spark, folder)
     out = f"{artefact_dir(spark, 'known_for_labels', folder)}/known_for_labels.parquet"
-    parquet_sink(labels.ranked_labels(d.names), out)
-    return spark.read.parquet(out)
+    return publish(labels.ranked_labels(d.names), out)
 
 
 def label_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,19 +193,15 @@ def modeling_base(spark: SparkSession, folder: str) -> DataFrame:
     """Build, write and return the labelled creative-credit table (and write the label rows)."""
     d = _dumps(spark, folder)
     out = artefact_dir(spark, "modeling_base", folder)
-    parquet_sink(labels.ranked_labels(d.names), f"{out}/known_for_labels.parquet")
-    rows = parquet_sink(_modeling_base(d), f"{out}/modeling_base.parquet")
-    log.info("modeling_base: %d rows", rows)
-    return spark.read.parquet(f"{out}/modeling_base.parquet")
+    publish(labels.ranked_labels(d.names), f"{out}/known_for_labels.parquet")
+    return publish(_modeling_base(d), f"{out}/modeling_base.parquet")
 
 
 def modeling_table(spark: SparkSession, folder: str) -> DataFrame:
     """Build, write and return the labelled candidate table."""
     d = _dumps(spark, folder)
     out = f"{artefact_dir(spark, 'modeling_table', folder)}/modeling_table.parquet"
-    rows = parquet_sink(_modeling_table(d), out)
-    log.info("modeling_table: %d rows", rows)
-    return spark.read.parquet(out)
+    return publish(_modeling_table(d), out)
 
 
 # The columns the checked reload reports, in this order.
@@ -233,11 +224,14 @@ CHECKED_BASE_COLUMNS: tuple[str, ...] = (
 def checked_base_load(spark: SparkSession, folder: str) -> DataFrame:
     """Reload the written labelled credit table, refusing it when a required column is missing.
 
+    It is built only if no earlier run has written it.
+
     :func:`checked_scan` passes every column through; the report shows the required ones.
     """
-    modeling_base(spark, folder)
     path = f"{artefact_dir(spark, 'modeling_base', folder)}/modeling_base.parquet"
-    return checked_scan(spark, path).select(*CHECKED_BASE_COLUMNS)
+    if latest_version(spark, path) is None:
+        modeling_base(spark, folder)
+    return checked_scan(spark, latest_version(spark, path)).select(*CHECKED_BASE_COLUMNS)
 
 
 def table_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,9 +309,7 @@ def tabular_features(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the tabular feature table of the labelled credit rows."""
     d = _dumps(spark, folder)
     out = f"{artefact_dir(spark, 'tabular_features', folder)}/modeling_ml.parquet"
-    rows = parquet_sink(feature_plan.tabular_features(_modeling_base(d)), out)
-    log.info("tabular_features: %d rows", rows)
-    return spark.read.parquet(out)
+    return publish(feature_plan.tabular_features(_written_modeling_base(d)), out)
 
 
 # --- graph and vectors --------------------------------------------------------------------
@@ -355,14 +347,14 @@ def cast_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def random_walks(spark: SparkSession, folder: str) -> DataFrame:
     """Billing-weighted walks from every vertex of the cast graph."""
-    s = REPORT_WALKS
+    s = feature_plan.WalkSettings()
     return graph.random_walks(spark, credit_edges(spark, folder), s.num_walks, s.walk_length, s.p, s.q, s.seed)
 
 
 def node_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Skip-gram vectors of every person and title of the cast graph."""
     edges = credit_edges(spark, folder)
-    s = REPORT_WALKS
+    s = feature_plan.WalkSettings()
     walks = graph.random_walks(spark, edges, s.num_walks, s.walk_length, s.p, s.q, s.seed)
     vecs = graph.node_embeddings(walks, s.dim, seed=s.seed, num_partitions=s.num_partitions)
     kinds = graph.graph_vertices(edges)
@@ -370,8 +362,8 @@ def node_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embedding_cache_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate and load the saved person-vector cache as ``nconst, vector``."""
-    cached = _cached_vectors(spark, folder)
+    """Load the saved person-vector cache as ``nconst, vector``; train the vectors if there is none."""
+    cached = feature_plan.person_vectors(spark, credit_edges(spark, folder), _vectors_path(folder))
     columns = vectors.vector_columns(cached)
     return vectors.vectors_as_array(cached, columns)
 
@@ -424,9 +416,7 @@ def graph_features_cached(spark: SparkSession, folder: str) -> DataFrame:
         spark, _written_modeling_base(d), d.principals, cache_path=_vectors_path(folder)
     )
     out = f"{artefact_dir(spark, 'graph_features_cached', folder)}/modeling_ml.parquet"
-    rows = parquet_sink(features, out)
-    log.info("graph_features_cached: %d rows", rows)
-    return spark.read.parquet(out)
+    return publish(features, out)
 
 
 def costar_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -434,9 +424,7 @@ def costar_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
     mb, edges, cached, columns = _costar_inputs(spark, folder)
     rows = vectors.attach_costar_features(mb, vectors.costar_features(mb, edges, cached, columns))
     out = f"{artefact_dir(spark, 'costar_feature_rows', folder)}/costar_feature_rows.parquet"
-    written = parquet_sink(rows, out)
-    log.info("costar_feature_rows: %d rows", written)
-    return spark.read.parquet(out).select(
+    return publish(rows, out).select(
         "nconst", "tconst", "category", "label", "emb_self_norm", "emb_costar_norm", "emb_self_costar_cosine"
     )
 
@@ -451,11 +439,8 @@ def graph_features_trained(spark: SparkSession, folder: str) -> DataFrame:
         d.principals,
         cache_path=f"{out}/person_embeddings.parquet",
         save_cache=False,
-        settings=REPORT_WALKS,
     )
-    rows = parquet_sink(features, f"{out}/modeling_ml.parquet")
-    log.info("graph_features_trained: %d rows", rows)
-    return spark.read.parquet(f"{out}/modeling_ml.parquet")
+    return publish(features, f"{out}/modeling_ml.parquet")
 
 
 # --- model and ranking --------------------------------------------------------------------
@@ -523,14 +508,13 @@ def train_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     """Fit, score and report; writes the metrics record as JSON and returns it."""
     metrics, _ = training_plan.train_and_evaluate(_modeling_table(_dumps(spark, folder)))
     out = f"{artefact_dir(spark, 'train_and_evaluate', folder)}/baseline_metrics.json"
-    metrics_json_sink(metrics, out)
-    return read_metrics(spark, out)
+    return publish_metrics(metrics, out)
 
 
 def metrics_readback(spark: SparkSession, folder: str) -> DataFrame:
-    """The metrics record written by the training job, read back as one row."""
-    train_and_evaluate(spark, folder)
-    return read_metrics(spark, f"{artefact_dir(spark, 'train_and_evaluate', folder)}/baseline_metrics.json")
+    """The metrics record written by the training job, read back as one row; trains if there is none."""
+    saved = latest_version(spark, f"{artefact_dir(spark, 'train_and_evaluate', folder)}/baseline_metrics.json")
+    return read_metrics(spark, saved) if saved else train_and_evaluate(spark, folder)
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -582,8 +566,7 @@ def ranking_report(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics record of the heuristic-scored candidates; written as JSON and returned."""
     report = ranking.ranking_report(_heuristic_candidates(_dumps(spark, folder)), TOP_K, "pred", pairs_unique=True)
     out = f"{artefact_dir(spark, 'ranking_report', folder)}/ranking_metrics.json"
-    metrics_json_sink(report, out)
-    return read_metrics(spark, out)
+    return publish_metrics(report, out)
 
 
 def feature_distributions(spark: SparkSession, folder: str) -> DataFrame:

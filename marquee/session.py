@@ -63,11 +63,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def artefact_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for the artefacts of ``job`` run over the dumps in ``source``.
 
-    It lies under the shared checkpoint folder, so a rerun over the same input overwrites
-    the same artefacts instead of piling up new ones.
+    It lies beside the sessions' checkpoint folders, each of which Spark names afresh, so a later
+    session over the same input finds what an earlier one wrote.
     """
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_dir(spark).rstrip('/')}/marquee-artefacts/{job}/{digest}"
+    root = checkpoint_dir(spark).rstrip("/").rpartition("/")[0]
+    return f"{root}/marquee-artefacts/{job}/{digest}"
 
 
 def materialize(df, name: str):

@@ -1,12 +1,15 @@
 """Artefact sinks and loaders: Parquet tables, the metrics record and checked reloads.
 
-Writes go through Spark's commit protocol with ``overwrite``, so a failed or repeated run
-leaves either the previous artefact or the complete new one at each path.
+A published artefact is a folder of versions, of which the latest complete one counts. A run
+writes a new version beside the others, so a failed write leaves the previous one in place and
+tables that were read before a rerun stay readable.
 """
 
 from __future__ import annotations
 
 import logging
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,10 +42,30 @@ def parquet_sink(df: DataFrame, path: str) -> int:
     return rows
 
 
-def stage_table(df: DataFrame, name: str) -> DataFrame:
-    """Register ``df`` under ``name`` for later SQL over it, and return it."""
-    df.createOrReplaceTempView(name)
-    return df
+def new_version(path: str) -> str:
+    """A folder for the next version of the artefact at ``path``; names sort by time."""
+    return f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The latest version of the artefact at ``path`` that was written to its end, if any."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return max((f.getPath().getParent().toString() for f in found or ()), default=None)
+
+
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the latest version of the artefact at ``path`` and return it read back."""
+    version = new_version(path)
+    log.info("%s: wrote %d rows", path, parquet_sink(df, version))
+    return df.sparkSession.read.parquet(version)
+
+
+def publish_metrics(metrics: DataFrame, path: str) -> DataFrame:
+    """Write a metrics record as the latest version of the artefact at ``path``; returns it read back."""
+    version = new_version(path)
+    metrics_json_sink(metrics, version)
+    return read_metrics(metrics.sparkSession, version)
 
 
 def checked_scan(
