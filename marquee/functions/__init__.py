@@ -13,11 +13,10 @@ from marquee.functions.scalars import (
     title_type_flag,
     years_since_release,
 )
-from marquee.functions.vectors import cosine_similarity, dot, euclidean_norm
+from marquee.functions.vectors import dot, euclidean_norm
 
 __all__ = [
     "billing_prominence",
-    "cosine_similarity",
     "dot",
     "euclidean_norm",
     "genre_count",

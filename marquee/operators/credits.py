@@ -54,8 +54,3 @@ def min_billing(principals: DataFrame, roles: Sequence[str] | None = None) -> Da
 def same_job_counts(credits: DataFrame) -> DataFrame:
     """Credit rows (not distinct people) per title and exact category."""
     return credits.groupBy("tconst", "category").agg(F.count(F.lit(1)).alias("same_job_count_on_title"))
-
-
-def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Distinct rows of ``df``, or of its ``columns``."""
-    return (df.select(*columns) if columns else df).distinct()

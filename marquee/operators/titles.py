@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marquee.config import AS_OF_YEAR
 from marquee.functions.scalars import genre_count, log_votes, popularity_score, recency, title_type_flag
@@ -42,10 +41,3 @@ def title_type_flags(titles: DataFrame) -> DataFrame:
 def title_genre_counts(titles: DataFrame) -> DataFrame:
     """Number of listed genres of each title."""
     return titles.select("tconst", genre_count("genres").alias("genre_count"))
-
-
-def unrated_as_zero(df: DataFrame) -> DataFrame:
-    """Rating 0.0 and 0 votes where a title is unrated."""
-    return df.withColumn("averageRating", F.coalesce(F.col("averageRating"), F.lit(0.0))).withColumn(
-        "numVotes", F.coalesce(F.col("numVotes"), F.lit(0).cast("bigint"))
-    )

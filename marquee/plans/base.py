@@ -7,13 +7,13 @@ best billing, the number of same-category credits on the title and the known-for
 Plan shape, chosen so that no step gathers one person's or one title's rows into a single
 task:
 
-* Per-pair and per-(title, category) aggregates are partial aggregations, so a hot key
-  ships one partial row per map task, not its credits.
+* The credits are read once, by a partial aggregation to one row per person, title and
+  category with the number of credit rows. That table is written, and billing, job counts,
+  labels, cohort and hot keys all come from it; repeated credits are repeated again at the end.
 * Everything keyed by person (cohort, names) is decided on the distinct-pair table and then
-  attached to the credits with one join on the pair, which spreads even a very prolific
-  person over many tasks. Joins on a person or a title alone split hot keys
-  (:mod:`marquee.operators.skew`), using per-key counts the plan computes anyway.
-* The credits themselves are shuffled twice: on the pair and on (title, category).
+  attached with one join on the pair, which spreads even a very prolific person over many
+  tasks. Joins on a person or a title alone split hot keys (:mod:`marquee.operators.skew`),
+  using per-key counts the plan computes anyway.
 """
 
 from __future__ import annotations
@@ -24,67 +24,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.config import CREATIVE_ROLES
-from marquee.operators.credits import creative_credits, same_job_counts
+from marquee.operators.credits import creative_credits
 from marquee.operators.labels import best_label_ranks, ranked_labels
 from marquee.operators.skew import salted_join
 from marquee.operators.titles import title_features
+from marquee.session import materialize
 from marquee.sources.dumps import TYPED_DUMPS_SQL
 
-BASE_COLUMNS: tuple[str, ...] = (
-    "nconst",
-    "primaryName",
-    "tconst",
-    "primaryTitle",
-    "titleType",
-    "startYear",
-    "genres",
-    "averageRating",
-    "numVotes",
-    "category",
-    "min_ordering",
-    "same_job_count_on_title",
-    "label",
-    "rank_in_known_for",
-)
-
-LABELLED_CREDIT_COLUMNS: tuple[str, ...] = (
-    "nconst",
-    "tconst",
-    "category",
-    "min_ordering",
-    "same_job_count_on_title",
-    "label",
-    "rank_in_known_for",
-)
-
-
-def credit_pairs(credits: DataFrame) -> DataFrame:
-    """Per (person, title): best billing and number of credit rows."""
-    return credits.groupBy("nconst", "tconst").agg(
-        F.min("ordering").alias("min_ordering"),
-        F.count(F.lit(1)).alias("credit_rows"),
+def credit_groups(credits: DataFrame) -> DataFrame:
+    """Per (person, title, category): best billing and number of credit rows, written once."""
+    groups = credits.groupBy("nconst", "tconst", "category").agg(
+        F.min("ordering").alias("ordering"), F.count(F.lit(1)).alias("credit_rows")
     )
+    return materialize(groups, "credit_groups")
 
 
-def title_jobs(credits: DataFrame, titles: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Per (known title, category): the title's attributes and the number of credit rows."""
-    return same_job_counts(credits).join(title_features(titles, ratings), "tconst", "inner")
+def credit_pairs(groups: DataFrame) -> DataFrame:
+    """Per (person, title): best billing and number of credit rows."""
+    return groups.groupBy("nconst", "tconst").agg(
+        F.min("ordering").alias("min_ordering"), F.sum("credit_rows").alias("credit_rows")
+    )
 
 
-def title_credit_rows(jobs: DataFrame) -> DataFrame:
-    """Credit rows per title, from the per-(title, category) counts."""
-    return jobs.groupBy("tconst").agg(F.sum("same_job_count_on_title").alias("rows"))
+def title_jobs(groups: DataFrame) -> DataFrame:
+    """Per (title, category): the number of credit rows."""
+    return groups.groupBy("tconst", "category").agg(F.sum("credit_rows").alias("same_job_count_on_title"))
 
 
-def labelled_pairs(
-    credits: DataFrame, names: DataFrame, titles: DataFrame, title_rows: DataFrame | None = None
-) -> DataFrame:
+def labelled_pairs(groups: DataFrame, names: DataFrame, titles: DataFrame) -> DataFrame:
     """Distinct credited pairs on known titles with best billing, credit rows and lowest known-for rank."""
-    known_titles = titles.select("tconst")
-    labelled = credit_pairs(credits).join(best_label_ranks(ranked_labels(names)), ["nconst", "tconst"], "left")
-    if title_rows is None:
-        title_rows = title_credit_rows(same_job_counts(credits))
-    return salted_join(labelled, known_titles, "tconst", "left_semi", counts=title_rows, rows="rows", spread=["nconst"])
+    labelled = credit_pairs(groups).join(best_label_ranks(ranked_labels(names)), ["nconst", "tconst"], "left")
+    title_rows = groups.groupBy("tconst").agg(F.count(F.lit(1)).alias("rows"))
+    return salted_join(
+        labelled, titles.select("tconst"), "tconst", "left_semi", counts=title_rows, rows="rows", spread=["nconst"]
+    )
 
 
 def person_pair_counts(pairs: DataFrame) -> DataFrame:
@@ -100,11 +73,15 @@ def labelled_people(pairs: DataFrame) -> DataFrame:
     return person_pair_counts(pairs).where(F.col("positives") >= 1).select("nconst", "positives")
 
 
-def _attach_to_credits(credits: DataFrame, pairs: DataFrame, jobs: DataFrame) -> DataFrame:
-    rows = credits.join(pairs, ["nconst", "tconst"], "inner")
-    return salted_join(
+def _credit_rows(groups: DataFrame, pairs: DataFrame, jobs: DataFrame) -> DataFrame:
+    """One row per credit of ``pairs`` with the columns of ``pairs`` and ``jobs``."""
+    rows = groups.select("nconst", "tconst", "category", F.col("credit_rows").alias("repeats")).join(
+        pairs, ["nconst", "tconst"], "inner"
+    )
+    rows = salted_join(
         rows, jobs, ["tconst", "category"], "inner", counts=jobs, rows="same_job_count_on_title", spread=["nconst"]
     )
+    return rows.withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats")))
 
 
 def labelled_credits(
@@ -115,11 +92,8 @@ def labelled_credits(
     roles: Sequence[str] = CREATIVE_ROLES,
 ) -> DataFrame:
     """Every creative credit on a known title with billing, job count and label, before the cohort filter."""
-    credits = creative_credits(principals, roles)
-    all_jobs = same_job_counts(credits)
-    pairs = labelled_pairs(credits, names, titles, title_credit_rows(all_jobs))
-    jobs = all_jobs.join(titles.select("tconst"), "tconst", "left_semi")
-    return _attach_to_credits(credits, pairs, jobs).select(
+    groups = credit_groups(creative_credits(principals, roles))
+    return _credit_rows(groups, labelled_pairs(groups, names, titles), title_jobs(groups)).select(
         "nconst",
         "tconst",
         "category",
@@ -138,9 +112,8 @@ def modeling_base(
     roles: Sequence[str] = CREATIVE_ROLES,
 ) -> DataFrame:
     """The labelled credit table of the people with at least one labelled creative credit."""
-    credits = creative_credits(principals, roles)
-    all_jobs = same_job_counts(credits)
-    pairs = labelled_pairs(credits, names, titles, title_credit_rows(all_jobs))
+    groups = credit_groups(creative_credits(principals, roles))
+    pairs = labelled_pairs(groups, names, titles)
     counts = person_pair_counts(pairs)
     people = (
         counts.where(F.col("positives") >= 1)
@@ -148,8 +121,8 @@ def modeling_base(
         .join(names.select("nconst", "primaryName"), "nconst", "left")
     )
     cohort_pairs = salted_join(pairs, people, "nconst", "inner", counts=counts, rows="pair_rows", spread=["tconst"])
-    jobs = all_jobs.join(title_features(titles, ratings), "tconst", "inner")
-    rows = _attach_to_credits(credits, cohort_pairs, jobs)
+    jobs = title_jobs(groups).join(title_features(titles, ratings), "tconst", "inner")
+    rows = _credit_rows(groups, cohort_pairs, jobs)
     return rows.select(
         "nconst",
         "primaryName",

@@ -4,8 +4,9 @@ One row per distinct (person, title) pair with a cast credit, whether or not the
 known, with the title's attributes, simple features and the known-for label.
 
 The pair set and its best billing over *all* categories come out of a single partial
-aggregation of the credits (a pair is a candidate when any of its credits is a cast
-credit), so the credit table is scanned and shuffled once, as partial rows per pair.
+aggregation of the credits: a pair is a candidate when any of its credits is a cast credit.
+The result is written, since the joins, the imputed billing and the hot keys all read it, so
+the credits are read once.
 """
 
 from __future__ import annotations
@@ -20,24 +21,7 @@ from marquee.functions.scalars import genre_count, inverse_or_zero, title_type_f
 from marquee.operators.labels import label_pairs
 from marquee.operators.skew import salted_join
 from marquee.operators.titles import title_features
-
-CANDIDATE_COLUMNS: tuple[str, ...] = (
-    "nconst",
-    "tconst",
-    "primaryTitle",
-    "titleType",
-    "startYear",
-    "genres",
-    "averageRating",
-    "numVotes",
-    "years_since_release",
-    "leadness",
-    "is_movie",
-    "is_tvseries",
-    "genre_count",
-    "label",
-)
-
+from marquee.session import materialize
 
 def cast_pair_billing(principals: DataFrame, roles: Sequence[str] = CAST_ROLES) -> DataFrame:
     """Distinct cast pairs with their lowest billing over every credit of the pair, any category."""
@@ -54,7 +38,7 @@ def candidate_pairs(
     principals: DataFrame, titles: DataFrame, ratings: DataFrame, roles: Sequence[str] = CAST_ROLES
 ) -> DataFrame:
     """Distinct cast pairs with best billing over all roles and the title's attributes; unknown titles kept."""
-    pairs = cast_pair_billing(principals, roles)
+    pairs = materialize(cast_pair_billing(principals, roles), "cast_pairs")
     return salted_join(pairs, title_features(titles, ratings), "tconst", "left", spread=["nconst"]).select(
         "nconst",
         "tconst",
@@ -96,7 +80,7 @@ def modeling_table(
     as_of: int = AS_OF_YEAR,
 ) -> DataFrame:
     """The labelled distinct cast-pair table with title attributes and simple features."""
-    billing = cast_pair_billing(principals, roles)
+    billing = materialize(cast_pair_billing(principals, roles), "cast_pairs")
     pairs = billing.join(known_for_flags(names), ["nconst", "tconst"], "left")
     pairs = salted_join(pairs, title_features(titles, ratings), "tconst", "left", spread=["nconst"])
     return pairs.select(

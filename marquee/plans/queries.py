@@ -177,7 +177,8 @@ def labelled_people(spark: SparkSession, folder: str) -> DataFrame:
     """People with at least one labelled creative credit, with their labelled credit rows."""
     d = _dumps(spark, folder)
     credits = creative_credit_rows(d.principals, CREATIVE_ROLES)
-    return base_plan.labelled_people(base_plan.labelled_pairs(credits, d.names, d.titles))
+    groups = base_plan.credit_groups(credits)
+    return base_plan.labelled_people(base_plan.labelled_pairs(groups, d.names, d.titles))
 
 
 def candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,7 +284,7 @@ def leadness(spark: SparkSession, folder: str) -> DataFrame:
 def leadness_imputed(spark: SparkSession, folder: str) -> DataFrame:
     """Inverse best billing of each cast pair, missing billing imputed past the largest."""
     d = _dumps(spark, folder)
-    return candidate_plan.leadness_imputed(candidate_plan.cast_pair_billing(d.principals))
+    return candidate_plan.leadness_imputed(materialize(candidate_plan.cast_pair_billing(d.principals), "cast_pairs"))
 
 
 def billing_prominence(spark: SparkSession, folder: str) -> DataFrame:

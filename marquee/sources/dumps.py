@@ -9,12 +9,14 @@ columns, column order and unparsable values never break a run.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions.parsing import parse_double, parse_int, parse_long
+from marquee.session import materialize
 
 # Table names of the dumps, as the jobs refer to them.
 NAME_BASICS = "name_basics"
@@ -67,6 +69,7 @@ DECLARED_SCHEMAS: dict[str, T.StructType] = {
 }
 
 _TEXT_SUFFIXES = (".tsv", ".tsv.gz", ".tsv.bz2", ".tsv.zst", ".txt", ".txt.gz")
+_UNSPLIT_SUFFIXES = (".gz", ".zst")
 
 
 def _parser_for(data_type: T.DataType):
@@ -137,13 +140,6 @@ def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def raw_dump(spark: SparkSession, path: str) -> DataFrame:
-    """Read one dump as it arrives: tab-separated text by file suffix, else Parquet."""
-    if path.lower().endswith(_TEXT_SUFFIXES):
-        return tsv_scan(spark, path)
-    return parquet_scan(spark, path)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
     jvm = spark.sparkContext._jvm
@@ -175,30 +171,53 @@ class DumpPaths:
         return cls(**found)
 
 
-@dataclass(frozen=True)
+def read_dump(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read one dump and type it with its declared schema.
+
+    One task has to unpack a compressed text file; its rows are then dealt to all cores.
+    """
+    if not path.lower().endswith(_TEXT_SUFFIXES):
+        return typed_table(parquet_scan(spark, path), table)
+    raw = tsv_scan_columns(spark, path, DECLARED_SCHEMAS[table].names)
+    if path.lower().endswith(_UNSPLIT_SUFFIXES):
+        raw = raw.repartition(spark.sparkContext.defaultParallelism)
+    return typed_table(raw, table)
+
+
 class Dumps:
-    """The four dumps, typed with their declared schemas."""
+    """The four dumps, typed with their declared schemas; each is opened when first asked for.
 
-    names: DataFrame
-    titles: DataFrame
-    ratings: DataFrame
-    principals: DataFrame
+    A text dump is written as Parquet then, so that a job unpacks and parses it only once.
+    """
 
+    def __init__(self, spark: SparkSession, paths: DumpPaths) -> None:
+        self._spark, self._paths = spark, paths
 
-def read_dump(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read one dump and type it with its declared schema."""
-    return typed_table(raw_dump(spark, path), table)
+    def _table(self, table: str) -> DataFrame:
+        path = self._paths.path(table)
+        typed = read_dump(self._spark, path, table)
+        return materialize(typed, table) if path.lower().endswith(_TEXT_SUFFIXES) else typed
+
+    @cached_property
+    def names(self) -> DataFrame:
+        return self._table(NAME_BASICS)
+
+    @cached_property
+    def titles(self) -> DataFrame:
+        return self._table(TITLE_BASICS)
+
+    @cached_property
+    def ratings(self) -> DataFrame:
+        return self._table(TITLE_RATINGS)
+
+    @cached_property
+    def principals(self) -> DataFrame:
+        return self._table(TITLE_PRINCIPALS)
 
 
 def read_dumps(spark: SparkSession, root: str | DumpPaths) -> Dumps:
-    """Read all four dumps from a folder (or explicit paths), typed with their declared schemas."""
-    paths = root if isinstance(root, DumpPaths) else DumpPaths.in_folder(spark, root)
-    return Dumps(
-        names=read_dump(spark, paths.name_basics, NAME_BASICS),
-        titles=read_dump(spark, paths.title_basics, TITLE_BASICS),
-        ratings=read_dump(spark, paths.title_ratings, TITLE_RATINGS),
-        principals=read_dump(spark, paths.title_principals, TITLE_PRINCIPALS),
-    )
+    """The four dumps of a folder (or explicit paths), typed with their declared schemas."""
+    return Dumps(spark, root if isinstance(root, DumpPaths) else DumpPaths.in_folder(spark, root))
 
 
 # DuckDB SQL that types the four dumps exactly as :func:`typed_table` does, as common table

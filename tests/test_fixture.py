@@ -18,7 +18,7 @@ from marquee.operators.credits import min_billing
 from marquee.operators.graph import credit_edges
 from marquee.operators.labels import ranked_labels
 from marquee.plans import base, candidates, features
-from marquee.sources.dumps import DumpPaths, read_dumps
+from marquee.sources.dumps import DumpPaths, read_dump, read_dumps
 
 # Made-up dumps; "\N" is the dumps' NULL token.
 NAMES = [
@@ -75,6 +75,13 @@ def dumps(spark, tmp_path_factory):
     return read_dumps(spark, paths)
 
 
+def test_packed_dump_is_dealt_out_and_unpacked_once(spark, dumps, tmp_path):
+    path = str(tmp_path / "title.principals.tsv.gz")
+    _write(path, PRINCIPALS)
+    assert read_dump(spark, path, "title_principals").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert not any(f.endswith(".gz") for f in dumps.principals.inputFiles())
+
+
 def test_text_dump_keeps_quotes_and_na_words(dumps):
     titles = {r["tconst"]: r for r in dumps.titles.collect()}
     assert titles["tt2"]["primaryTitle"] == '"Beta'
@@ -112,6 +119,19 @@ def test_labelled_credit_table(dumps):
     assert len([r for r in rows if r["nconst"] == "nm1" and r["tconst"] == "tt1"]) == 2
 
 
+def test_repeated_credits_stay_repeated(dumps):
+    d = dumps
+    twice = d.principals.unionByName(d.principals.where("nconst = 'nm2' AND tconst = 'tt1'"))
+    rows = base.modeling_base(d.names, d.titles, d.ratings, twice).where("tconst = 'tt1'").collect()
+    assert sorted((r["nconst"], r["category"], r["same_job_count_on_title"]) for r in rows) == [
+        ("nm1", "actress", 1),
+        ("nm1", "director", 2),
+        ("nm2", "actor", 3),
+        ("nm2", "actor", 3),
+        ("nm4", "director", 2),
+    ]
+
+
 def test_candidate_table(dumps):
     d = dumps
     mt = {(r["nconst"], r["tconst"]): r for r in candidates.modeling_table(d.names, d.titles, d.ratings, d.principals).collect()}

@@ -10,6 +10,7 @@ import pytest
 
 from helpers import data_dir
 from marquee.plans import queries
+from marquee.sources.dumps import read_dumps
 
 PLANNED = [
     "modeling_base",
@@ -49,3 +50,10 @@ def test_filters_and_columns_reach_the_credit_scan(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<tconst:string,ordering:string,nconst:string,category:string>" in plan
     assert "PushedFilters: [In(category" in plan
+
+
+@pytest.mark.parametrize("table", ["_modeling_base", "_modeling_table"])
+def test_labelled_tables_read_the_credits_once(spark, table):
+    # Everything after the first aggregation reads what that wrote.
+    df = getattr(queries, table)(read_dumps(spark, data_dir("sf0.001")))
+    assert not any("title_principals" in file for file in df.inputFiles())
