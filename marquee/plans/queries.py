@@ -394,7 +394,7 @@ def _written_modeling_base(d: Dumps) -> DataFrame:
 def _costar_inputs(spark: SparkSession, folder: str):
     d = _dumps(spark, folder)
     cached = _cached_vectors(spark, folder)
-    edges = graph.credit_edges(d.principals, CAST_ROLES)
+    edges = materialize(graph.credit_edges(d.principals, CAST_ROLES), "cast_edges")
     return _written_modeling_base(d), edges, cached, vectors.vector_columns(cached)
 
 
