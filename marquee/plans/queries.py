@@ -26,7 +26,7 @@ from marquee.plans import candidates as candidate_plan
 from marquee.plans import features as feature_plan
 from marquee.plans import refresh as refresh_plan
 from marquee.plans import training as training_plan
-from marquee.session import artefact_dir, materialize
+from marquee.session import artefact_dir, materialize, temporary_tables
 from marquee.sources.artefacts import checked_scan, latest_version, publish, publish_metrics, read_metrics
 from marquee.sources.cache import load_vector_cache
 from marquee.sources.dumps import (
@@ -85,6 +85,7 @@ def _heuristic_candidates(d: Dumps) -> DataFrame:
 # --- ingest -------------------------------------------------------------------------------
 
 
+@temporary_tables()
 def _ingest(spark: SparkSession, folder: str, table: str, job: str) -> DataFrame:
     paths = DumpPaths.in_folder(spark, folder)
     out = f"{artefact_dir(spark, job, folder)}/{table}.parquet"
@@ -114,6 +115,7 @@ def ingest_name_basics(spark: SparkSession, folder: str) -> DataFrame:
 # --- labels and credits -------------------------------------------------------------------
 
 
+@temporary_tables()
 def known_for_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Write the ranked known-for label rows and return them."""
     d = _dumps(spark, folder)
@@ -190,6 +192,7 @@ def candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
 # --- the two labelled tables --------------------------------------------------------------
 
 
+@temporary_tables()
 def modeling_base(spark: SparkSession, folder: str) -> DataFrame:
     """Build, write and return the labelled creative-credit table (and write the label rows)."""
     d = _dumps(spark, folder)
@@ -198,6 +201,7 @@ def modeling_base(spark: SparkSession, folder: str) -> DataFrame:
     return publish(_modeling_base(d), f"{out}/modeling_base.parquet")
 
 
+@temporary_tables()
 def modeling_table(spark: SparkSession, folder: str) -> DataFrame:
     """Build, write and return the labelled candidate table."""
     d = _dumps(spark, folder)
@@ -306,6 +310,7 @@ def one_hot_levels(spark: SparkSession, folder: str) -> DataFrame:
     return feature_plan.one_hot_levels(_modeling_base(_dumps(spark, folder)))
 
 
+@temporary_tables()
 def tabular_features(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the tabular feature table of the labelled credit rows."""
     d = _dumps(spark, folder)
@@ -410,6 +415,7 @@ def costar_features(spark: SparkSession, folder: str) -> DataFrame:
     return vectors.costar_features(mb, edges, cached, columns)
 
 
+@temporary_tables()
 def graph_features_cached(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the feature table with co-star features from the saved vector cache."""
     d = _dumps(spark, folder)
@@ -420,6 +426,7 @@ def graph_features_cached(spark: SparkSession, folder: str) -> DataFrame:
     return publish(features, out)
 
 
+@temporary_tables()
 def costar_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every labelled credit row with its pair's co-star features; writes that table."""
     mb, edges, cached, columns = _costar_inputs(spark, folder)
@@ -430,6 +437,7 @@ def costar_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@temporary_tables()
 def graph_features_trained(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the feature table with co-star features from freshly trained vectors."""
     d = _dumps(spark, folder)
@@ -505,6 +513,7 @@ def model_vs_heuristic(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.compare_top_k(trained.scored, heuristic, TOP_K, "pred", ("model", "heuristic"))
 
 
+@temporary_tables()
 def train_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     """Fit, score and report; writes the metrics record as JSON and returns it."""
     metrics, _ = training_plan.train_and_evaluate(_modeling_table(_dumps(spark, folder)))
@@ -563,6 +572,7 @@ def jaccard_at_k(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.jaccard_at_k(_heuristic_candidates(_dumps(spark, folder)), TOP_K, "pred")
 
 
+@temporary_tables()
 def ranking_report(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics record of the heuristic-scored candidates; written as JSON and returned."""
     report = ranking.ranking_report(_heuristic_candidates(_dumps(spark, folder)), TOP_K, "pred", pairs_unique=True)

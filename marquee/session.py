@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for; all of them are standard Spark options.
 DEFAULT_CONF: dict[str, str] = {
@@ -71,14 +73,37 @@ def artefact_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{root}/marquee-artefacts/{job}/{digest}"
 
 
-def materialize(df, name: str):
+#: One list of written tables per open :func:`temporary_tables` block, the innermost last.
+_written: list[list[tuple[SparkSession, str]]] = []
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Delete, at the end of the block, the tables that :func:`materialize` wrote within it.
+
+    For jobs whose result is written elsewhere before the block ends, since DataFrames that still
+    read the deleted tables fail. Also works as a decorator of such a job.
+    """
+    _written.append([])
+    try:
+        yield
+    finally:
+        for spark, path in _written.pop():
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def materialize(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and return it read back.
 
     This cuts the lineage like a checkpoint, but computes the plan once (an eager RDD
     checkpoint runs it a second time to save it), and the written files give the planner
-    a size to choose join strategies from. Each call gets a folder of its own.
+    a size to choose join strategies from. Each call gets a folder of its own. With ``keep``
+    the table outlives the :func:`temporary_tables` block around the call.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/marquee-tables/{uuid.uuid4().hex}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    path = f"{checkpoint_dir(spark).rstrip('/')}/marquee-tables/{uuid.uuid4().hex}"
+    if _written and not keep:
+        _written[-1].append((spark, path))
+    df.write.mode("overwrite").parquet(f"{path}/{name}")
+    return spark.read.parquet(f"{path}/{name}")

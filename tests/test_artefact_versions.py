@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
 from marquee.functions.parsing import parse_double, parse_int
 from marquee.operators.graph import arc_intervals, random_walks
 from marquee.plans.features import one_hot_column_names
-from marquee.session import artefact_dir
+from marquee.session import artefact_dir, materialize, temporary_tables
 from marquee.sources.artefacts import latest_version, publish
 
 
@@ -35,6 +38,19 @@ def test_artefacts_lie_outside_the_folder_of_one_session(spark):
     assert not folder.startswith(spark.sparkContext.getCheckpointDir())
 
 
+def test_a_job_leaves_only_its_result(spark, scratch_dir):
+    before = materialize(spark.range(4), "before")
+
+    @temporary_tables()
+    def job():
+        halfway = materialize(spark.range(3), "halfway")
+        return halfway.inputFiles(), materialize(halfway, "kept", keep=True), publish(halfway, f"{scratch_dir}/table")
+
+    files, kept, result = job()
+    assert files and not any(os.path.exists(urlparse(f).path) for f in files)
+    assert (before.count(), kept.count(), result.count()) == (4, 3, 3)
+
+
 def test_names_do_not_depend_on_dirty_levels():
     name = lambda *levels: one_hot_column_names({"titleType": list(levels)}, {"titleType": "type"})
     clean, dirty = name("movie", "short"), name("Movie", "movie", "short")
