@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import mixing, near_duplicates, packing, quality_classifier, secret_scan
 from marquee.llm.jobs import held_out, tokenizer_path
-from marquee.session import materialize
+from marquee.session import materialize, temporary_tables
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -64,5 +64,6 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents of ``folder``."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), name)
+        with temporary_tables():
+            docs = materialize(stage(spark, docs, folder), name, keep=True)
     return docs
