@@ -10,7 +10,8 @@ repeated until a pair at the threshold is missed with a chance of about one in a
 
 Sketches only gather families, generously. Within a family the full sets decide exactly: a
 document joins a component if it reaches the threshold with any member, and members already
-placed are not compared again, so the work stays far below all pairs.
+placed are not compared again, so the work stays far below all pairs. A family too large for one
+task is cut into blocks, and every two blocks meet in a task of their own, so no pair is left out.
 
 Defined results: null texts and texts without words have an empty set and stay alone; texts with
 fewer than five words have one shingle, the whole sequence. ``doc_id`` identifies a document;
@@ -25,7 +26,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.components import components
@@ -44,7 +45,7 @@ LOOSE = 0.5
 NEIGHBOURS = 8
 NODE = 1_000
 LEADERS = 100
-#: Documents and shingles that are compared exactly in one run.
+#: Documents and shingles compared exactly in one task; a larger family is cut into blocks that meet in pairs.
 FAMILY, FAMILY_SHINGLES = 4_000, 4_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -220,9 +221,17 @@ def exact_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return links
 
 
+def _meetings(doc: Column, blocks: Column) -> Column:
+    """The tasks a document takes part in when its group is cut into ``blocks``: one for each other block."""
+    own = F.pmod(F.xxhash64(doc), blocks)
+    others = F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda b: b != own)
+    met = F.transform(others, lambda b: F.least(own, b) * blocks + F.greatest(own, b))
+    return F.when(blocks > 1, met).otherwise(F.array(F.lit(0).cast("long")))
+
+
 def _family_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Exact links within each family, for rows sorted by family and tree order."""
-    family, docs, sets, total = None, [], [], 0
+    """Exact links within each meeting of a family, for rows sorted by both."""
+    current, docs, sets = None, [], []
 
     def compared() -> pd.DataFrame:
         found = exact_links(sets) if len(sets) > 1 else []
@@ -230,16 +239,12 @@ def _family_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     for rows in batches:
         out = []
-        for key, doc, data in zip(zip(rows["family"], rows["tree"]), rows["doc"], rows["shingles"]):
-            if key != family or len(docs) >= FAMILY or total >= FAMILY_SHINGLES:
+        for key, doc, data in zip(zip(rows["family"], rows["meeting"]), rows["doc"], rows["shingles"]):
+            if key != current:
                 out.append(compared())
-                # A family too large for one run hands some members on to the next.
-                step = max(1, len(docs) // LEADERS)
-                docs, sets = (docs[::step], sets[::step]) if key == family else ([], [])
-                family, total = key, sum(map(len, sets))
+                current, docs, sets = key, [], []
             docs.append(doc)
             sets.append(np.frombuffer(data, np.uint64))
-            total += len(sets[-1])
         if out:
             yield pd.concat(out)
     yield compared()
@@ -260,26 +265,24 @@ def group_duplicates(docs: DataFrame) -> DataFrame:
     loose = placed.repartition("k0").sortWithinPartitions(*order).mapInPandas(_node_links, "a long, b long")
     families = components(loose)
 
-    # Large families are compared in runs along several trees, all others once.
-    size = families.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
-    trees = F.when(F.col("n") > FAMILY, F.lit(TREES - 1)).otherwise(F.lit(0))
-    members = families.join(size, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("family"), trees.alias("trees"))
+    sized = families.join(distinct.select(F.col("rep").alias("node"), "n_shingles"), "node")
+    share = F.greatest(F.count(F.lit(1)) / FAMILY, F.sum("n_shingles") / FAMILY_SHINGLES)
+    # Two blocks share a task, so each takes half of what fits one.
+    size = sized.groupBy("component").agg(F.when(share > 1, F.ceil(2 * share)).otherwise(1).cast("long").alias("blocks"))
+    members = families.join(size, "component").select(
+        F.col("node").alias("doc_id"), F.col("component").alias("family"), _meetings(F.col("node"), F.col("blocks")).alias("meetings")
+    )
 
-    def each(doc: int, family: int, trees: int, text: str | None) -> Iterator[tuple]:
-        s = shingles(text)
-        low = sketch(s) if trees else None
-        for tree in range(trees + 1):
-            # The order along a tree: a hash of a few smallest shingles, as on its paths.
-            at = 0 if low is None else _signed(xxhash.xxh64_intdigest(low[3 * tree : 3 * tree + 3].tobytes()))
-            yield family, tree, at, doc, s.tobytes()
+    def each(doc: int, family: int, meetings: list[int], text: str | None) -> Iterator[tuple]:
+        yield family, meetings, doc, shingles(text).tobytes()
 
     # The members grow with the documents, so they are never broadcast.
     texts = docs.select("doc_id", "text").join(members.hint("merge"), "doc_id")
     sets = map_rows(
-        texts, ["doc_id", "family", "trees", "text"], each, "family long, tree int, at long, doc long, shingles binary"
-    )
+        texts, ["doc_id", "family", "meetings", "text"], each, "family long, meetings array<long>, doc long, shingles binary"
+    ).select("family", F.explode("meetings").alias("meeting"), "doc", "shingles")
     links = (
-        sets.repartition("family", "tree").sortWithinPartitions("family", "tree", "at", "doc").mapInPandas(_family_links, "a long, b long")
+        sets.repartition("family", "meeting").sortWithinPartitions("family", "meeting", "doc").mapInPandas(_family_links, "a long, b long")
     )
     joined = components(links)
     smallest = joined.groupBy("component").agg(F.min("node").alias("component_id"))

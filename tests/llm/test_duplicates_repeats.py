@@ -50,6 +50,18 @@ def test_groups_match_all_pairs(docs):
     assert near_duplicates.group_duplicates(docs.where("false")).count() == 0
 
 
+def test_every_pair_of_a_large_family_meets(spark):
+    # Made-up texts from one template, alike below the threshold except for each and its partner far behind.
+    draw, half = random.Random(6), 750
+    words = lambda n: " ".join(f"w{draw.getrandbits(40)}" for _ in range(n))
+    template = words(2400)
+    own = [words(300) for _ in range(half)]
+    rows = [(i, f"{template} {own[i % half]} {words(300)}") for i in range(2 * half)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.group_duplicates(docs).collect()}
+    assert found == {i: i % half for i in range(2 * half)}
+
+
 def test_components_of_a_long_path(spark):
     path = spark.range(40).selectExpr("id AS a", "id + 1 AS b").union(spark.createDataFrame([(100, 101), (7, 7)], "a long, b long"))
     found = {r["node"]: r["component"] for r in components(path).collect()}
