@@ -3,15 +3,16 @@
 A document is the set of its five-word shingles. Documents with equal sets are one from the
 start. A sketch of each set holds its smallest shingle under many hash functions. In a tree of
 the join, every node picks one of these functions and sends each document to the child of its
-smallest shingle, so similar documents tend to stay together. The keys of the path sort the
-documents into tree order: small nodes are compared exhaustively by their sketches, and large ones
-further down in bounded runs that hand a few leaders on to the next. Independent trees are
-repeated until a pair at the threshold is missed with a chance of about one in a thousand.
+smallest shingle, so similar documents tend to stay together. After a few steps the documents of
+each node are compared exhaustively by their sketches. Independent trees are repeated until a pair
+at the threshold is missed with a chance of about one in a thousand.
 
 Sketches only gather families, generously. Within a family the full sets decide exactly: a
 document joins a component if it reaches the threshold with any member, and members already
-placed are not compared again, so the work stays far below all pairs. A family too large for one
-task is cut into blocks, and every two blocks meet in a task of their own, so no pair is left out.
+placed are not compared again, so the work stays far below all pairs.
+
+A node or family too large for one task is cut into blocks, and every two blocks meet in a task of
+their own, so no pair is left out.
 
 Defined results: null texts and texts without words have an empty set and stay alone; texts with
 fewer than five words have one shingle, the whole sequence. ``doc_id`` identifies a document;
@@ -38,13 +39,13 @@ SHINGLE = 5
 PERCENT = 75
 SKETCH = 128
 TREES = 12
-#: Depths whose path keys order the documents of a tree.
-DEPTHS = (3, 6, 12, 24)
+#: Steps to the nodes of a tree: a pair at the threshold shares one with a chance of 0.75 ** 3.
+DEPTH = 3
 #: Estimated similarity from which documents are gathered in a family, well below the threshold.
 LOOSE = 0.5
 NEIGHBOURS = 8
-NODE = 1_000
-LEADERS = 100
+#: Documents of a node compared by their sketches in one task; a larger node is cut into blocks.
+NODE = 4_000
 #: Documents and shingles compared exactly in one task; a larger family is cut into blocks that meet in pairs.
 FAMILY, FAMILY_SHINGLES = 4_000, 4_000_000
 
@@ -114,7 +115,7 @@ def document_sets(docs: DataFrame) -> DataFrame:
 
 
 def _paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For every tree the document's path keys, with two bits of each sketch value to compare by."""
+    """For every tree the document's node, with two bits of each sketch value to compare by."""
     for rows in batches:
         if not len(rows):
             continue
@@ -125,14 +126,11 @@ def _paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         every = np.arange(len(rows))
         for tree in range(TREES):
             path = np.full(len(rows), tree + 1, np.uint64)
-            keys = []
-            for depth in range(1, DEPTHS[-1] + 1):
+            for depth in range(1, DEPTH + 1):
                 path = _mixed(path * _MIX + depth)
                 chosen = (path % np.uint64(SKETCH)).astype(np.int64)
                 path = path ^ _mixed(values[every, chosen].astype(np.uint64) + _MIX)
-                if depth in DEPTHS:
-                    keys.append(path.view(np.int64))
-            yield pd.DataFrame({f"k{i}": k for i, k in enumerate(keys)} | {"doc": rows["rep"], "code": codes})
+            yield pd.DataFrame({"node": path.view(np.int64), "doc": rows["rep"], "code": codes})
 
 
 def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -142,35 +140,41 @@ def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 1 - off / SKETCH / 0.75
 
 
+def _meetings(doc: Column, blocks: Column) -> Column:
+    """The tasks a document takes part in when its group is cut into ``blocks``: one for each other block."""
+    own = F.pmod(F.xxhash64(doc), blocks)
+    others = F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda b: b != own)
+    met = F.transform(others, lambda b: F.least(own, b) * blocks + F.greatest(own, b))
+    return F.when(blocks > 1, met).otherwise(F.array(F.lit(0).cast("long")))
+
+
 def _node_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links between alike documents of each node, for rows in tree order."""
+    """Links between alike documents of each node, for rows sorted by node."""
     held = None
     for rows in _with_end(batches):
         if rows is not None:
             held = rows if held is None else pd.concat([held, rows], ignore_index=True)
             if not len(held):
                 continue
-            last = held["k0"].to_numpy() == held["k0"].iloc[-1]
+            last = held["node"].to_numpy() == held["node"].iloc[-1]
             ready, held = held[~last], held[last]
-            if len(held) > NODE:
-                ready, held = pd.concat([ready, held]), held.iloc[np.linspace(0, len(held) - 1, LEADERS).astype(int)]
         else:
             ready = held
         if ready is None or not len(ready):
             continue
-        node, doc = ready["k0"].to_numpy(), ready["doc"].to_numpy()
+        node, doc = ready["node"].to_numpy(), ready["doc"].to_numpy()
         code = np.frombuffer(b"".join(ready["code"]), np.uint8).reshape(len(ready), -1)
         links = []
         starts = np.flatnonzero(np.r_[True, node[1:] != node[:-1]])
         ends = np.r_[starts[1:], len(node)]
         small = np.repeat(ends - starts <= NEIGHBOURS, ends - starts)
-        # All pairs of a small node, by their distance in tree order.
+        # All pairs of a small node, by their distance in the rows.
         for step in range(1, NEIGHBOURS):
             same = np.flatnonzero((node[step:] == node[:-step]) & small[step:])
             same = same[_alike(code[same], code[same + step]) >= LOOSE]
             links.append((doc[same], doc[same + step]))
         for a, b in zip(starts[ends - starts > NEIGHBOURS], ends[ends - starts > NEIGHBOURS]):
-            links += [_stars(doc[at : min(b, at + NODE)], code[at : min(b, at + NODE)]) for at in range(a, b, NODE)]
+            links.append(_stars(doc[a:b], code[a:b]))
         yield pd.DataFrame({"a": np.concatenate([x for x, _ in links]), "b": np.concatenate([x for _, x in links])})
 
 
@@ -221,14 +225,6 @@ def exact_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return links
 
 
-def _meetings(doc: Column, blocks: Column) -> Column:
-    """The tasks a document takes part in when its group is cut into ``blocks``: one for each other block."""
-    own = F.pmod(F.xxhash64(doc), blocks)
-    others = F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda b: b != own)
-    met = F.transform(others, lambda b: F.least(own, b) * blocks + F.greatest(own, b))
-    return F.when(blocks > 1, met).otherwise(F.array(F.lit(0).cast("long")))
-
-
 def _family_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Exact links within each meeting of a family, for rows sorted by both."""
     current, docs, sets = None, [], []
@@ -250,6 +246,20 @@ def _family_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield compared()
 
 
+def alike_in_nodes(placed: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all alike documents of each node, for rows of node, doc and code."""
+    count = F.count(F.lit(1))
+    large = materialize(
+        placed.groupBy("node").agg(F.ceil(2 * count / NODE).alias("blocks"), count.alias("n")).where(F.col("n") > NODE).drop("n"),
+        "large_nodes",
+    )
+    meeting = F.explode(_meetings(F.col("doc"), F.coalesce("blocks", F.lit(1).cast("long"))))
+    met = placed.join(large, "node", "left").select("node", "blocks", "doc", "code", meeting.alias("meeting"))
+    node = F.when(F.col("blocks").isNull(), F.col("node")).otherwise(F.xxhash64("node", "meeting"))
+    rows = met.select(node.alias("node"), "doc", "code")
+    return rows.repartition("node").sortWithinPartitions("node", "doc").mapInPandas(_node_links, "a long, b long")
+
+
 def group_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (its smallest document) and ``kept``."""
     known = materialize(document_sets(docs), "document_sets")
@@ -259,11 +269,8 @@ def group_duplicates(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("rep"), F.any_value("sketch").alias("sketch")),
         "distinct_sets",
     )
-    keys = ", ".join(f"k{i} long" for i in range(len(DEPTHS)))
-    order = [f"k{i}" for i in range(len(DEPTHS))] + ["doc"]
-    placed = distinct.select("rep", "sketch").mapInPandas(_paths, f"{keys}, doc long, code binary")
-    loose = placed.repartition("k0").sortWithinPartitions(*order).mapInPandas(_node_links, "a long, b long")
-    families = components(loose)
+    placed = distinct.select("rep", "sketch").mapInPandas(_paths, "node long, doc long, code binary")
+    families = components(alike_in_nodes(placed))
 
     sized = families.join(distinct.select(F.col("rep").alias("node"), "n_shingles"), "node")
     share = F.greatest(F.count(F.lit(1)) / FAMILY, F.sum("n_shingles") / FAMILY_SHINGLES)

@@ -62,6 +62,14 @@ def test_every_pair_of_a_large_family_meets(spark):
     assert found == {i: i % half for i in range(2 * half)}
 
 
+def test_every_pair_of_a_large_node_meets(spark):
+    draw, half = random.Random(7), 4500
+    codes = [draw.randbytes(32) for _ in range(half)]
+    placed = spark.createDataFrame([(1, i, codes[i % half]) for i in range(2 * half)], "node long, doc long, code binary")
+    found = {tuple(sorted(r)) for r in near_duplicates.alike_in_nodes(placed).collect()}
+    assert found == {(i, i + half) for i in range(half)}
+
+
 def test_components_of_a_long_path(spark):
     path = spark.range(40).selectExpr("id AS a", "id + 1 AS b").union(spark.createDataFrame([(100, 101), (7, 7)], "a long, b long"))
     found = {r["node"]: r["component"] for r in components(path).collect()}
