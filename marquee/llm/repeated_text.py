@@ -12,6 +12,8 @@ hashes and a binary search give the common extension of two suffixes, so a merge
 logarithmic number of hash comparisons each. Suffixes that agree to the right form intervals of the
 sorted order; the order of the reversed text to the left then gives the longest common string
 around each anchor. Reported strings are compared byte by byte, so no collision counts.
+An anchor with too many different runs for one task is not sorted: 128-bit hashes of all windows of
+its runs are spread over the tasks, and those found twice are repeats.
 
 Defined results: null texts are empty; texts shorter than ``LENGTH`` bytes keep everything;
 repeated rows repeat each other's text and lose it all. Other columns are ignored.
@@ -24,6 +26,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +35,7 @@ from marquee.session import materialize
 
 LENGTH = 400
 GRAM = 64
-#: Runs sorted together; a larger group goes through in parts that overlap, in text order.
+#: Runs of one anchor that are sorted together; those of a larger group are compared by window hashes.
 SORTED = 5_000
 
 _BASE = 0x9E3779B97F4A7C15
@@ -193,7 +196,10 @@ class Suffixes:
 
 
 def _partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Repeated stretches at the runs of each gram, for rows sorted by gram and text."""
+    """Repeated stretches at the runs of each gram, for rows sorted by gram and text.
+
+    Rows without an anchor are single windows, with a hash for a text.
+    """
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
         place = rows["anchor"].to_numpy() - rows["start"].to_numpy()
@@ -203,16 +209,24 @@ def _partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = [np.concatenate(c) for c in zip(*found)] if found else [[], [], []]
         return pd.DataFrame(dict(zip(("doc", "start", "end"), columns)), dtype="int64").drop_duplicates()
 
-    held = None
+    def found_twice(windows: pd.DataFrame) -> pd.DataFrame:
+        text = windows["text"].to_numpy()
+        same = text[1:] == text[:-1]
+        start = windows["start"]
+        return windows[["doc", "start"]].assign(end=start + LENGTH)[np.r_[same, False] | np.r_[False, same]]
+
+    held = before = None
     for rows in batches:
+        single = (rows["anchor"] < 0).to_numpy()
+        if single.any():
+            windows = pd.concat([before, rows[single]])
+            yield found_twice(windows)
+            before, rows = windows.iloc[-1:], rows[~single]
         held = rows if held is None else pd.concat([held, rows], ignore_index=True)
         if len(held) < SORTED:
             continue
         last = (held["gram"] == held["gram"].iloc[-1]).to_numpy()
-        if last.all():
-            yield compared(held)
-            held = held.iloc[-SORTED // 4 :]
-        else:
+        if not last.all():
             yield compared(held[~last])
             held = held[last]
     if held is not None and len(held):
@@ -234,10 +248,11 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
     # The hash of a whole run covers its gram, so it is key enough.
     whole = runs.select("whole", "doc", "start", "end").join(kinds.where("n > 1").select("whole"), "whole").drop("whole")
 
-    several = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("gram")
+    several = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    several = several.select("gram", (F.col("kinds") > SORTED).alias("many"))
     cuts = (
         kinds.join(several, "gram")
-        .select("one.doc", F.struct("one.start", "one.end", "one.anchor", "gram").alias("cut"))
+        .select("one.doc", F.struct("one.start", "one.end", "one.anchor", "gram", "many").alias("cut"))
         .groupBy("doc")
         .agg(F.collect_list("cut").alias("cuts"))
     )
@@ -245,12 +260,25 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
     def cut(doc: int, text: str, cuts: list[dict]) -> Iterator[tuple]:
         data = text.encode("utf-8", "replace")
         for c in cuts:
-            yield doc, c["gram"], c["start"], c["anchor"], data[c["start"] : c["end"]]
+            if c["many"]:
+                windows = range(c["start"], c["end"] - LENGTH + 1)
+                hashes = b"".join(xxhash.xxh3_128_digest(data[at : at + LENGTH]) for at in windows)
+                yield doc, c["gram"], c["start"], -1, hashes
+            else:
+                yield doc, c["gram"], c["start"], c["anchor"], data[c["start"] : c["end"]]
 
     once = keyed.join(cuts.hint("merge"), "doc")
     around = map_rows(once, ["doc", "text", "cuts"], cut, "doc long, gram long, start long, anchor long, text binary")
+    # Hashes of windows part here, so that each goes to a task by its own value.
+    single = F.col("anchor") < 0
+    places = F.when(single, F.sequence(F.lit(0), F.floor(F.length("text") / 16).cast("int") - 1)).otherwise(F.array(F.lit(0)))
+    parted = around.withColumn("at", F.explode(places)).withColumn(
+        "text", F.when(single, F.substring("text", F.col("at") * 16 + 1, F.lit(16))).otherwise(F.col("text"))
+    )
+    gram = F.when(single, F.xxhash64("text")).otherwise(F.col("gram"))
     edges = (
-        around.repartition("gram")
+        parted.select("doc", gram.alias("gram"), (F.col("start") + F.col("at")).alias("start"), "anchor", "text")
+        .repartition("gram")
         .sortWithinPartitions("gram", "text")
         .mapInPandas(_partial, "doc long, start long, end long")
     )

@@ -77,6 +77,21 @@ def test_components_of_a_long_path(spark):
     assert found[100] == found[101] != found[0]
 
 
+def test_repeats_around_a_very_common_passage(spark):
+    # Made-up texts with one notice; some pairs also share the sentence after it.
+    draw = random.Random(11)
+    noise = lambda n: "".join(draw.choices("abcdefghij ", k=n))
+    notice, more = noise(350), [noise(100) for _ in range(20)]
+    texts = [noise(400) + notice + noise(400) for _ in range(12_000)]
+    pairs = {i + far: more[i] for far in (0, 6_000) for i in range(20)}
+    for i, shared in pairs.items():
+        texts[i] = noise(400) + notice + shared + noise(300)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["spans"] for r in repeated_text.remove_repeats(docs).where("size(spans) > 0").collect()}
+    assert set(found) == set(pairs)
+    assert all(len(s) == 1 and s[0]["start"] <= 400 and s[0]["end"] >= 850 for s in found.values())
+
+
 def test_repeats_match_all_windows(docs):
     texts = [(t or "").encode() for t in sample_texts()]
     seen: dict[bytes, int] = {}
