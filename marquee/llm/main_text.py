@@ -5,12 +5,14 @@ tags, classes and ids are one node. A node's presentation is how many blocks of
 its content is that text. Where both hardly vary over the host's pages -- low entropy -- the
 node belongs to the template and is cut from every page; a branch counts as much as its most
 important node, so it goes once all its nodes are cut. Elements whose tag, role or class names a menu, advert, form, comment section and the like are cut as well,
-which also covers hosts with too few pages to tell.
+which also covers hosts with too few pages to tell. Names never cut the page, its main part or an
+article, nor what is wrapped around them; comments and related articles are cut all the same.
 
 Counts are aggregated before they are shuffled, and only cut nodes are joined back to the pages.
 
 Defined results: null or empty html has empty text; a null or malformed url belongs to a host of
-its own, the empty string; repeated pages are extracted once each and count once in the tree.
+its own, the empty string; repeated pages are extracted once each, and pages with the same article
+count once in the tree, whatever surrounds it.
 """
 
 from __future__ import annotations
@@ -52,6 +54,12 @@ OUTSIDE_NAMES = set(
     "pagination popup promo promotion related reply replies share sharing sidebar social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
+#: Parts of a hyphenated class that only says what the page around or in the element is like.
+STATES = set("no has with without open closed enabled disabled content layout".split())
+#: Those of the names that hold articles of their own, next to the main one.
+ASIDE_NAMES = set("comment comments disqus related reply replies".split())
+#: Elements that no name marks.
+WRAPPERS = {"html", "body", "main", "article"}
 #: A page header is outside, the heading of an article is not.
 ARTICLE = {"article", "main"}
 #: Elements that end an open one among them when they start; every block ends a paragraph.
@@ -62,42 +70,51 @@ def _key(parent: int, tag: str, names: str) -> int:
     return zlib.crc32(f"{tag} {names}".encode("utf-8", "replace"), parent)
 
 
-def walk(html: str | None) -> Iterator[tuple[int, str]]:
-    """Blocks of text in page order, each with the key of its node.
+def _outside(names: str) -> set[str]:
+    """The names of elements outside the main text among some classes."""
+    parts = [set(re.split(r"[^a-z]+", name)) for name in names.split()]
+    return {x for p in parts if STATES.isdisjoint(p) for x in p & OUTSIDE_NAMES}
+
+
+def walk(html: str | None) -> Iterator[tuple[int, str, bool]]:
+    """Blocks of text in page order, each with the key of its node before and whether it is in an article after.
 
     Text in elements that never hold main text is left out.
     """
     html = html or ""
-    # Open elements: tag, key, whether outside the main text, whether in an article.
-    open_: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
-    parts: list[str] = []
+    # Open elements: tag, key, whether outside the main text, whether in an article, marks by name around it.
+    open_: list[tuple[str, int, bool, bool, tuple[int, ...]]] = [("", 0, False, False, ())]
+    parts: list[tuple[str, tuple[int, ...]]] = []
+    blocks: list[tuple[int, bool, list[tuple[str, tuple[int, ...]]]]] = []
+    # Marks are places in the page, negative for names that hold articles of their own.
+    lifted: set[int] = set()
     at = 0
 
-    def block() -> Iterator[tuple[int, str]]:
-        text = " ".join(unescape("".join(parts)).split())
-        parts.clear()
-        if text:
-            yield next(e[1] for e in reversed(open_) if e[0] not in INLINE), text
+    def block() -> None:
+        if parts:
+            around = next(e for e in reversed(open_) if e[0] not in INLINE)
+            blocks.append((around[1], around[3], parts.copy()))
+            parts.clear()
 
     while m := _MARKUP.search(html, at):
         if not open_[-1][2]:
-            parts.append(html[at : m.start()])
+            parts.append((html[at : m.start()], open_[-1][4]))
         at = m.end()
         tag = (m[2] or "").lower()
         if not tag:
             continue
         if tag in VOID:
             if tag == "hr":
-                yield from block()
+                block()
             elif tag == "br":
-                parts.append(" ")
+                parts.append((" ", ()))
             continue
         if m[1]:
             if tag in INLINE:
                 if open_[-1][0] == tag:
                     open_.pop()
             elif any(e[0] == tag for e in open_):
-                yield from block()
+                block()
                 while open_.pop()[0] != tag:
                     pass
             continue
@@ -106,7 +123,7 @@ def walk(html: str | None) -> Iterator[tuple[int, str]]:
             at = end.end() if end else len(html)
             continue
         if tag not in INLINE:
-            yield from block()
+            block()
             last = len(open_) - 1
             while open_[last][0] in INLINE:
                 last -= 1
@@ -116,17 +133,21 @@ def walk(html: str | None) -> Iterator[tuple[int, str]]:
                 del open_[1:]
         found = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(m[3])} if m[3] else {}
         names = " ".join(sorted(" ".join(found.values()).lower().split()))
-        _, parent, outside, inside = open_[-1]
-        marked = (
-            tag in OUTSIDE
-            or tag == "header" and not inside
-            or bool(names) and not OUTSIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
-        )
+        _, parent, outside, inside, marks = open_[-1]
+        marked = tag in OUTSIDE or tag == "header" and not inside
+        if tag in WRAPPERS:
+            lifted.update(x for x in marks if x > 0 or tag != "article")
+        elif names and (named := _outside(names)):
+            marks += (at if ASIDE_NAMES.isdisjoint(named) else -at,)
         if not m[3].endswith("/"):
-            open_.append((tag, _key(parent, tag, names), outside or marked, inside or tag in ARTICLE))
+            open_.append((tag, _key(parent, tag, names), outside or marked, inside or tag in ARTICLE, marks))
     if not open_[-1][2]:
-        parts.append(html[at:])
-    yield from block()
+        parts.append((html[at:], open_[-1][4]))
+    block()
+    for node, inside, pieces in blocks:
+        text = " ".join(unescape("".join(t for t, marks in pieces if lifted.issuperset(marks))).split())
+        if text:
+            yield node, text, inside
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
@@ -143,15 +164,18 @@ def site_nodes(pages: DataFrame) -> DataFrame:
 
     def each(host: str, html: str | None) -> Iterator[tuple]:
         shown: dict[int, tuple[int, int]] = {}
-        for node, text in walk(html):
+        blocks = list(walk(html))
+        for node, text, _ in blocks:
             n, content = shown.get(node, (0, 0))
             shown[node] = n + 1, zlib.crc32(text.encode("utf-8", "replace"), content)
-        page = zlib.crc32((html or "").encode("utf-8", "replace"))
+        article = [text for _, text, inside in blocks if inside] or [text for _, text, _ in blocks]
+        page = zlib.crc32("\n".join(article).encode("utf-8", "replace"))
         for node, (n, content) in shown.items():
             yield host, node, page, n, content
 
     schema = "host string, node long, page long, style long, content long"
-    seen = map_rows(pages, ["host", "html"], each, schema).distinct()
+    shows = map_rows(pages, ["host", "html"], each, schema)
+    seen = shows.groupBy("host", "node", "page").agg(F.min(F.struct("style", "content")).alias("s")).select("host", "node", "page", "s.*")
 
     def entropy(value: str) -> DataFrame:
         counts = seen.groupBy("host", "node", value).agg(F.count(F.lit(1)).alias("n"))
@@ -176,7 +200,7 @@ def extract(pages: DataFrame, min_pages: int = MIN_PAGES, min_importance: float
 
     def each(page_id: int | None, url: str | None, html: str | None, cut: list[int] | None) -> Iterator[tuple]:
         low = set(cut or ())
-        yield page_id, url, "\n\n".join(text for node, text in walk(html) if node not in low)
+        yield page_id, url, "\n\n".join(text for node, text, _ in walk(html) if node not in low)
 
     return map_rows(
         hosted.join(cut, "host", "left"), ["page_id", "url", "html", "cut"], each, "page_id long, url string, text string"

@@ -58,6 +58,26 @@ def test_main_text(spark):
     assert main_text.extract(pages.where("false")).count() == 0
 
 
+def test_copies_of_an_article_are_no_template(spark):
+    # Made-up pages: twelve carry one article next to different adverts, the others one each.
+    show = lambda i, body: f"<body><p>Site line</p><article>{body}</article><div>Buy {i}</div></body>"
+    rows = [(i, "https://a.example/", show(i, "<p>Same</p><blockquote>Quoted</blockquote>")) for i in range(12)]
+    rows += [(i, "https://a.example/", show(i, f"<p>Other {i}</p>")) for i in range(12, 40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for r in main_text.extract(pages).collect():
+        i = r["page_id"]
+        assert r["text"] == ("Same\n\nQuoted" if i < 12 else f"Other {i}") + f"\n\nBuy {i}"
+
+
+def test_names_do_not_cut_an_article():
+    text = lambda html: [t for _, t, _ in main_text.walk(html)]
+    assert text('<body class="single has-sidebar"><p>a</body>') == ["a"]
+    assert text('<body class="sidebar"><article class="post comments">a</article></body>') == ["a"]
+    assert text('<div class="content no-sidebar">a</div>') == ["a"]
+    assert text('<div class="sidebar">x<main>a</main></div><div class="sidebar">b</div>') == ["x", "a"]
+    assert text('<article>a</article><div id="comments"><article>b</article></div>') == ["a"]
+
+
 def test_neighbours_match_brute_force(spark):
     draw = np.random.default_rng(2)
     x = draw.normal(size=(1500, 16)).astype(np.float32) * draw.uniform(0.5, 2, (1500, 1)).astype(np.float32)
