@@ -9,7 +9,7 @@ stage is written under the session's checkpoint folder before the next reads it,
 executor costs at most the tasks of one stage.
 
 Defined results: an empty table stays empty, unless there are no labels to learn from; rows that
-repeat a ``doc_id`` are one document, kept, removed and repeated together.
+repeat a ``doc_id``, null included, are one document when sources are mixed, repeated or left out together.
 """
 
 from __future__ import annotations
@@ -43,7 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that every source gets its share of words."""
     times = mixing.mix(docs).groupBy("doc_id").agg(F.max("times").alias("times"))
     taken = times.where("times > 0").select("doc_id", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("_turn"))
-    return docs.join(taken.hint("merge"), "doc_id").select(docs.columns)
+    taken = taken.withColumnRenamed("doc_id", "_taken").hint("merge")
+    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_taken"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -53,6 +53,11 @@ def test_each_stage_takes_effect(spark, folder):
     assert ids["packing"] == ids["mixing"] <= ids["secrets"]
 
 
+def test_mixing_keeps_documents_without_an_id(spark):
+    docs = spark.createDataFrame([(None, "a", "one two"), (1, "a", "three four")], "doc_id long, source string, text string")
+    assert corpus_pipeline.mix_sources(spark, docs, "").where("doc_id IS NULL").count() > 0
+
+
 def test_a_run_returns_the_last_stage(spark, folder):
     packed = corpus_pipeline.run(spark, folder)
     taken = packed.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end"))
