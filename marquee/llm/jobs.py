@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import main_text, mixing, near_duplicates, nearest_neighbours, packing, quality_classifier, quality_rules, repeated_text, secret_scan
+from marquee.llm import (
+    concatenation,
+    importance_resampling,
+    lexical_search,
+    main_text,
+    mixing,
+    near_duplicates,
+    nearest_neighbours,
+    packing,
+    quality_classifier,
+    quality_rules,
+    repeated_text,
+    secret_scan,
+)
 from marquee.session import materialize
 
 
@@ -105,3 +118,19 @@ def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight towards the benchmark texts, and its rank if it is drawn."""
+    drawn = importance_resampling.resample(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def matching_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark text best."""
+    return lexical_search.search(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def concatenated_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies when all are laid end to end and cut every 2048 tokens."""
+    return concatenation.pack(_read(spark, folder, "documents"), tokenizer_path())

@@ -51,7 +51,6 @@ class WordIds(dict):
         # A task has one core; the library's thread pool would wait on the others' work.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
 
     def _letters(self, word: str) -> bytes:
         """Ids of lower-case Latin letters, straight from the model: nothing is left to normalise."""

@@ -43,3 +43,23 @@ def map_rows(
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(out, arrow)], schema=arrow)
 
     return df.select(*[F.col(c) for c in columns]).mapInArrow(run, kept)
+
+
+#: ASCII letters in lower case and digits; every other ASCII character becomes a space.
+_TERM_BYTES = bytes((b | 32 if 65 <= b <= 90 else b) if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+STRETCH = 1 << 20
+
+
+def term_stretches(text: bytes | None, size: int = STRETCH) -> Iterator[list[bytes]]:
+    """The terms of UTF-8 ``text`` in order, in lists that cover about ``size`` bytes each.
+
+    A term is a run of ASCII letters or digits and of characters outside ASCII; only A to Z are
+    lower-cased. The lists keep memory bounded however long the text is.
+    """
+    text = (text or b"").translate(_TERM_BYTES)
+    at = 0
+    while at < len(text):
+        end = text.find(b" ", at + size)
+        end = len(text) if end < 0 else end
+        yield text[at:end].split()
+        at = end
