@@ -1,4 +1,4 @@
-"""The bipartite person-title credit graph: edges, vertices, adjacency, walks and node vectors.
+"""The bipartite person-title credit graph: edges, vertices, adjacency and walks.
 
 Random walks (node2vec, Grover and Leskovec, KDD 2016) are built from joins only:
 
@@ -32,10 +32,7 @@ from pyspark.sql import functions as F
 
 from marquee.config import (
     CAST_ROLES,
-    EMBEDDING_DIM,
     NUM_WALKS,
-    SKIPGRAM_EPOCHS,
-    SKIPGRAM_WINDOW,
     WALK_LENGTH,
     WALK_P,
     WALK_Q,
@@ -368,39 +365,3 @@ def _step(walkers: DataFrame, buckets: DataFrame, step: int, seed: int, p: float
         F.col("hi").alias("came_hi"),
     )
     return forward.unionByName(back)
-
-
-def node_embeddings(
-    walks: DataFrame,
-    dim: int = EMBEDDING_DIM,
-    window: int = SKIPGRAM_WINDOW,
-    epochs: int = SKIPGRAM_EPOCHS,
-    seed: int = 0,
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Skip-gram vectors of every node in the walk corpus: ``id, vector`` (array of floats).
-
-    MLlib's Word2Vec trains with hierarchical softmax; it keeps the vocabulary x width
-    matrices on the driver and broadcasts them, which bounds the vocabulary it can serve.
-    The corpus is trained in ``num_partitions`` parallel parts (default: the session's
-    parallelism); ``num_partitions=1`` makes a run exactly repeatable for a fixed seed, at
-    the price of one task reading the whole corpus.
-    """
-    if num_partitions is None:
-        num_partitions = walks.sparkSession.sparkContext.defaultParallelism
-    from pyspark.ml.feature import Word2Vec
-    from pyspark.ml.functions import vector_to_array
-
-    model = Word2Vec(
-        vectorSize=dim,
-        windowSize=window,
-        minCount=1,
-        maxIter=epochs,
-        seed=seed,
-        numPartitions=num_partitions,
-        inputCol="path",
-        outputCol="__vector",
-    ).fit(walks.select("path"))
-    return model.getVectors().select(
-        F.col("word").alias("id"), vector_to_array(F.col("vector"), "float32").alias("vector")
-    )

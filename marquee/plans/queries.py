@@ -27,8 +27,8 @@ from marquee.plans import features as feature_plan
 from marquee.plans import refresh as refresh_plan
 from marquee.plans import training as training_plan
 from marquee.session import artefact_dir, materialize, temporary_tables
-from marquee.sources.artefacts import checked_scan, latest_version, publish, publish_metrics, read_metrics
-from marquee.sources.cache import load_vector_cache
+from marquee.sources.artefacts import checked_scan, input_version, latest_version, publish, publish_metrics, read_metrics
+from marquee.sources.cache import checked_vectors, load_vector_cache
 from marquee.sources.dumps import (
     NAME_BASICS,
     TITLE_BASICS,
@@ -209,34 +209,15 @@ def modeling_table(spark: SparkSession, folder: str) -> DataFrame:
     return publish(_modeling_table(d), out)
 
 
-# The columns the checked reload reports, in this order.
-CHECKED_BASE_COLUMNS: tuple[str, ...] = (
-    "nconst",
-    "tconst",
-    "primaryTitle",
-    "startYear",
-    "genres",
-    "averageRating",
-    "numVotes",
-    "category",
-    "titleType",
-    "min_ordering",
-    "same_job_count_on_title",
-    "label",
-)
-
-
 def checked_base_load(spark: SparkSession, folder: str) -> DataFrame:
     """Reload the written labelled credit table, refusing it when a required column is missing.
 
-    It is built only if no earlier run has written it.
-
-    :func:`checked_scan` passes every column through; the report shows the required ones.
+    It is built only if no earlier run has written it. Columns beyond the required ones stay.
     """
     path = f"{artefact_dir(spark, 'modeling_base', folder)}/modeling_base.parquet"
     if latest_version(spark, path) is None:
         modeling_base(spark, folder)
-    return checked_scan(spark, latest_version(spark, path)).select(*CHECKED_BASE_COLUMNS)
+    return checked_scan(spark, latest_version(spark, path))
 
 
 def table_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,19 +338,22 @@ def random_walks(spark: SparkSession, folder: str) -> DataFrame:
     return graph.random_walks(spark, credit_edges(spark, folder), s.num_walks, s.walk_length, s.p, s.q, s.seed)
 
 
+def _training_folder(spark: SparkSession, folder: str, job: str) -> str:
+    """Where ``job`` keeps its steps for the present credits; other credits get another folder."""
+    credits = DumpPaths.in_folder(spark, folder).title_principals
+    return f"{artefact_dir(spark, job, folder)}/training/{input_version(spark, credits)}"
+
+
 def node_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """Skip-gram vectors of every person and title of the cast graph."""
-    edges = credit_edges(spark, folder)
-    s = feature_plan.WalkSettings()
-    walks = graph.random_walks(spark, edges, s.num_walks, s.walk_length, s.p, s.q, s.seed)
-    vecs = graph.node_embeddings(walks, s.dim, seed=s.seed, num_partitions=s.num_partitions)
-    kinds = graph.graph_vertices(edges)
-    return vecs.join(kinds, "id", "left").select("id", "kind", "vector")
+    """Skip-gram vectors of every person and title of the cast graph; a stopped run is taken up again."""
+    edges = materialize(credit_edges(spark, folder), "cast_edges")
+    vecs = feature_plan.trained_vectors(spark, edges, work=_training_folder(spark, folder, "node_embeddings"))
+    return vecs.join(graph.graph_vertices(edges), "id").select("id", "kind", "vector")
 
 
 def embedding_cache_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the saved person-vector cache as ``nconst, vector``; train the vectors if there is none."""
-    cached = feature_plan.person_vectors(spark, credit_edges(spark, folder), _vectors_path(folder))
+    cached = feature_plan.person_vectors(spark, lambda: credit_edges(spark, folder), _vectors_path(folder))
     columns = vectors.vector_columns(cached)
     return vectors.vectors_as_array(cached, columns)
 
@@ -419,9 +403,8 @@ def costar_features(spark: SparkSession, folder: str) -> DataFrame:
 def graph_features_cached(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the feature table with co-star features from the saved vector cache."""
     d = _dumps(spark, folder)
-    features = feature_plan.graph_features(
-        spark, _written_modeling_base(d), d.principals, cache_path=_vectors_path(folder)
-    )
+    edges = materialize(graph.credit_edges(d.principals, CAST_ROLES), "cast_edges")
+    features = feature_plan.graph_features(_written_modeling_base(d), edges, _cached_vectors(spark, folder))
     out = f"{artefact_dir(spark, 'graph_features_cached', folder)}/modeling_ml.parquet"
     return publish(features, out)
 
@@ -439,16 +422,17 @@ def costar_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 @temporary_tables()
 def graph_features_trained(spark: SparkSession, folder: str) -> DataFrame:
-    """Write and return the feature table with co-star features from freshly trained vectors."""
+    """Write and return the feature table with co-star features from freshly trained vectors.
+
+    The vectors are published as a cache beside the table. A run that was stopped goes on from its
+    last finished step as long as the credits are the same.
+    """
     d = _dumps(spark, folder)
     out = artefact_dir(spark, "graph_features_trained", folder)
-    features = feature_plan.graph_features(
-        spark,
-        _written_modeling_base(d),
-        d.principals,
-        cache_path=f"{out}/person_embeddings.parquet",
-        save_cache=False,
-    )
+    edges = materialize(graph.credit_edges(d.principals, CAST_ROLES), "cast_edges")
+    work = _training_folder(spark, folder, "graph_features_trained")
+    trained = publish(feature_plan.trained_person_vectors(spark, edges, work=work), f"{out}/person_vectors.parquet")
+    features = feature_plan.graph_features(_written_modeling_base(d), edges, checked_vectors(trained))
     return publish(features, f"{out}/modeling_ml.parquet")
 
 

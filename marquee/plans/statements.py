@@ -136,8 +136,7 @@ CANDIDATE_PAIRS_SQL = _with(*_TABLE) + (
 
 MODELING_TABLE_SQL = _with(*_TABLE) + "SELECT * FROM modeling_table"
 CHECKED_BASE_LOAD_SQL = _with(*_BASE) + (
-    "SELECT nconst, tconst, primaryTitle, startYear, genres, averageRating, numVotes, category, titleType, "
-    "min_ordering, same_job_count_on_title, label FROM modeling_base"
+    "SELECT * FROM modeling_base"
 )
 TABLE_SUMMARY_SQL = _with(*_BASE) + (
     "SELECT CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT nconst) AS BIGINT) AS n_people, "

@@ -73,6 +73,12 @@ def artefact_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{root}/marquee-artefacts/{job}/{digest}"
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself wrote in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 #: One list of written tables per open :func:`temporary_tables` block, the innermost last.
 _written: list[list[tuple[SparkSession, str]]] = []
 
@@ -89,8 +95,7 @@ def temporary_tables() -> Iterator[None]:
         yield
     finally:
         for spark, path in _written.pop():
-            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            remove(spark, path)
 
 
 def materialize(df: DataFrame, name: str, keep: bool = False) -> DataFrame:

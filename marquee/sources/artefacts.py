@@ -7,19 +7,26 @@ tables that were read before a rerun stay readable.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import time
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.config import BASE_REQUIRED_COLUMNS
+from marquee.session import remove
 
 log = logging.getLogger(__name__)
 
+#: Versions of an artefact that stay readable after this process has published newer ones.
+KEPT_VERSIONS = 3
+_published: dict[str, list[str]] = defaultdict(list)
+
 METRICS_SCHEMA = T.StructType(
     [
         T.StructField("n_rows", T.LongType()),
@@ -55,16 +62,60 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
 
 
 def publish(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the latest version of the artefact at ``path`` and return it read back."""
+    """Write ``df`` as the latest version of the artefact at ``path`` and return it read back.
+
+    Of the versions that this process wrote, the last few stay, so that tables handed out lately
+    can still be read; versions of other processes are never touched.
+    """
     version = new_version(path)
     log.info("%s: wrote %d rows", path, parquet_sink(df, version))
+    _expire(df.sparkSession, path, version)
     return df.sparkSession.read.parquet(version)
 
 
+def _expire(spark: SparkSession, path: str, version: str) -> None:
+    """Note a new version and delete this process's oldest beyond :data:`KEPT_VERSIONS`."""
+    _published[path].append(version)
+    while len(_published[path]) > KEPT_VERSIONS:
+        remove(spark, _published[path].pop(0))
+
+
+def written_once(
+    spark: SparkSession, path: str, make: Callable[[], DataFrame], written: list[str] | None = None, by: str | None = None
+) -> DataFrame:
+    """The artefact at ``path``; it is made and written, split by column ``by``, unless an earlier run finished it.
+
+    What this call writes is added to ``written``, for callers that delete their steps at the end.
+    """
+    version = latest_version(spark, path)
+    if version is None:
+        version = new_version(path)
+        writer = make().write
+        (writer.partitionBy(by) if by else writer).parquet(version)
+        if written is not None:
+            written.append(version)
+    return spark.read.parquet(version)
+
+
+def input_version(spark: SparkSession, *paths: str) -> str:
+    """A short name for the present content of ``paths``, from the sizes and times of their files."""
+    seen = []
+    for path in paths:
+        root = spark._jvm.org.apache.hadoop.fs.Path(path)
+        files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(root):
+            found = files.listFiles(root, True)
+            while found.hasNext():
+                status = found.next()
+                seen.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr(sorted(seen)).encode()).hexdigest()[:16]
+
+
 def publish_metrics(metrics: DataFrame, path: str) -> DataFrame:
     """Write a metrics record as the latest version of the artefact at ``path``; returns it read back."""
     version = new_version(path)
     metrics_json_sink(metrics, version)
+    _expire(metrics.sparkSession, path, version)
     return read_metrics(metrics.sparkSession, version)
 
 

@@ -196,7 +196,7 @@ def test_costar_features(spark, dumps):
 def test_graph_features_keep_credit_grain(spark, dumps):
     d = dumps
     mb = base.modeling_base(d.names, d.titles, d.ratings, d.principals)
-    table = features.graph_features(spark, mb, d.principals, vectors=_fixture_vectors(spark))
+    table = features.graph_features(mb, credit_edges(d.principals), _fixture_vectors(spark))
     assert table.count() == 6
     assert table.where(F.col("emb_self_norm").isNull()).count() == 0
 

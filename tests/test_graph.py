@@ -11,9 +11,9 @@ from marquee.operators.graph import (
     arc_intervals,
     graph_adjacency,
     graph_vertices,
-    node_embeddings,
     random_walks,
 )
+from marquee.operators.skipgram import node_embeddings
 
 
 def _edges(spark):

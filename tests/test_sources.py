@@ -102,11 +102,11 @@ def test_missing_cache_is_trained_and_saved_only_when_asked(spark, scratch_dir):
 
     settings = WalkSettings(dim=4, num_walks=3, walk_length=4)
     unsaved = os.path.join(scratch_dir, "unsaved.parquet")
-    vecs = person_vectors(spark, edges, unsaved, save=False, settings=settings)
+    vecs = person_vectors(spark, lambda: edges, unsaved, save=False, settings=settings)
     assert vecs.count() == 3
     assert not os.path.exists(unsaved)
     saved = os.path.join(scratch_dir, "saved.parquet")
-    person_vectors(spark, edges, saved, save=True, settings=settings)
+    person_vectors(spark, lambda: edges, saved, save=True, settings=settings)
     reloaded = load_vector_cache(spark, saved)
     assert sorted(r["nconst"] for r in reloaded.collect()) == ["p1", "p2", "p3"]
     assert reloaded.columns == ["nconst", "emb_0", "emb_1", "emb_2", "emb_3"]
