@@ -11,7 +11,7 @@ no operator gathers a person's rows into one task:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.config import TOP_K
@@ -112,18 +112,37 @@ def jaccard_at_k(titles: DataFrame, k: int = TOP_K, score: str = "pred") -> Data
     )
 
 
+def _person_hits(scored: DataFrame, k: int, score: str, pairs_unique: bool) -> DataFrame:
+    """Rows and hits of every person with a known-for title."""
+    titles = scored.select("nconst", "tconst", "label", score) if pairs_unique else per_title(scored, score)
+    people = person_label_sums(scored).where(F.col("positives") > 0)
+    return people.join(hit_counts(titles, k, score), "nconst", "left")
+
+
+def _report_columns(k: int, people: str) -> list[Column]:
+    return [
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).cast("bigint").alias(people),
+        F.coalesce(F.avg(F.col("hits") / F.lit(float(k))), F.lit(0.0)).alias(f"accuracy_at_{k}"),
+        F.coalesce(F.avg(F.col("hits") / F.col("union_size")), F.lit(0.0)).alias(f"mean_jaccard_at_{k}"),
+    ]
+
+
 def ranking_report(scored: DataFrame, k: int = TOP_K, score: str = "pred", pairs_unique: bool = False) -> DataFrame:
     """The metrics record of a scored candidate set: n_rows, n_actors, accuracy and mean Jaccard at k.
 
     Rows and people are counted over the training cohort (people whose labels sum above 0);
     the metrics are those of :func:`accuracy_at_k` and :func:`jaccard_at_k`.
     """
-    titles = scored.select("nconst", "tconst", "label", score) if pairs_unique else per_title(scored, score)
-    people = person_label_sums(scored).where(F.col("positives") > 0)
-    per_person = people.join(hit_counts(titles, k, score), "nconst", "left")
-    return per_person.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("n_rows"),
-        F.count(F.lit(1)).cast("bigint").alias("n_actors"),
-        F.coalesce(F.avg(F.col("hits") / F.lit(float(k))), F.lit(0.0)).alias(f"accuracy_at_{k}"),
-        F.coalesce(F.avg(F.col("hits") / F.col("union_size")), F.lit(0.0)).alias(f"mean_jaccard_at_{k}"),
-    )
+    return _person_hits(scored, k, score, pairs_unique).agg(*_report_columns(k, "n_actors"))
+
+
+def fold_of(folds: int) -> Column:
+    """The fold of a person, from a checksum of the id, so that all rows of a person share one."""
+    return (F.crc32(F.col("nconst").cast("binary")) % folds).cast("int")
+
+
+def report_by_fold(scored: DataFrame, folds: int, k: int = TOP_K, score: str = "pred", pairs_unique: bool = False) -> DataFrame:
+    """The metrics of :func:`ranking_report` for each fold that has people."""
+    per_person = _person_hits(scored, k, score, pairs_unique)
+    return per_person.groupBy(fold_of(folds).alias("fold")).agg(*_report_columns(k, "n_people"))

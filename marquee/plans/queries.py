@@ -23,13 +23,16 @@ from marquee.operators.credits import creative_credits as creative_credit_rows
 from marquee.operators.credits import min_billing, same_job_counts as job_counts
 from marquee.plans import base as base_plan
 from marquee.plans import candidates as candidate_plan
+from marquee.plans import evaluation
 from marquee.plans import features as feature_plan
+from marquee.plans import picks as picks_plan
 from marquee.plans import refresh as refresh_plan
 from marquee.plans import training as training_plan
 from marquee.session import artefact_dir, materialize, temporary_tables
 from marquee.sources.artefacts import checked_scan, input_version, latest_version, publish, publish_metrics, read_metrics
 from marquee.sources.cache import checked_vectors, load_vector_cache
 from marquee.sources.dumps import (
+    DUMP_TABLES,
     NAME_BASICS,
     TITLE_BASICS,
     TITLE_PRINCIPALS,
@@ -459,18 +462,31 @@ def balanced_weights(spark: SparkSession, folder: str) -> DataFrame:
     return model.balanced_weights(ranking.training_cohort(_modeling_table(_dumps(spark, folder))))
 
 
-def _trained(spark: SparkSession, folder: str) -> training_plan.TrainedRanker:
-    return training_plan.train_ranker(_modeling_table(_dumps(spark, folder)))
+def _ranker_path(spark: SparkSession, folder: str) -> str:
+    """Where the ranker for the present dumps is saved; changed dumps get another place."""
+    paths = DumpPaths.in_folder(spark, folder)
+    return f"{artefact_dir(spark, 'ranker', folder)}/{input_version(spark, *map(paths.path, DUMP_TABLES))}"
+
+
+def _trained(spark: SparkSession, folder: str, again: bool = False) -> training_plan.TrainedRanker:
+    """The scored cohort, with the ranker saved for these dumps if there is one and it needn't be fitted ``again``."""
+    path = _ranker_path(spark, folder)
+    saved = None if again else latest_version(spark, path)
+    fit = model.RankerFit.from_table(spark.read.parquet(saved)) if saved else None
+    trained = training_plan.train_ranker(_modeling_table(_dumps(spark, folder)), fit=fit)
+    if not saved:
+        publish(trained.fit.table(spark), path)
+    return trained
 
 
 def fit_ranker(spark: SparkSession, folder: str) -> DataFrame:
-    """Coefficients of the fitted ranking model on the scaled features, plus the intercept."""
-    return _trained(spark, folder).fit.coefficients(spark)
+    """Fit and save the ranking model; its coefficients on the scaled features, plus the intercept."""
+    return _trained(spark, folder, again=True).fit.coefficients(spark)
 
 
 def feature_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Feature coefficients ranked by absolute size."""
-    return model.coefficient_ranks(fit_ranker(spark, folder))
+    return model.coefficient_ranks(_trained(spark, folder).fit.coefficients(spark))
 
 
 def score_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -499,8 +515,8 @@ def model_vs_heuristic(spark: SparkSession, folder: str) -> DataFrame:
 
 @temporary_tables()
 def train_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit, score and report; writes the metrics record as JSON and returns it."""
-    metrics, _ = training_plan.train_and_evaluate(_modeling_table(_dumps(spark, folder)))
+    """Fit, score and report; saves the ranker, writes the metrics record as JSON and returns it."""
+    metrics = ranking.ranking_report(_trained(spark, folder, again=True).scored, TOP_K, "pred", pairs_unique=True)
     out = f"{artefact_dir(spark, 'train_and_evaluate', folder)}/baseline_metrics.json"
     return publish_metrics(metrics, out)
 
@@ -516,6 +532,35 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_plan.full_refresh(spark, folder, artefact_dir(spark, "full_refresh", folder))
 
 
+def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-fold check of the ranking model on people it was not fitted on."""
+    return evaluation.holdout_evaluation(_modeling_table(_dumps(spark, folder)))
+
+
+def feature_set_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """How the baseline's features, all tabular ones and those with co-star vectors rank unseen people's titles."""
+    mb, edges, cached, columns = _costar_inputs(spark, folder)
+    costar = vectors.costar_features(mb, edges, cached, columns)
+    return evaluation.compare_feature_sets(*evaluation.feature_sets(mb, costar))
+
+
+@temporary_tables()
+def known_for_picks(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return everyone's four likeliest known-for titles."""
+    d = _dumps(spark, folder)
+    picks, _ = picks_plan.known_for_picks(picks_plan.credited_pairs(d.names, d.titles, d.ratings, d.principals), d.names)
+    return publish(picks, f"{artefact_dir(spark, 'known_for_picks', folder)}/known_for_picks.parquet")
+
+
+def hits_by_filmography_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-four accuracy of the heuristic and the fitted model by decile of candidate titles per person."""
+    trained = _trained(spark, folder)
+    heuristic = materialize(heuristic_score(trained.cohort).select("nconst", "tconst", "label", "pred"), "heuristic_scores")
+    by_model = analysis.accuracy_by_decile(materialize(trained.scored, "model_scores"), TOP_K, 10, "pred")
+    by_rule = analysis.accuracy_by_decile(heuristic, TOP_K, 10, "pred").withColumnRenamed("accuracy", "heuristic_accuracy")
+    return by_rule.join(by_model.select("decile", F.col("accuracy").alias("model_accuracy")), "decile")
+
+
 # --- heuristic ranking and reports ----------------------------------------------------------
 
 

@@ -8,6 +8,7 @@ columns, column order and unparsable values never break a run.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -96,16 +97,18 @@ def _typed_column(df: DataFrame, field: T.StructField) -> Column:
     return source.try_cast(field.dataType).alias(field.name)
 
 
-def typed_table(raw: DataFrame, table: str) -> DataFrame:
+def typed_table(raw: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFrame:
     """Select the declared columns of ``table`` from a raw dump by header name and parse them.
 
+    The columns in ``keep`` follow as they are.
+
     Raises ``ValueError`` naming every declared column the dump lacks.
     """
     schema = DECLARED_SCHEMAS[table]
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"{table} dump lacks columns: {', '.join(missing)}")
-    return raw.select(*[_typed_column(raw, f) for f in schema.fields])
+    return raw.select(*[_typed_column(raw, f) for f in schema.fields], *keep)
 
 
 def tsv_scan(spark: SparkSession, path: str) -> DataFrame:

@@ -61,7 +61,7 @@ def test_fit_matches_newton_solution(spark):
     fit = fit_ranker(cohort)
     pdf = cohort.toPandas()
     expected = _newton(pdf[list(MODEL_FEATURES)].to_numpy(float), pdf["label"].to_numpy(float))
-    got = np.r_[fit.model.coefficients.toArray(), fit.model.intercept]
+    got = np.r_[fit.weights, fit.intercept]
     assert np.abs(got - expected).max() < 1e-6
 
 

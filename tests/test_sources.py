@@ -111,3 +111,10 @@ def test_missing_cache_is_trained_and_saved_only_when_asked(spark, scratch_dir):
     assert sorted(r["nconst"] for r in reloaded.collect()) == ["p1", "p2", "p3"]
     assert reloaded.columns == ["nconst", "emb_0", "emb_1", "emb_2", "emb_3"]
     assert reloaded.where(F.col("emb_0").isNull()).count() == 0
+
+
+def test_a_folder_with_only_the_cache_is_enough(spark, scratch_dir):
+    from marquee.plans.queries import embedding_cache_load
+
+    _vectors(spark, [("nm1", 1.0)], "nconst string, emb_0 float").write.parquet(f"{scratch_dir}/person_vectors.parquet")
+    assert [tuple(r) for r in embedding_cache_load(spark, scratch_dir).collect()] == [("nm1", [1.0])]
