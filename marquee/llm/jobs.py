@@ -75,7 +75,7 @@ def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document: counts per pattern and all spans."""
     docs = _read(spark, folder, "documents")
     scanned = materialize(secret_scan.scan(docs).select("doc_id", "base", "tested"), "scanned")
-    found = secret_scan.with_spans(scanned, secret_scan.regular_bins(scanned))
+    found = secret_scan.with_spans(scanned, secret_scan.secret_bins(scanned))
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
     return found.select(
         "doc_id",

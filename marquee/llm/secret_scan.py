@@ -1,20 +1,24 @@
 """Find credentials in texts: fixed patterns, and strings that look randomly generated.
 
-Three patterns give the base spans. Beside them, long unbroken strings of an encoding's alphabet
-are put through a battery of randomness tests: chi-squared uniformity over the alphabet's parts,
-the number of runs above and below the alphabet's middle, and serial correlation of neighbours.
-A generated key passes; words, paths and counters do not. How unlike ordinary text a string is
-becomes one p-value, and false-discovery control over all strings of a similar length decides
-which are reported, so that a corpus with many long strings does not fill up with chance finds.
+Three patterns give the base spans. Beside them, long unbroken strings that mix letters and digits
+are put through three tests of randomness. Each measures how far a string is from *ordinary* ones,
+such as identifiers, paths and product names, which are built from words:
+
+* uniformity: generated strings use rare letters about as often as common ones;
+* runs: vowels and consonants don't take turns in them as they do in words;
+* serial correlation: neighbours share case and kind only by chance.
+
+Together they give the chance that an ordinary string looks as random. False-discovery control over
+all strings of a similar length then decides which are reported, so that of the strings reported
+only a small share is ordinary, however many a corpus holds.
 
 Everything is built-in DataFrame functions. Offsets are code points, ends exclusive. Defined
-results: null or empty texts have no spans; repeated rows are scanned once each.
+results: null or empty texts have no spans; repeated rows are scanned once each. UUIDs name things
+and are not reported.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,23 +38,45 @@ ASSIGNED = ("password", "passwd", "secret", "token", "apikey", "api_key")
 #: Unbroken strings that are tested for randomness, if they mix letters and digits.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 
-LOWER = "abcdefghijklmnopqrstuvwxyz"
-#: Alphabets in the order in which they are tried: pattern, symbols in order of value, and the
-#: patterns of the parts over which uniformity is tested.
-ENCODINGS: list[tuple[str, str, list[str]]] = [
-    ("^[0-9a-f]+$", "0123456789abcdef", ["[0-9]", "[a-f]"]),
-    ("^[0-9A-F]+$", "0123456789ABCDEF", ["[0-9]", "[A-F]"]),
-    ("^[A-Z2-7]+$", LOWER.upper() + "234567", ["[A-Z]", "[2-7]"]),
-    ("", LOWER.upper() + LOWER + "0123456789+/-_", ["[A-Z]", "[a-z]", "[0-9]"]),
-]
+UUID = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
+
+#: Letters that ordinary strings of Latin letters use most and least.
+COMMON, RARE = "aeinorst", "jkqvwxz"
+VOWELS = "aeiouy"
+#: For a letter of an ordinary string: mean and variance of 1 if rare, -1 if common, else 0.
+LETTER = (-0.54, 0.40)
+#: How often neighbours in an ordinary string differ: vowels and consonants, and kinds of
+#: character where a string has one case or both.
+TURNS, ONE_CASE, BOTH_CASES = 0.62, 0.13, 0.33
+#: Spread of the three tests' joint score over ordinary strings, whose letters are not independent.
+SPREAD = 1.2
 #: Upper ends of the length classes within which false discoveries are controlled.
 LENGTHS = (24, 32, 48, 64, 128)
-ALPHA = 0.05
+#: Share of ordinary strings among those reported.
+ALPHA = 0.01
 BINS_PER_E = 4
+#: Matches whose places are added up at once; keeps very long texts from quadratic copying.
+STRIDE = 256
 
 SPAN = "struct<start:int,place:int,kind:string,end:int>"
 
 
+def _sums_before(sizes: Column) -> Column:
+    """For each number of an array the sum of those before it."""
+
+    def add(slices: Column, each, total) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<int>>").alias("out"))
+        put = lambda acc, x: F.struct((acc["at"] + total(x)).alias("at"), F.concat(acc["out"], F.array(each(acc["at"], x))).alias("out"))
+        return F.aggregate(slices, start, put)["out"]
+
+    def within(at: Column, part: Column) -> Column:
+        return F.flatten(add(F.transform(part, lambda n: F.struct(n.alias("n"), at.alias("first"))), lambda a, x: F.array(a + x["first"]), lambda x: x["n"]))
+
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(sizes), F.lit(1)), F.lit(STRIDE))
+    slices = F.transform(firsts, lambda i: F.slice(sizes, i, STRIDE))
+    return F.flatten(add(slices, within, lambda part: F.aggregate(part, F.lit(0), lambda a, n: a + n)))
+
+
 def located(text: Column, pattern: str) -> Column:
     """All matches as structs of ``start`` and ``value``.
 
@@ -59,18 +85,12 @@ def located(text: Column, pattern: str) -> Column:
     """
     between = F.transform(F.split(text, pattern, -1), F.length)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    none = F.array().cast("array<struct<start:int,value:string>>")
-
-    def add(acc: Column, x: Column) -> Column:
-        start = acc["at"] + x["gap"]
-        match = F.struct(start.alias("start"), x["value"].alias("value"))
-        return F.struct(
-            (start + F.coalesce(F.length(x["value"]), F.lit(0))).alias("at"),
-            F.when(x["value"].isNull(), acc["out"]).otherwise(F.concat(acc["out"], F.array(match))).alias("out"),
-        )
-
-    pairs = F.arrays_zip(between.alias("gap"), found.alias("value"))
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("out")), add)["out"]
+    pairs = F.filter(F.arrays_zip(between.alias("gap"), found.alias("value")), lambda x: x["value"].isNotNull())
+    before = _sums_before(F.transform(pairs, lambda x: x["gap"] + F.length(x["value"])))
+    return F.transform(
+        F.arrays_zip(pairs.alias("pair"), before.alias("before")),
+        lambda x: F.struct((x["before"] + x["pair"]["gap"]).alias("start"), x["pair"]["value"].alias("value")),
+    )
 
 
 def _spans(matches: Column, place: int, kind: str) -> Column:
@@ -90,35 +110,24 @@ def _tail(z: Column) -> Column:
     return 1 / (1 + F.exp(F.greatest(F.lit(-30.0), F.least(F.lit(30.0), 1.5976 * z + 0.07056 * z * z * z))))
 
 
-def _randomness(value: Column, symbols: str, parts: list[str]) -> Column:
-    """The chance that a random string of the encoding looks at least this regular."""
-    n = F.length(value).cast("double")
-    at = F.transform(F.sequence(F.lit(1), F.length(value)), lambda i: F.instr(F.lit(symbols), F.substring(value, i, F.lit(1))))
-    size = len(symbols)
-
-    # Chi-squared over the parts of the alphabet, brought to a normal scale by its cube root.
-    chi = F.lit(0.0)
-    for part in parts:
-        share = sum(1 for s in symbols if re.match(part, s)) / size
-        seen = F.length(F.regexp_replace(value, part.replace("[", "[^", 1), ""))
-        chi = chi + (seen - n * share) * (seen - n * share) / (n * share)
-    free = max(1, len(parts) - 1)
-    uniform = _tail((F.pow(chi / free, F.lit(1 / 3)) - (1 - 2 / (9 * free))) / (2 / (9 * free)) ** 0.5)
-
-    # Runs above and below the middle of the alphabet: expected (n + 1) / 2, variance (n - 1) / 4.
-    high = F.transform(at, lambda a: a > size // 2)
-    turns = F.size(F.filter(F.sequence(F.lit(1), F.length(value) - 1), lambda i: F.get(high, i) != F.get(high, i - 1)))
-    runs = 2 * _tail(F.abs(turns - (n - 1) / 2) / F.sqrt((n - 1) / 4))
-
-    # Serial correlation of neighbours, about normal with variance 1 / n.
-    middle, spread = (size + 1) / 2, (size * size - 1) / 12
-    product = F.aggregate(
-        F.sequence(F.lit(1), F.length(value) - 1),
-        F.lit(0.0),
-        lambda acc, i: acc + (F.get(at, i) - middle) * (F.get(at, i - 1) - middle),
+def _randomness(value: Column) -> Column:
+    """The chance that an ordinary string looks at least as random as ``value``."""
+    plain = F.regexp_replace(value, "[^A-Za-z0-9]+", "")
+    letters = F.lower(F.regexp_replace(plain, "[0-9]+", ""))
+    n, size = F.length(letters).cast("double"), F.length(plain).cast("double")
+    held = lambda group: n - F.length(F.translate(letters, group, ""))
+    runs = lambda text, *groups: sum((F.regexp_count(text, F.lit(f"[{g}]+")) for g in groups), F.lit(0))
+    apart = lambda seen, mean, variance: F.greatest(
+        F.lit(-4.0), F.least(F.lit(4.0), F.coalesce(F.try_divide(seen - mean, F.sqrt(variance)), F.lit(0.0)))
     )
-    serial = 2 * _tail(F.abs(product / (spread * F.sqrt(n))))
-    return F.least(F.lit(1.0), 3 * F.least(uniform, runs, serial))
+
+    mean, variance = LETTER
+    uniformity = apart(held(RARE) - held(COMMON), mean * n, variance * n)
+    pairs = F.greatest(n - 1, F.lit(0.0))
+    turns = apart(TURNS * pairs, runs(letters, VOWELS, "^" + VOWELS) - 1, TURNS * (1 - TURNS) * pairs)
+    share = F.when((plain == F.upper(plain)) | (plain == F.lower(plain)), ONE_CASE).otherwise(BOTH_CASES)
+    serial = apart(runs(plain, "a-z", "A-Z", "0-9") - 1, share * (size - 1), share * (1 - share) * (size - 1))
+    return _tail((uniformity + turns + serial) / (3**0.5 * SPREAD))
 
 
 def scan(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -139,15 +148,12 @@ def scan(docs: DataFrame, text_col: str = "text") -> DataFrame:
         )
         base.append(F.when(possible[kind], _spans(long_enough, place, kind)).otherwise(none))
 
-    mixed = lambda v: v.rlike("[0-9]") & v.rlike("[A-Za-z]")
+    mixed = lambda v: v.rlike("[0-9]") & v.rlike("[A-Za-z]") & ~v.rlike(UUID)
     some = F.exists(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), mixed)
 
     def tested(m: Column) -> Column:
         value = m["value"]
-        chance = None
-        for pattern, symbols, parts in reversed(ENCODINGS):
-            p = _randomness(value, symbols, parts)
-            chance = p if chance is None else F.when(value.rlike(pattern), p).otherwise(chance)
+        chance = _randomness(value)
         length = F.length(value)
         return F.struct(
             m["start"].alias("start"),
@@ -166,8 +172,8 @@ def scan(docs: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
-def regular_bins(scanned: DataFrame, alpha: float = ALPHA) -> dict[int, int]:
-    """Per length class the highest p-value bin that is declared regular, so not a secret.
+def secret_bins(scanned: DataFrame, alpha: float = ALPHA) -> dict[int, int]:
+    """Per length class the highest p-value bin whose strings are declared secrets.
 
     The step-up rule for false discoveries needs only how many strings lie in each bin, a table
     of bounded size: six classes of at most 112 bins.
@@ -181,14 +187,14 @@ def regular_bins(scanned: DataFrame, alpha: float = ALPHA) -> dict[int, int]:
     ranked = bins.withColumn("upto", F.sum("n").over(of_class.orderBy("p_bin"))).withColumn(
         "all", F.sum("n").over(of_class)
     )
-    regular = F.exp((F.col("p_bin") + 1) / BINS_PER_E) <= alpha * F.col("upto") / F.col("all")
-    return {r[0]: r[1] for r in ranked.where(regular).groupBy("length_class").agg(F.max("p_bin")).collect()}
+    found = F.exp((F.col("p_bin") + 1) / BINS_PER_E) <= alpha * F.col("upto") / F.col("all")
+    return {r[0]: r[1] for r in ranked.where(found).groupBy("length_class").agg(F.max("p_bin")).collect()}
 
 
-def with_spans(scanned: DataFrame, regular: dict[int, int]) -> DataFrame:
-    """``scanned`` with ``spans``: the base spans and the strings that passed as random."""
-    cut = F.array(*[F.lit(regular.get(k, -1_000)) for k in range(len(LENGTHS) + 1)])
-    passed = F.filter("tested", lambda t: t["p_bin"] > F.get(cut, t["length_class"]))
+def with_spans(scanned: DataFrame, secret: dict[int, int]) -> DataFrame:
+    """``scanned`` with ``spans``: the base spans and the strings declared secrets."""
+    cut = F.array(*[F.lit(secret.get(k, -1_000)) for k in range(len(LENGTHS) + 1)])
+    passed = F.filter("tested", lambda t: t["p_bin"] <= F.get(cut, t["length_class"]))
     random = F.transform(
         passed,
         lambda t: F.struct(
@@ -225,7 +231,7 @@ def without_secrets(docs: DataFrame) -> DataFrame:
     The texts are scanned twice, once to set the limits and once to mask, and never shuffled.
     """
     held = docs.select(F.struct(*docs.columns).alias("doc"), "text")
-    found = with_spans(scan(held), regular_bins(scan(held)))
+    found = with_spans(scan(held), secret_bins(scan(held)))
     return found.select(
         *[redact(F.col("text"), F.col("spans")).alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]
     )

@@ -35,7 +35,7 @@ TEXTS = [
 def test_spans_match_a_plain_search(spark):
     rows = [(i, t, "clash") for i, t in enumerate(TEXTS)] * 2
     scanned = secret_scan.scan(spark.createDataFrame(rows, "doc_id long, text string, start string"))
-    found = secret_scan.with_spans(scanned, secret_scan.regular_bins(scanned)).withColumn("base_list", secret_scan.listed(F.col("base")))
+    found = secret_scan.with_spans(scanned, secret_scan.secret_bins(scanned)).withColumn("base_list", secret_scan.listed(F.col("base")))
     got = found.withColumn("all_list", secret_scan.listed(F.col("spans"))).collect()
     assert len(got) == len(rows)
     for r in got:
@@ -56,7 +56,7 @@ def test_spans_match_a_plain_search(spark):
 def test_redaction_keeps_all_other_text(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string")
     scanned = secret_scan.scan(docs)
-    found = secret_scan.with_spans(scanned, {})
+    found = secret_scan.with_spans(scanned, {k: 0 for k in range(6)})
     for r in found.withColumn("clean", secret_scan.redact(F.col("text"), F.col("spans"))).collect():
         text, out, at = r["text"], "", 0
         for s in r["spans"]:
@@ -66,6 +66,33 @@ def test_redaction_keeps_all_other_text(spark):
         assert r["clean"] == (text if text is None else out + text[at:])
 
 
+# Names of things, as texts about software, products and science hold them.
+ORDINARY = """MacBookPro16inch2021M1 sha1WithRSAEncryption2 Covid19ResponseTeam2020 getElementsByClassName2
+application/vnd/ms-excel12/sheet HTTP2ServerConnectionFactory3 user_profile_image_url_https_v2 com/google/android/gms/v11/ads
+2021-01-15T12-30-45Z-backup Windows10ProfessionalEdition64bit release-candidate-2023-11-rc1 x86_64-unknown-linux-gnu-gcc9
+node_modules/lodash4/fp/convert AES256EncryptionServiceProvider samsung-galaxy-s21-ultra-5g-case utf8mb4_unicode_520_ci_collation
+BoeingAirbusA380Aircraft747Jumbo Bundesliga2Spieltag14Ergebnisse img/products/2020/winter/jacket1 WPA2EnterprisePEAPMSCHAPv2
+123e4567-e89b-12d3-a456-426614174000 aaaaaaaaaaaaaaaaaaaaaaaaaaaaa1 ABCDEFGHIJKLMNOPQRSTUVWXYZ012345""".split()
+
+
+def test_keys_are_found_and_ordinary_names_are_not(spark):
+    keys = [_key(B64, 28 + k % 20) for k in range(100)]
+    texts = [f"é the {name} is here" for name in ORDINARY] + [f"use {key} now" for key in keys]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in secret_scan.without_secrets(docs).collect()}
+    assert [clean[i] for i in range(len(ORDINARY))] == texts[: len(ORDINARY)]
+    assert sum(clean[len(ORDINARY) + i] == "use [secret] now" for i in range(100)) >= 95
+    # Without any key in the corpus, nothing is reported either.
+    alone = docs.where(F.col("doc_id") < len(ORDINARY))
+    assert {r["text"] for r in secret_scan.without_secrets(alone).collect()} == set(texts[: len(ORDINARY)])
+
+
+def test_many_matches_in_one_text(spark):
+    text = "x AKIA" + "A" * 16 + " é\U0001f600 "
+    row = spark.createDataFrame([(text * 3000,)], "text string").select(secret_scan.located(F.col("text"), "AKIA[A-Z0-9]+").alias("m")).first()
+    assert [m["start"] for m in row["m"]] == [k * len(text) + 2 for k in range(3000)]
+
+
 def test_preference_pairs(spark):
     # Made-up chat turns.
     shared = [(k, ("user", "assistant")[k % 2], f"turn {k}") for k in range(7)]
