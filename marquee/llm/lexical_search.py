@@ -228,22 +228,19 @@ def search(docs: DataFrame, items: DataFrame, top: int = TOP) -> DataFrame:
     n_docs, n_terms = corpus_size(docs)
     index = materialize(build_index(docs, n_docs, n_terms), "index")
     wanted = materialize(query_terms(items), "query_terms")
-    holders = index.join(wanted.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.sum("n_docs").alias("df"))
-    weight = F.floor(1000 * F.log((2.0 * n_docs + 2) / (2.0 * F.col("df") + 1)))
-    weighted = materialize(wanted.join(holders.select("term", weight.alias("weight")), "term"), "weighted_terms")
-    groups = weighted.count() // QUERY_TERMS + 1
+    groups = wanted.count() // QUERY_TERMS + 1
     found = None
     for group in range(groups):
-        terms = weighted.where(F.pmod(F.xxhash64("item_id"), F.lit(groups)) == group)
+        terms = wanted.where(F.pmod(F.xxhash64("item_id"), F.lit(groups)) == group)
+        # About QUERY_TERMS rows whatever the corpus holds, so they go to the lists and not the lists to them.
+        needed = materialize(terms.select("term").distinct(), "group_terms")
+        held = index.select("term", "n_docs").join(F.broadcast(needed), "term", "left_semi").groupBy("term").agg(F.sum("n_docs").alias("df"))
+        weight = F.floor(1000 * F.log((2.0 * n_docs + 2) / (2.0 * F.col("df") + 1)))
         queries: dict[int | None, list[tuple[bytes, int]]] = defaultdict(list)
-        for row in terms.collect():
+        for row in terms.join(held.select("term", weight.alias("weight")), "term").collect():
             queries[row["item_id"]].append((bytes(row["term"]), row["weight"]))
-        needed = terms.select("term").distinct().unionByName(docs.sparkSession.createDataFrame([(b"",)], "term binary"))
-        best = (
-            index.join(needed, "term", "left_semi")
-            .groupBy("shard")
-            .applyInPandas(_search(dict(queries), top), "item_id long, doc_id long, score long")
-        )
+        lists = index.join(F.broadcast(needed.unionByName(needed.sparkSession.createDataFrame([(b"",)], "term binary"))), "term", "left_semi")
+        best = lists.groupBy("shard").applyInPandas(_search(dict(queries), top), "item_id long, doc_id long, score long")
         found = best if found is None else found.unionByName(best)
     order = Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(

@@ -19,11 +19,13 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from marquee.llm.texts import map_rows
 from marquee.session import materialize
@@ -33,7 +35,8 @@ MIN_PAGES = 10
 #: Entropy, as a share of its maximum, below which a node is template.
 MIN_IMPORTANCE = 0.1
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*+|[^>]*)>""", re.S)
+_OPEN = re.compile(r"<(?:!--|[!?]|(/?)([a-zA-Z][^\s/>]*))")
+_STOP = re.compile("[\"'>]")
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 #: Elements whose content is not markup.
@@ -46,7 +49,9 @@ INLINE = set(
     "span strike strong sub sup time tt u var wbr".split()
 )
 #: Elements that never hold main text.
-OUTSIDE = RAW | set("head nav footer aside form button select dialog menu svg object".split())
+OUTSIDE = RAW | set("head nav footer aside button select label legend dialog menu svg object".split())
+#: A form that holds most of a page's text, and at least so many characters, is wrapped around the page.
+PAGE_FORM = 250
 #: Words in a class, id or role that mark such an element.
 OUTSIDE_NAMES = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo "
@@ -54,8 +59,11 @@ OUTSIDE_NAMES = set(
     "pagination popup promo promotion related reply replies share sharing sidebar social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
-#: Parts of a hyphenated class that only says what the page around or in the element is like.
-STATES = set("no has with without open closed enabled disabled content layout".split())
+#: Words that join such a name in a hyphenated class, as in "site-footer" or "comment-list".
+LAYOUT_NAMES = set(
+    "area bar block bottom box button buttons column container global group header inner item items left link links "
+    "list main media outer page panel primary right secondary section site slot text title top unit wrap wrapper".split()
+)
 #: Those of the names that hold articles of their own, next to the main one.
 ASIDE_NAMES = set("comment comments disqus related reply replies".split())
 #: Elements that no name marks.
@@ -67,13 +75,38 @@ _ITEMS = {"li", "dt", "dd", "tr", "td", "th", "option"}
 
 
 def _key(parent: int, tag: str, names: str) -> int:
-    return zlib.crc32(f"{tag} {names}".encode("utf-8", "replace"), parent)
+    """63 bits, so that nodes of even the largest site do not meet by chance."""
+    return xxh64_intdigest(f"{tag} {names}".encode("utf-8", "replace"), parent) >> 1
 
 
 def _outside(names: str) -> set[str]:
-    """The names of elements outside the main text among some classes."""
-    parts = [set(re.split(r"[^a-z]+", name)) for name in names.split()]
-    return {x for p in parts if STATES.isdisjoint(p) for x in p & OUTSIDE_NAMES}
+    """The names of elements outside the main text among some classes.
+
+    A hyphenated class counts if all its words are such names or layout, so "market-share" does not.
+    """
+    parts = [set(re.split("[-_]+", name)) for name in names.split()]
+    return {x for p in parts if p <= OUTSIDE_NAMES | LAYOUT_NAMES for x in p & OUTSIDE_NAMES}
+
+
+def _next_tag(html: str, at: int, quoted: bool) -> tuple[re.Match, int, bool] | None:
+    """The start of the next tag or comment from ``at``, the place after it, and ``quoted`` from then on.
+
+    A tag ends at the first ``>`` outside quotes. Once quotes do not match up they no longer count
+    (``quoted`` is false), so a page is read once however broken it is.
+    """
+    m = _OPEN.search(html, at)
+    if m and m[0] == "<!--":
+        end = html.find("-->", m.end())
+        return m, len(html) if end < 0 else end + 3, quoted
+    end = m.end() if m else 0
+    while m and quoted:
+        stop = _STOP.search(html, end)
+        if stop and stop[0] == ">":
+            return m, stop.end(), True
+        end = html.find(stop[0], stop.end()) + 1 if stop else 0
+        quoted = end > 0
+    end = html.find(">", m.end()) if m else -1
+    return None if end < 0 else (m, end + 1, False)
 
 
 def walk(html: str | None) -> Iterator[tuple[int, str, bool]]:
@@ -84,11 +117,13 @@ def walk(html: str | None) -> Iterator[tuple[int, str, bool]]:
     html = html or ""
     # Open elements: tag, key, whether outside the main text, whether in an article, marks by name around it.
     open_: list[tuple[str, int, bool, bool, tuple[int, ...]]] = [("", 0, False, False, ())]
+    depth: Counter[str] = Counter()
     parts: list[tuple[str, tuple[int, ...]]] = []
     blocks: list[tuple[int, bool, list[tuple[str, tuple[int, ...]]]]] = []
     # Marks are places in the page, negative for names that hold articles of their own.
     lifted: set[int] = set()
-    at = 0
+    forms: set[int] = set()
+    at, quoted = 0, True
 
     def block() -> None:
         if parts:
@@ -96,11 +131,15 @@ def walk(html: str | None) -> Iterator[tuple[int, str, bool]]:
             blocks.append((around[1], around[3], parts.copy()))
             parts.clear()
 
-    while m := _MARKUP.search(html, at):
+    def close(last: int) -> None:
+        depth.subtract(e[0] for e in open_[last:])
+        del open_[last:]
+
+    while found := _next_tag(html, at, quoted):
+        m, end, quoted = found
         if not open_[-1][2]:
             parts.append((html[at : m.start()], open_[-1][4]))
-        at = m.end()
-        tag = (m[2] or "").lower()
+        at, tag, attributes = end, (m[2] or "").lower(), html[m.end() : end - 1]
         if not tag:
             continue
         if tag in VOID:
@@ -112,15 +151,17 @@ def walk(html: str | None) -> Iterator[tuple[int, str, bool]]:
         if m[1]:
             if tag in INLINE:
                 if open_[-1][0] == tag:
-                    open_.pop()
-            elif any(e[0] == tag for e in open_):
+                    close(len(open_) - 1)
+            elif depth[tag] > 0:
                 block()
-                while open_.pop()[0] != tag:
-                    pass
+                last = len(open_) - 1
+                while open_[last][0] != tag:
+                    last -= 1
+                close(last)
             continue
         if tag in RAW:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
+            over = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
+            at = over.end() if over else len(html)
             continue
         if tag not in INLINE:
             block()
@@ -128,22 +169,35 @@ def walk(html: str | None) -> Iterator[tuple[int, str, bool]]:
             while open_[last][0] in INLINE:
                 last -= 1
             if open_[last][0] == "p" or tag in _ITEMS and open_[last][0] in _ITEMS:
-                del open_[last:]
+                close(last)
             elif tag == "body":
-                del open_[1:]
-        found = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(m[3])} if m[3] else {}
-        names = " ".join(sorted(" ".join(found.values()).lower().split()))
+                close(1)
+        named = {k.lower(): a or b or c for k, a, b, c in _NAMES.findall(attributes)} if attributes else {}
+        names = " ".join(sorted(" ".join(named.values()).lower().split()))
         _, parent, outside, inside, marks = open_[-1]
         marked = tag in OUTSIDE or tag == "header" and not inside
         if tag in WRAPPERS:
             lifted.update(x for x in marks if x > 0 or tag != "article")
-        elif names and (named := _outside(names)):
-            marks += (at if ASIDE_NAMES.isdisjoint(named) else -at,)
-        if not m[3].endswith("/"):
+        elif tag == "form":
+            forms.add(at)
+            marks += (at,)
+        elif names and (marking := _outside(names)):
+            marks += (at if ASIDE_NAMES.isdisjoint(marking) else -at,)
+        if not attributes.endswith("/"):
             open_.append((tag, _key(parent, tag, names), outside or marked, inside or tag in ARTICLE, marks))
+            depth[tag] += 1
     if not open_[-1][2]:
         parts.append((html[at:], open_[-1][4]))
     block()
+    if forms - lifted:
+        # Some servers wrap the whole page in a form; its own fields are left out in any case.
+        held: Counter[int] = Counter()
+        for _, _, pieces in blocks:
+            for text, marks in pieces:
+                size = len(text.strip())
+                held[0] += size
+                held.update({x: size for x in marks if x in forms and lifted.union(forms).issuperset(marks)})
+        lifted.update(x for x in forms if held[x] >= max(PAGE_FORM, held[0] / 2))
     for node, inside, pieces in blocks:
         text = " ".join(unescape("".join(t for t, marks in pieces if lifted.issuperset(marks))).split())
         if text:

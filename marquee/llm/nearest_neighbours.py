@@ -33,7 +33,9 @@ from marquee.session import materialize
 
 SAMPLE = 50_000
 SAMPLE_VALUES = 8_000_000
-LEAVES = 256
+#: Vectors that a leaf should hold, and the least number of sampled ones that can tell leaves apart.
+LEAF = 400
+LEAST_SAMPLED = 16
 BRANCHES = 8
 CALIBRATED = 256
 RECALL = 0.97
@@ -133,15 +135,19 @@ def _top(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
 
 
-def _nearest_in(q: np.ndarray, x: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per row of ``q`` the places in ``x`` of its ``k`` largest products, and these products."""
+def _nearest_in(q: np.ndarray, x: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per row of ``q`` the places in ``x`` of its ``k`` largest products, and these products.
+
+    Equal products go by the smaller of ``ids``.
+    """
     products = q @ x.T
-    # A few more than asked for, so that rounding of the matrix product decides nothing.
-    wide = min(len(x), k + 8)
-    best = np.argpartition(-products, wide - 1, axis=1)[:, :wide]
-    for row, places in zip(q, best):
+    last = np.partition(products, max(0, len(x) - k), axis=1)[:, max(0, len(x) - k)]
+    # The matrix product is rounded, so rows just below the last place are worked out exactly too.
+    slack = 1e-9 * (np.abs(last) + np.linalg.norm(q, axis=1) * np.sqrt((x * x).sum(axis=1).max()))
+    for row, values, least in zip(q, products, last - slack):
+        places = np.flatnonzero(values >= least)
         exact = (x[places] * row).sum(axis=1)
-        order = np.argsort(-exact, kind="stable")[:k]
+        order = np.lexsort((ids[places], -exact))[:k]
         yield places[order], exact[order]
 
 
@@ -153,7 +159,7 @@ def _calibrate(filed: DataFrame, asked: DataFrame, tree: Tree, k: int, recall: f
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             if len(rows):
-                for i, (places, score) in enumerate(_nearest_in(q, _matrix(rows["vector"]), k)):
+                for i, (places, score) in enumerate(_nearest_in(q, _matrix(rows["vector"]), rows["key"].to_numpy(), k)):
                     yield pd.DataFrame({"query": i, "score": score, "vec_id": rows["key"].to_numpy()[places], "leaf": rows["leaf"].to_numpy()[places]})
 
     true = filed.select("key", "vector", "leaf").mapInPandas(scan, "query long, score double, vec_id long, leaf int")
@@ -190,7 +196,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = RE
 
     sample = distinct.orderBy(F.xxhash64("key")).limit(min(SAMPLE, SAMPLE_VALUES // width)).select("vector").toPandas()
     tree = Tree(float(np.sqrt(longest)))
-    tree.grow(tree.lifted(_matrix(sample["vector"])), max(16, len(sample) // LEAVES), np.random.default_rng(4))
+    tree.grow(tree.lifted(_matrix(sample["vector"])), max(LEAST_SAMPLED, len(sample) * LEAF // n_vectors), np.random.default_rng(4))
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -241,13 +247,13 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = RE
             q, x = _matrix(asked["vector"]), _matrix(stored["vector"])
             by_leaf = {leaf: np.asarray(at) for leaf, at in stored.groupby("leaf").indices.items()}
             members = pd.Series(asked["leaves"]).explode()
-            ids, names = stored["ids"].to_numpy(), asked["query"].to_numpy()
+            ids, keys, names = stored["ids"].to_numpy(), stored["key"].to_numpy(), asked["query"].to_numpy()
             for leaf, at in pd.Series(np.repeat(np.arange(len(asked)), asked["leaves"].map(len))).groupby(
                 members.to_numpy()
             ):
                 inside = by_leaf.get(leaf)
                 if inside is not None:
-                    for i, (places, score) in zip(at, _nearest_in(q[at], x[inside], k + 1)):
+                    for i, (places, score) in zip(at, _nearest_in(q[at], x[inside], keys[inside], k + 1)):
                         out += [(names[i], s, ids[inside[p]]) for p, s in zip(places, score)]
         return pd.DataFrame(out, columns=["query", "score", "ids"])
 

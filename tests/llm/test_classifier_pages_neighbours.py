@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -78,6 +79,39 @@ def test_names_do_not_cut_an_article():
     assert text('<article>a</article><div id="comments"><article>b</article></div>') == ["a"]
 
 
+def test_words_in_hyphenated_classes_do_not_cut_text():
+    text = lambda html: [t for _, t, _ in main_text.walk(html)]
+    assert text('<div class="market-share">a</div><p class="social-security">b</p>') == ["a", "b"]
+    assert text('<div class="site-footer">a</div><ul class="comment-list"><li>b</ul><p class="ad">c</p>d') == ["d"]
+
+
+def test_a_form_around_the_page_keeps_its_text():
+    text = lambda html: [t for _, t, _ in main_text.walk(html)]
+    story = "word " * 80
+    page = f"<body><form action='/'><input><div><p>{story}</p><label>Name</label><button>Go</button></div></form></body>"
+    assert text(page) == [story.strip()]
+    assert text("<form><article>a</article></form>") == ["a"]
+    assert text(f"<p>{story}</p><form>Subscribe <label>Mail</label><input><button>Go</button></form>") == [story.strip()]
+
+
+def test_broken_markup_is_read_once():
+    # Made-up pages of several megabytes of tags that never end, quotes that never match and elements that never close.
+    began = time.process_time()
+    for piece in ('<a "', "<div>", '<b ">"', "<p class='x", "</i></td>", "<!", "<div></x>"):
+        list(main_text.walk("text " + piece * (5_000_000 // len(piece) // 5)))
+    assert time.process_time() - began < 120
+    assert [t for _, t, _ in main_text.walk("""<p title="a > b">x<i class='>'>y</i></p><p don't>z</p>""")] == ["xy", "z"]
+
+
+def test_equal_products_go_by_id(spark):
+    # A thousand different vectors that are equally near to the query.
+    draw = np.random.default_rng(7)
+    rows = [(20, [1.0, 0.0, 0.0, 0.0])] + [(i + 1001, [2.0, *map(float, draw.integers(-9, 9, 3))]) for i in draw.permutation(1000).tolist()]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    near = nearest_neighbours.search(vectors, F.col("vec_id") == 20, recall=1.0).orderBy("rank").collect()
+    assert [r["vec_id"] for r in near] == list(range(1001, 1021)) and {r["score"] for r in near} == {2.0}
+
+
 def test_neighbours_match_brute_force(spark):
     draw = np.random.default_rng(2)
     x = draw.normal(size=(1500, 16)).astype(np.float32) * draw.uniform(0.5, 2, (1500, 1)).astype(np.float32)
