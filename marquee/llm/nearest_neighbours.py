@@ -33,9 +33,7 @@ from marquee.session import materialize
 
 SAMPLE = 50_000
 SAMPLE_VALUES = 8_000_000
-#: Vectors that a leaf should hold, and the least number of sampled ones that can tell leaves apart.
-LEAF = 400
-LEAST_SAMPLED = 16
+LEAVES = 256
 BRANCHES = 8
 CALIBRATED = 256
 RECALL = 0.97
@@ -196,7 +194,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = RE
 
     sample = distinct.orderBy(F.xxhash64("key")).limit(min(SAMPLE, SAMPLE_VALUES // width)).select("vector").toPandas()
     tree = Tree(float(np.sqrt(longest)))
-    tree.grow(tree.lifted(_matrix(sample["vector"])), max(LEAST_SAMPLED, len(sample) * LEAF // n_vectors), np.random.default_rng(4))
+    tree.grow(tree.lifted(_matrix(sample["vector"])), max(16, len(sample) // LEAVES), np.random.default_rng(4))
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -242,20 +240,28 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = RE
             yield rows.assign(block=first + spread.astype(np.int64))
 
     def near(asked: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        who, which, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
         if len(asked) and len(stored):
             q, x = _matrix(asked["vector"]), _matrix(stored["vector"])
             by_leaf = {leaf: np.asarray(at) for leaf, at in stored.groupby("leaf").indices.items()}
             members = pd.Series(asked["leaves"]).explode()
-            ids, keys, names = stored["ids"].to_numpy(), stored["key"].to_numpy(), asked["query"].to_numpy()
             for leaf, at in pd.Series(np.repeat(np.arange(len(asked)), asked["leaves"].map(len))).groupby(
                 members.to_numpy()
             ):
                 inside = by_leaf.get(leaf)
                 if inside is not None:
-                    for i, (places, score) in zip(at, _nearest_in(q[at], x[inside], keys[inside], k + 1)):
-                        out += [(names[i], s, ids[inside[p]]) for p, s in zip(places, score)]
-        return pd.DataFrame(out, columns=["query", "score", "ids"])
+                    for i, (places, score) in zip(at, _nearest_in(q[at], x[inside], stored["key"].to_numpy()[inside], k + 1)):
+                        who.append(np.full(len(places), i))
+                        which.append(inside[places])
+                        scores.append(score)
+        query, row, score = map(np.concatenate, (who, which, scores))
+        # Of all leaves that a query visits here, only its best rows go on.
+        order = np.lexsort((stored["key"].to_numpy()[row], -score, query))
+        first = np.searchsorted(query[order], query[order])
+        best = order[np.arange(len(order)) - first <= k]
+        return pd.DataFrame(
+            {"query": asked["query"].to_numpy()[query[best]], "score": score[best], "ids": stored["ids"].to_numpy()[row[best]]}
+        )
 
     wanted = asked.mapInPandas(visits, "block long, part long, query long, vector array<float>, leaves array<int>")
     stored = filed.mapInPandas(placed, "vector array<float>, ids array<long>, key long, leaf int, block long").withColumn(
