@@ -70,7 +70,6 @@ def test_policies_and_ablations_read_the_ledger_only(docs):
 def test_packing_round_trip(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     rows = packing.pack(packing.pieces(docs.union(docs.limit(3)), path, capacity=512, keep_ids=True), capacity=512).collect()
     by_doc, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
