@@ -11,8 +11,11 @@ Sketches only gather families, generously. Within a family the full sets decide
 document joins a component if it reaches the threshold with any member, and members already
 placed are not compared again, so the work stays far below all pairs.
 
-A node or family too large for one task is cut into blocks, and every two blocks meet in a task of
-their own, so no pair is left out.
+A node or family too large for one task is cut into blocks, which a few common members join to one
+another. Most copies of one text are in one component after that, and pairs within it need no
+comparison. Only members outside the largest component go on to meet all others, two blocks at a
+time, so no pair is left out. In a family, those that hold too many shingles of their own to have
+any link are put aside before.
 
 Defined results: null texts and texts without words have an empty set and stay alone; texts with
 fewer than five words have one shingle, the whole sequence. ``doc_id`` identifies a document;
@@ -21,7 +24,7 @@ repeated rows give repeated results. Other columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -46,8 +49,10 @@ LOOSE = 0.5
 NEIGHBOURS = 8
 #: Documents of a node compared by their sketches in one task; a larger node is cut into blocks.
 NODE = 4_000
-#: Documents and shingles compared exactly in one task; a larger family is cut into blocks that meet in pairs.
+#: Documents and shingles compared exactly in one task; a larger family is cut into blocks.
 FAMILY, FAMILY_SHINGLES = 4_000, 4_000_000
+#: Members of a large group that meet all its blocks first.
+COMMON = 64
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ODD = np.uint64(0xD6E8FEB86659FD93)
@@ -130,7 +135,7 @@ def _paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 path = _mixed(path * _MIX + depth)
                 chosen = (path % np.uint64(SKETCH)).astype(np.int64)
                 path = path ^ _mixed(values[every, chosen].astype(np.uint64) + _MIX)
-            yield pd.DataFrame({"node": path.view(np.int64), "doc": rows["rep"], "code": codes})
+            yield pd.DataFrame({"group": path.view(np.int64), "doc": rows["rep"], "load": 1 / NODE, "data": codes})
 
 
 def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -140,30 +145,22 @@ def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 1 - off / SKETCH / 0.75
 
 
-def _meetings(doc: Column, blocks: Column) -> Column:
-    """The tasks a document takes part in when its group is cut into ``blocks``: one for each other block."""
-    own = F.pmod(F.xxhash64(doc), blocks)
-    others = F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda b: b != own)
-    met = F.transform(others, lambda b: F.least(own, b) * blocks + F.greatest(own, b))
-    return F.when(blocks > 1, met).otherwise(F.array(F.lit(0).cast("long")))
-
-
-def _node_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links between alike documents of each node, for rows sorted by node."""
+def node_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links between documents with alike sketches that meet in a task, for rows sorted by task."""
     held = None
     for rows in _with_end(batches):
         if rows is not None:
             held = rows if held is None else pd.concat([held, rows], ignore_index=True)
             if not len(held):
                 continue
-            last = held["node"].to_numpy() == held["node"].iloc[-1]
+            last = held["task"].to_numpy() == held["task"].iloc[-1]
             ready, held = held[~last], held[last]
         else:
             ready = held
         if ready is None or not len(ready):
             continue
-        node, doc = ready["node"].to_numpy(), ready["doc"].to_numpy()
-        code = np.frombuffer(b"".join(ready["code"]), np.uint8).reshape(len(ready), -1)
+        node, doc = ready["task"].to_numpy(), ready["doc"].to_numpy()
+        code = np.frombuffer(b"".join(ready["data"]), np.uint8).reshape(len(ready), -1)
         links = []
         starts = np.flatnonzero(np.r_[True, node[1:] != node[:-1]])
         ends = np.r_[starts[1:], len(node)]
@@ -225,8 +222,8 @@ def exact_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return links
 
 
-def _family_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Exact links within each meeting of a family, for rows sorted by both."""
+def family_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Exact links between documents that meet in a task, for rows sorted by task."""
     current, docs, sets = None, [], []
 
     def compared() -> pd.DataFrame:
@@ -235,7 +232,7 @@ def _family_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     for rows in batches:
         out = []
-        for key, doc, data in zip(zip(rows["family"], rows["meeting"]), rows["doc"], rows["shingles"]):
+        for key, doc, data in zip(rows["task"], rows["doc"], rows["data"]):
             if key != current:
                 out.append(compared())
                 current, docs, sets = key, [], []
@@ -246,18 +243,75 @@ def _family_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield compared()
 
 
-def alike_in_nodes(placed: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all alike documents of each node, for rows of node, doc and code."""
-    count = F.count(F.lit(1))
+def linkable(sets: DataFrame) -> DataFrame:
+    """The rows of ``sets`` that share enough shingles with others of their group to have a link at all."""
+
+    def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for group, doc, data in zip(rows["group"], rows["doc"], rows["data"]):
+                yield pd.DataFrame({"group": group, "doc": doc, "shingle": np.frombuffer(data, np.int64)})
+
+    spread = sets.select("group", "doc", "data").mapInPandas(each, "group long, doc long, shingle long")
+    own = spread.groupBy("group", "shingle").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("doc")).where("n = 1")
+    own = own.groupBy("group", "doc").agg(F.count(F.lit(1)).alias("own"))
+    enough = 100 * F.coalesce("own", F.lit(0)) <= (100 - PERCENT) * F.octet_length("data") / 8
+    return sets.join(own, ["group", "doc"], "left").where(enough).select(sets.columns)
+
+
+def joined_in_groups(
+    rows: DataFrame,
+    compare: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
+    keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """``node`` and ``component`` of all members with links that ``compare`` finds within the groups.
+
+    ``rows`` hold ``group``, ``doc``, ``data`` to compare by, and ``load``, the share of a task that
+    the member takes. ``keep`` may drop members of large groups that cannot have a link.
+    """
+
+    def links(met: DataFrame) -> DataFrame:
+        task = F.when(F.col("meeting") < 0, F.col("group")).otherwise(F.xxhash64("group", "meeting"))
+        met = met.select(task.alias("task"), "doc", "data")
+        return met.repartition("task").sortWithinPartitions("task", "doc").mapInPandas(compare, "a long, b long")
+
+    def numbers(end: Column) -> Column:
+        return F.sequence(F.lit(0).cast("long"), end - 1)
+
+    # Two blocks share a task, so each takes half of what fits one.
+    blocks = lambda load: F.greatest(F.lit(1), F.ceil(2 * F.col(load)))
+    place = lambda of: F.pmod(F.xxhash64("doc"), of)
     large = materialize(
-        placed.groupBy("node").agg(F.ceil(2 * count / NODE).alias("blocks"), count.alias("n")).where(F.col("n") > NODE).drop("n"),
-        "large_nodes",
+        rows.groupBy("group").agg(F.sum("load").alias("total"), F.count(F.lit(1)).alias("n")).where("total > 1"), "large_groups"
+    )
+    common = F.pmod(F.xxhash64("doc", F.lit(1)), F.col("n")) < F.least(F.lit(COMMON), F.col("n") / blocks("total"))
+    first = (
+        F.when(F.col("n").isNull(), F.array(F.lit(-1).cast("long")))
+        .when(common, numbers(blocks("total")))
+        .otherwise(F.array(place(blocks("total"))))
     )
-    meeting = F.explode(_meetings(F.col("doc"), F.coalesce("blocks", F.lit(1).cast("long"))))
-    met = placed.join(large, "node", "left").select("node", "blocks", "doc", "code", meeting.alias("meeting"))
-    node = F.when(F.col("blocks").isNull(), F.col("node")).otherwise(F.xxhash64("node", "meeting"))
-    rows = met.select(node.alias("node"), "doc", "code")
-    return rows.repartition("node").sortWithinPartitions("node", "doc").mapInPandas(_node_links, "a long, b long")
+    joined = components(links(rows.join(large, "group", "left").withColumn("meeting", F.explode(first))))
+    if large.isEmpty():
+        return joined
+
+    part = F.coalesce("component", "doc").alias("part")
+    inside = rows.join(large.select("group"), "group").join(joined.withColumnRenamed("node", "doc"), "doc", "left")
+    inside = inside.select("group", "doc", "load", "data", part)
+    several = inside.groupBy("group").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    inside = materialize(keep(materialize(inside.join(several.select("group"), "group"), "large_members")), "open_members")
+    parts = inside.groupBy("group", "part").agg(F.sum("load").alias("load"))
+    largest = parts.groupBy("group").agg(
+        F.max_by("part", "load").alias("main"), F.max("load").alias("most"), (F.sum("load") - F.max("load")).alias("rest"), F.count("part").alias("parts")
+    )
+    largest = materialize(largest.where("parts > 1"), "largest_parts")
+    if largest.isEmpty():
+        return joined
+    # Blocks of the members outside the largest component come first in number.
+    is_main, outer = F.col("part") == F.col("main"), blocks("rest")
+    own = F.when(is_main, outer + place(blocks("most"))).otherwise(place(outer))
+    others = F.filter(numbers(F.when(is_main, outer).otherwise(outer + blocks("most"))), lambda b: b != F.col("own"))
+    meeting = F.transform(others, lambda b: F.least("own", b) * (outer + blocks("most")) + F.greatest("own", b))
+    met = inside.join(largest, "group").withColumn("own", own).withColumn("meeting", F.explode(meeting))
+    return components(links(met).union(joined.select("node", "component")))
 
 
 def group_duplicates(docs: DataFrame) -> DataFrame:
@@ -269,29 +323,17 @@ def group_duplicates(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("rep"), F.any_value("sketch").alias("sketch")),
         "distinct_sets",
     )
-    placed = distinct.select("rep", "sketch").mapInPandas(_paths, "node long, doc long, code binary")
-    families = components(alike_in_nodes(placed))
+    placed = distinct.select("rep", "sketch").mapInPandas(_paths, "group long, doc long, load double, data binary")
+    families = joined_in_groups(placed, node_links).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
 
-    sized = families.join(distinct.select(F.col("rep").alias("node"), "n_shingles"), "node")
-    share = F.greatest(F.count(F.lit(1)) / FAMILY, F.sum("n_shingles") / FAMILY_SHINGLES)
-    # Two blocks share a task, so each takes half of what fits one.
-    size = sized.groupBy("component").agg(F.when(share > 1, F.ceil(2 * share)).otherwise(1).cast("long").alias("blocks"))
-    members = families.join(size, "component").select(
-        F.col("node").alias("doc_id"), F.col("component").alias("family"), _meetings(F.col("node"), F.col("blocks")).alias("meetings")
-    )
-
-    def each(doc: int, family: int, meetings: list[int], text: str | None) -> Iterator[tuple]:
-        yield family, meetings, doc, shingles(text).tobytes()
+    def each(doc: int, family: int, text: str | None) -> Iterator[tuple]:
+        s = shingles(text)
+        yield family, doc, max(1 / FAMILY, len(s) / FAMILY_SHINGLES), s.tobytes()
 
     # The members grow with the documents, so they are never broadcast.
-    texts = docs.select("doc_id", "text").join(members.hint("merge"), "doc_id")
-    sets = map_rows(
-        texts, ["doc_id", "family", "meetings", "text"], each, "family long, meetings array<long>, doc long, shingles binary"
-    ).select("family", F.explode("meetings").alias("meeting"), "doc", "shingles")
-    links = (
-        sets.repartition("family", "meeting").sortWithinPartitions("family", "meeting", "doc").mapInPandas(_family_links, "a long, b long")
-    )
-    joined = components(links)
+    texts = docs.select("doc_id", "text").join(families.hint("merge"), "doc_id")
+    sets = map_rows(texts, ["doc_id", "family", "text"], each, "group long, doc long, load double, data binary")
+    joined = joined_in_groups(materialize(sets, "family_sets"), family_links, linkable)
     smallest = joined.groupBy("component").agg(F.min("node").alias("component_id"))
     of_set = distinct.drop("sketch").join(
         joined.join(smallest, "component").select(F.col("node").alias("rep"), "component_id"), "rep", "left"

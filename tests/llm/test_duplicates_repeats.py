@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.llm import near_duplicates, repeated_text
 from marquee.llm.components import components
@@ -65,11 +67,33 @@ def test_every_pair_of_a_large_family_meets(spark):
 def test_every_pair_of_a_large_node_meets(spark):
     draw, half = random.Random(7), 4500
     codes = [draw.randbytes(32) for _ in range(half)]
-    placed = spark.createDataFrame([(1, i, codes[i % half]) for i in range(2 * half)], "node long, doc long, code binary")
-    found = {tuple(sorted(r)) for r in near_duplicates.alike_in_nodes(placed).collect()}
+    rows = [(1, i, 1 / near_duplicates.NODE, codes[i % half]) for i in range(2 * half)]
+    placed = spark.createDataFrame(rows, "group long, doc long, load double, data binary")
+    joined = near_duplicates.joined_in_groups(placed, near_duplicates.node_links).groupBy("component")
+    found = {tuple(r["nodes"]) for r in joined.agg(F.sort_array(F.collect_list("node")).alias("nodes")).collect()}
     assert found == {(i, i + half) for i in range(half)}
 
 
+def test_a_large_family_of_copies_is_compared_once(spark):
+    # Made-up sets: copies with one shingle of their own, a pair apart from them, and sets without a partner.
+    sets = [[*range(100), 1000 + i] for i in range(300)]
+    sets += [[*range(50), *range(200, 260), 2000 + i] for i in range(2)]
+    sets += [[*range(60), *range(5000 + 60 * i, 5060 + 60 * i)] for i in range(50)]
+    rows = [(7, i, 1 / 100, np.array(s, np.int64).tobytes()) for i, s in enumerate(sets)]
+    family = spark.createDataFrame(rows, "group long, doc long, load double, data binary")
+    assert {r["doc"] for r in near_duplicates.linkable(family).collect()} == set(range(302))
+
+    asked = []
+    keep = lambda rows: asked.append(rows.count()) or near_duplicates.linkable(rows)
+    component = lambda rows: {
+        r["node"]: r["component"] for r in near_duplicates.joined_in_groups(rows, near_duplicates.family_links, keep).collect()
+    }
+    found = component(family)
+    assert set(found) == set(range(302)) and len({found[i] for i in range(300)}) == 1
+    assert found[300] == found[301] != found[0] and asked == [352]
+    assert len(set(component(family.where("doc < 300")).values())) == 1 and asked == [352, 0]
+
+
 def test_components_of_a_long_path(spark):
     path = spark.range(40).selectExpr("id AS a", "id + 1 AS b").union(spark.createDataFrame([(100, 101), (7, 7)], "a long, b long"))
     found = {r["node"]: r["component"] for r in components(path).collect()}
