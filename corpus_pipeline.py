@@ -8,13 +8,14 @@ weights, and what remains is packed into sequences of 4096 tokens.
 stage is written under the session's checkpoint folder before the next reads it, so a lost
 executor costs at most the tasks of one stage.
 
-Defined results: an empty table stays empty, unless there are no labels to learn from; rows that
-repeat a ``doc_id``, null included, are one document when sources are mixed, repeated or left out together.
+Defined results: an empty table stays empty, unless there are no labels to learn from; of rows with
+one ``doc_id`` and one text, one stays; other rows that repeat a ``doc_id``, null included, are one
+document when sources are mixed, repeated or left out together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm import mixing, near_duplicates, packing, quality_classifier, secret_scan
@@ -29,9 +30,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
+    """Keep the document with the smallest id of every group of near-duplicates, and a repeated row once."""
     copies = near_duplicates.group_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
+    left = docs.join(copies.hint("merge"), "doc_id", "left_anti").withColumn("_repeat", F.row_number().over(same))
+    return left.where("_repeat = 1").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
