@@ -47,6 +47,7 @@ def test_each_stage_takes_effect(spark, folder):
     assert len(ids["quality"] & bad) < 5 and len(ids["quality"] - bad) > 200
     copies = {i for i in ids["quality"] if 1000 <= i < 2000 and i - 1000 in ids["quality"]}
     assert copies and not copies & ids["near_duplicates"]
+    assert kept["quality"].count() > len(ids["quality"]) and kept["near_duplicates"].count() == len(ids["near_duplicates"])
     assert ids["secrets"] == ids["near_duplicates"]
     assert kept["near_duplicates"].where(F.col("text").contains(KEY)).count() > 10
     assert kept["secrets"].where(F.col("text").contains(KEY)).count() == 0
