@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.config import AS_OF_YEAR, CREATIVE_ROLES, MODEL_FEATURES, TOP_K
@@ -19,7 +19,8 @@ from marquee.operators.ranking import top_k, training_cohort
 from marquee.operators.skew import salted_join
 from marquee.operators.titles import title_features
 from marquee.plans.base import credit_groups, labelled_pairs
-from marquee.session import materialize
+from marquee.session import materialize, temporary_tables
+from marquee.sources.artefacts import latest_version, publish
 
 
 def credited_pairs(
@@ -59,3 +60,28 @@ def known_for_picks(pairs: DataFrame, names: DataFrame, fit: RankerFit | None =
     top = top_k(fit.score(pairs, log_odds="log_odds"), k, "log_odds")
     named = top.join(names.select("nconst", "primaryName"), "nconst", "left")
     return named.select("nconst", "primaryName", F.col("rank").cast("int").alias("rank"), "tconst", "primaryTitle", "pred"), fit
+
+
+def changed_picks(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The picks whose rank differs, with both ranks; one is null where the title isn't a pick."""
+    before = old.select("nconst", "tconst", F.col("rank").alias("old_rank"))
+    after = new.select("nconst", "tconst", F.col("rank").alias("new_rank"))
+    both = before.join(after, ["nconst", "tconst"], "full")
+    return both.where(~F.col("old_rank").eqNullSafe(F.col("new_rank")))
+
+
+@temporary_tables()
+def update_picks(spark: SparkSession, pairs: DataFrame, names: DataFrame, out: str, refit: bool = False) -> DataFrame:
+    """Write everyone's picks for a new delivery below ``out`` and return what changed since the last one.
+
+    The ranker saved there scores the new pairs; one is fitted and saved only if there is none, or with
+    ``refit``. On the first delivery every pick is a change.
+    """
+    ranker, saved_picks = f"{out}/ranker", f"{out}/known_for_picks.parquet"
+    saved, before = latest_version(spark, ranker), latest_version(spark, saved_picks)
+    fit = RankerFit.from_table(spark.read.parquet(saved)) if saved and not refit else None
+    picks, used = known_for_picks(pairs, names, fit)
+    if fit is None:
+        publish(used.table(spark), ranker)
+    new = publish(picks, saved_picks)
+    return changed_picks(spark.read.parquet(before) if before else new.where("false"), new)

@@ -23,8 +23,9 @@ from marquee.operators.credits import creative_credits as creative_credit_rows
 from marquee.operators.credits import min_billing, same_job_counts as job_counts
 from marquee.plans import base as base_plan
 from marquee.plans import candidates as candidate_plan
-from marquee.plans import evaluation
+from marquee.plans import equation, evaluation
 from marquee.plans import features as feature_plan
+from marquee.plans import links
 from marquee.plans import picks as picks_plan
 from marquee.plans import refresh as refresh_plan
 from marquee.plans import training as training_plan
@@ -115,6 +116,16 @@ def ingest_name_basics(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest(spark, folder, NAME_BASICS, "ingest_name_basics")
 
 
+@temporary_tables()
+def link_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the ids in the dumps that lead nowhere, per link, and write them aside with their rows."""
+    d = _dumps(spark, folder)
+    entries, broken = links.broken_links(d.names, d.titles, d.ratings, d.principals)
+    out = artefact_dir(spark, "link_check", folder)
+    aside = publish(broken, f"{out}/broken_links.parquet")
+    return publish(links.link_report(entries, aside), f"{out}/link_report.parquet")
+
+
 # --- labels and credits -------------------------------------------------------------------
 
 
@@ -552,6 +563,16 @@ def known_for_picks(spark: SparkSession, folder: str) -> DataFrame:
     return publish(picks, f"{artefact_dir(spark, 'known_for_picks', folder)}/known_for_picks.parquet")
 
 
+@temporary_tables()
+def known_for_equation(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature weights that best explain the published lists and their order; writes the score's metrics."""
+    d = _dumps(spark, folder)
+    weights, scored = equation.known_for_equation(_modeling_table(d), d.names)
+    out = f"{artefact_dir(spark, 'known_for_equation', folder)}/equation_metrics.json"
+    publish_metrics(ranking.ranking_report(scored, TOP_K, "pred", pairs_unique=True), out)
+    return weights
+
+
 def hits_by_filmography_size(spark: SparkSession, folder: str) -> DataFrame:
     """Top-four accuracy of the heuristic and the fitted model by decile of candidate titles per person."""
     trained = _trained(spark, folder)

@@ -418,6 +418,31 @@ FROM listed l LEFT JOIN candidates c ON l.nconst = c.nconst AND l.tconst = c.tco
 GROUP BY l.nconst
 """
 
+LINK_CHECK_SQL = """
+WITH listed AS (
+  SELECT nconst, unnest(string_split(knownForTitles, ',')) AS id FROM name_basics
+),
+links AS (
+  SELECT 'title_ratings.tconst' AS source, 'title_basics.tconst' AS target, tconst AS id,
+         tconst IN (SELECT tconst FROM title_basics) AS found FROM title_ratings
+  UNION ALL
+  SELECT 'title_principals.tconst', 'title_basics.tconst', tconst,
+         tconst IN (SELECT tconst FROM title_basics) FROM title_principals
+  UNION ALL
+  SELECT 'title_principals.nconst', 'name_basics.nconst', nconst,
+         nconst IN (SELECT nconst FROM name_basics) FROM title_principals
+  UNION ALL
+  SELECT 'name_basics.knownForTitles', 'title_basics.tconst', id,
+         id IN (SELECT tconst FROM title_basics) FROM listed
+  UNION ALL
+  SELECT 'name_basics.knownForTitles', 'title_principals.tconst', id,
+         EXISTS (SELECT 1 FROM title_principals p WHERE p.nconst = listed.nconst AND p.tconst = id) FROM listed
+)
+SELECT source, target, count(id) AS entries, count(id) FILTER (NOT found) AS broken,
+       count(DISTINCT id) FILTER (NOT found) AS broken_ids
+FROM links GROUP BY source, target
+"""
+
 
 def statements() -> dict[str, str]:
     """Every job's SQL statement, by job name."""
@@ -481,4 +506,5 @@ def statements() -> dict[str, str]:
         "case_studies": CASE_STUDIES_SQL,
         "accuracy_by_decile": ACCURACY_BY_DECILE_SQL,
         "known_for_coverage": KNOWN_FOR_COVERAGE_SQL,
+        "link_check": LINK_CHECK_SQL,
     }
