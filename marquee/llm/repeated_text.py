@@ -6,14 +6,14 @@ are thinned first: of every window of ``LENGTH`` bytes only the 64-byte gram wit
 hash is an anchor, and equal windows have equal anchors at the same place. Neighbouring windows
 share their anchor, so there is one run of windows per 170 bytes or so.
 
-Runs that are equal as a whole are found by counting hashes. The rest, where a repeated passage
+Runs that are equal as a whole are found by counting 128-bit digests of their bytes. The rest, where a repeated passage
 begins or ends, are compared by a suffix sort of the text at their anchors: prefix polynomial
 hashes and a binary search give the common extension of two suffixes, so a merge sort needs a
 logarithmic number of hash comparisons each. Suffixes that agree to the right form intervals of the
 sorted order; the order of the reversed text to the left then gives the longest common string
-around each anchor. Reported strings are compared byte by byte, so no collision counts.
-An anchor with too many different runs for one task is not sorted: 128-bit hashes of all windows of
-its runs are spread over the tasks, and those found twice are repeats.
+around each anchor. Reported strings are compared byte by byte; if two differ, their group is sorted
+again by hashes of another base. An anchor with too many different runs for one task is not sorted:
+128-bit hashes of all windows of its runs are counted, and those found twice are repeats.
 
 Defined results: null texts are empty; texts shorter than ``LENGTH`` bytes keep everything;
 repeated rows repeat each other's text and lose it all. Other columns are ignored.
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -31,12 +32,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.texts import map_rows
+from marquee.operators.skew import salted_join
 from marquee.session import materialize
 
 LENGTH = 400
 GRAM = 64
 #: Runs of one anchor that are sorted together; those of a larger group are compared by window hashes.
 SORTED = 5_000
+#: Windows of a text that are looked at together, which bounds memory on very long texts.
+BLOCK = 1 << 22
 
 _BASE = 0x9E3779B97F4A7C15
 _ODD = np.uint64(0xD6E8FEB86659FD93)
@@ -44,11 +48,11 @@ _PLACE = np.uint64((1 << 28) - 1)
 
 
 @lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of the base and of its inverse, modulo 2**64."""
+def _powers(n: int, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of an odd base and of its inverse, modulo 2**64."""
     out = []
-    for base in (_BASE, pow(_BASE, -1, 2**64)):
-        row = np.full(n, base, np.uint64)
+    for factor in (base, pow(base, -1, 2**64)):
+        row = np.full(n, factor, np.uint64)
         row[0] = 1
         out.append(np.multiply.accumulate(row))
     return out[0], out[1]
@@ -57,9 +61,9 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 class Prefixes:
     """Prefix hashes of some bytes; the hash of any substring takes one subtraction."""
 
-    def __init__(self, data: bytes) -> None:
+    def __init__(self, data: bytes, base: int = _BASE) -> None:
         self.data = np.frombuffer(data, np.uint8)
-        power, self.inverse = _powers(1 << max(16, len(data).bit_length()))
+        power, self.inverse = _powers(1 << max(16, len(data).bit_length()), base)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=self.sums[1:])
 
@@ -73,7 +77,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def anchors(data: bytes) -> pd.DataFrame:
-    """Runs of windows with one anchor: first window, end of the last, anchor, and two hashes."""
+    """Runs of windows with one anchor: first window, end of the last, anchor, its hash, and the run's digest."""
     p = Prefixes(data)
     n = len(data) - GRAM + 1
     grams = (p.sums[GRAM:] - p.sums[:n]) * p.inverse[:n]
@@ -89,14 +93,13 @@ def anchors(data: bytes) -> pd.DataFrame:
     first = np.flatnonzero(np.diff(at, prepend=-1))
     end = np.r_[first[1:], windows] - 1 + LENGTH
     at = at[first]
-    shape = ((at - first) * 1000 + end - first).astype(np.uint64)
     return pd.DataFrame(
         {
             "start": first,
             "end": end,
             "anchor": at,
             "gram": grams[at].view(np.int64),
-            "whole": _mixed(p.hashes(first, end) + _mixed(shape)).view(np.int64),
+            "whole": [xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(first.tolist(), end.tolist())],
         }
     )
 
@@ -106,19 +109,25 @@ def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = []
         for doc, text in zip(rows["doc"], rows["text"]):
             data = (text or "").encode("utf-8", "replace")
-            if len(data) >= LENGTH:
-                found.append(anchors(data).assign(doc=doc))
+            # A run cut by the end of a block is two runs with one anchor, which meet all others there.
+            for at in range(0, len(data) - LENGTH + 1, BLOCK):
+                runs = anchors(data[at : at + BLOCK + LENGTH - 1])
+                found.append(runs.assign(doc=doc, **{c: runs[c] + at for c in ("start", "end", "anchor")}))
         if found:
             yield pd.concat(found)
 
 
+class Collision(ArithmeticError):
+    """Two different strings have one hash."""
+
+
 class Suffixes:
     """The text around anchors, one entry per run, for sorting and comparing."""
 
-    def __init__(self, texts: list[bytes], anchor: np.ndarray, group: np.ndarray) -> None:
+    def __init__(self, texts: list[bytes], anchor: np.ndarray, group: np.ndarray, base: int = _BASE) -> None:
         size = np.array([len(t) for t in texts])
         self.text = b"".join(texts)
-        self.prefixes = Prefixes(self.text)
+        self.prefixes = Prefixes(self.text, base)
         self.start = np.cumsum(size) - size
         self.at, self.end, self.group = self.start + anchor, self.start + size, group
 
@@ -191,37 +200,32 @@ class Suffixes:
             i, j, left = i[long_enough], j[long_enough], left[long_enough]
             for a, b, n in zip(self.at[i], self.at[j], left):
                 if self.text[a - n : a + r] != self.text[b - n : b + r]:
-                    raise ArithmeticError("two different strings have one hash; choose another base")
+                    raise Collision
             yield np.r_[i, j], np.r_[left, left], np.full(2 * len(i), r)
 
 
-def _partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Repeated stretches at the runs of each gram, for rows sorted by gram and text.
+def shared_strings(texts: list[bytes], anchor: np.ndarray, group: np.ndarray, base: int = _BASE) -> list[tuple]:
+    """:meth:`Suffixes.repeated` with hashes of ``base``, or of the next one under which no two strings collide."""
+    for step in count():
+        try:
+            return list(Suffixes(texts, anchor, group, (base + step * (_BASE - 1)) % 2**64).repeated())
+        except Collision:
+            continue
+
 
-    Rows without an anchor are single windows, with a hash for a text.
-    """
+def _partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Repeated stretches at the runs of each gram, for rows sorted by gram."""
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
         place = rows["anchor"].to_numpy() - rows["start"].to_numpy()
-        texts = Suffixes(rows["text"].tolist(), place, rows["gram"].to_numpy())
+        shared = shared_strings(rows["text"].tolist(), place, rows["gram"].to_numpy())
         doc, anchor = rows["doc"].to_numpy(), rows["anchor"].to_numpy()
-        found = [(doc[i], anchor[i] - left, anchor[i] + right) for i, left, right in texts.repeated()]
+        found = [(doc[i], anchor[i] - left, anchor[i] + right) for i, left, right in shared]
         columns = [np.concatenate(c) for c in zip(*found)] if found else [[], [], []]
         return pd.DataFrame(dict(zip(("doc", "start", "end"), columns)), dtype="int64").drop_duplicates()
 
-    def found_twice(windows: pd.DataFrame) -> pd.DataFrame:
-        text = windows["text"].to_numpy()
-        same = text[1:] == text[:-1]
-        start = windows["start"]
-        return windows[["doc", "start"]].assign(end=start + LENGTH)[np.r_[same, False] | np.r_[False, same]]
-
-    held = before = None
+    held = None
     for rows in batches:
-        single = (rows["anchor"] < 0).to_numpy()
-        if single.any():
-            windows = pd.concat([before, rows[single]])
-            yield found_twice(windows)
-            before, rows = windows.iloc[-1:], rows[~single]
         held = rows if held is None else pd.concat([held, rows], ignore_index=True)
         if len(held) < SORTED:
             continue
@@ -233,7 +237,20 @@ def _partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield compared(held)
 
 
-_RUN = "doc long, start long, end long, anchor long, gram long, whole long"
+def _common_windows(runs: DataFrame) -> DataFrame:
+    """The windows of ``runs`` that are found twice or more, by two 64-bit hashes each."""
+    at = F.explode(F.sequence(F.lit(0), F.length("text") - LENGTH)).alias("at")
+    window = F.expr(f"substring(text, at + 1, {LENGTH})")
+    hashes = [F.xxhash64(F.lit(seed), window).alias(f"h{seed}") for seed in (1, 2)]
+    windows = runs.select("doc", "start", "text", at).select("doc", (F.col("start") + F.col("at")).alias("start"), *hashes)
+    twice = windows.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    twice = materialize(twice, "common_windows")
+    # A window can be in very many runs, so its copies are spread over tasks.
+    found = salted_join(windows, twice.drop("n"), ["h1", "h2"], counts=twice, rows="n", spread=["doc", "start"])
+    return found.select("doc", "start", (F.col("start") + LENGTH).alias("end"))
+
+
+_RUN = "doc long, start long, end long, anchor long, gram long, whole binary"
 
 
 def repeated_spans(keyed: DataFrame) -> DataFrame:
@@ -245,8 +262,10 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
         ),
         "kinds",
     )
-    # The hash of a whole run covers its gram, so it is key enough.
-    whole = runs.select("whole", "doc", "start", "end").join(kinds.where("n > 1").select("whole"), "whole").drop("whole")
+    copied = kinds.where("n > 1").select("whole", "n")
+    whole = salted_join(
+        runs.select("whole", "doc", "start", "end"), copied.drop("n"), "whole", counts=copied, rows="n", spread=["doc", "start"]
+    ).drop("whole")
 
     several = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     several = several.select("gram", (F.col("kinds") > SORTED).alias("many"))
@@ -260,29 +279,20 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
     def cut(doc: int, text: str, cuts: list[dict]) -> Iterator[tuple]:
         data = text.encode("utf-8", "replace")
         for c in cuts:
-            if c["many"]:
-                windows = range(c["start"], c["end"] - LENGTH + 1)
-                hashes = b"".join(xxhash.xxh3_128_digest(data[at : at + LENGTH]) for at in windows)
-                yield doc, c["gram"], c["start"], -1, hashes
-            else:
-                yield doc, c["gram"], c["start"], c["anchor"], data[c["start"] : c["end"]]
+            yield doc, c["gram"], c["start"], c["anchor"], c["many"], data[c["start"] : c["end"]]
 
     once = keyed.join(cuts.hint("merge"), "doc")
-    around = map_rows(once, ["doc", "text", "cuts"], cut, "doc long, gram long, start long, anchor long, text binary")
-    # Hashes of windows part here, so that each goes to a task by its own value.
-    single = F.col("anchor") < 0
-    places = F.when(single, F.sequence(F.lit(0), F.floor(F.length("text") / 16).cast("int") - 1)).otherwise(F.array(F.lit(0)))
-    parted = around.withColumn("at", F.explode(places)).withColumn(
-        "text", F.when(single, F.substring("text", F.col("at") * 16 + 1, F.lit(16))).otherwise(F.col("text"))
-    )
-    gram = F.when(single, F.xxhash64("text")).otherwise(F.col("gram"))
+    schema = "doc long, gram long, start long, anchor long, many boolean, text binary"
+    around = materialize(map_rows(once, ["doc", "text", "cuts"], cut, schema), "around")
     edges = (
-        parted.select("doc", gram.alias("gram"), (F.col("start") + F.col("at")).alias("start"), "anchor", "text")
+        around.where("NOT many")
+        .drop("many")
         .repartition("gram")
-        .sortWithinPartitions("gram", "text")
+        .sortWithinPartitions("gram")
         .mapInPandas(_partial, "doc long, start long, end long")
     )
-    return whole.union(edges).groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = whole.union(edges).union(_common_windows(around.where("many")))
+    return spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

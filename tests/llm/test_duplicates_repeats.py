@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,6 +117,31 @@ def test_repeats_around_a_very_common_passage(spark):
     assert all(len(s) == 1 and s[0]["start"] <= 400 and s[0]["end"] >= 850 for s in found.values())
 
 
+def test_colliding_hashes_are_told_apart():
+    # With base 1 a hash is the sum of the bytes, so that made-up texts with swapped letters collide.
+    draw = random.Random(12)
+    gram, noise = "g" * 64, lambda n: "".join(draw.choices("abcdefgh", k=n))
+    shared = noise(340)
+    swapped = shared[1] + shared[0] + shared[2:] if shared[0] != shared[1] else shared[::-1]
+    texts = [(gram + t).encode() for t in (shared + "x", swapped + "y", shared + "z", noise(341))]
+    place, group = np.zeros(4, np.int64), np.zeros(4, np.int64)
+    with pytest.raises(repeated_text.Collision):
+        list(repeated_text.Suffixes(texts, place, group, base=1).repeated())
+    found = repeated_text.shared_strings(texts, place, group, base=1)
+    assert {(int(i), int(right)) for entries, _, n in found for i, right in zip(entries, n)} == {(0, 404), (2, 404)}
+
+
+def test_long_texts_are_read_in_blocks(monkeypatch):
+    draw = random.Random(13)
+    data = "".join(draw.choices("abcdefgh", k=5000))
+    monkeypatch.setattr(repeated_text, "BLOCK", 700)
+    runs = pd.concat(repeated_text._runs(iter([pd.DataFrame({"doc": [1], "text": [data]})])))
+    windows = [i for a, b in zip(runs["start"], runs["end"]) for i in range(a, b - 399)]
+    assert windows == list(range(4601))
+    whole = repeated_text.anchors(data.encode())
+    assert set(whole["anchor"]) == set(runs["anchor"])
+
+
 def test_repeats_match_all_windows(docs):
     texts = [(t or "").encode() for t in sample_texts()]
     seen: dict[bytes, int] = {}
