@@ -76,7 +76,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def anchors(data: bytes) -> pd.DataFrame:
+def anchors(data: bytes) -> dict[str, np.ndarray | list[bytes]]:
     """Runs of windows with one anchor: first window, end of the last, anchor, its hash, and the run's digest."""
     p = Prefixes(data)
     n = len(data) - GRAM + 1
@@ -93,28 +93,31 @@ def anchors(data: bytes) -> pd.DataFrame:
     first = np.flatnonzero(np.diff(at, prepend=-1))
     end = np.r_[first[1:], windows] - 1 + LENGTH
     at = at[first]
-    return pd.DataFrame(
-        {
-            "start": first,
-            "end": end,
-            "anchor": at,
-            "gram": grams[at].view(np.int64),
-            "whole": [xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(first.tolist(), end.tolist())],
-        }
-    )
+    return {
+        "start": first,
+        "end": end,
+        "anchor": at,
+        "gram": grams[at].view(np.int64),
+        "whole": [xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(first.tolist(), end.tolist())],
+    }
 
 
 def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
-        found = []
+        # One table per batch: a table per document would take longer than its hashes.
+        found: dict[str, list] = {c: [] for c in ("doc", "start", "end", "anchor", "gram", "whole")}
         for doc, text in zip(rows["doc"], rows["text"]):
             data = (text or "").encode("utf-8", "replace")
             # A run cut by the end of a block is two runs with one anchor, which meet all others there.
             for at in range(0, len(data) - LENGTH + 1, BLOCK):
                 runs = anchors(data[at : at + BLOCK + LENGTH - 1])
-                found.append(runs.assign(doc=doc, **{c: runs[c] + at for c in ("start", "end", "anchor")}))
-        if found:
-            yield pd.concat(found)
+                found["doc"].append(np.full(len(runs["start"]), doc))
+                for c in ("start", "end", "anchor"):
+                    found[c].append(runs[c] + at)
+                found["gram"].append(runs["gram"])
+                found["whole"] += runs["whole"]
+        if found["whole"]:
+            yield pd.DataFrame({c: v if c == "whole" else np.concatenate(v) for c, v in found.items()})
 
 
 class Collision(ArithmeticError):
