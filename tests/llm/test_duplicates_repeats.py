@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import numpy as np
@@ -9,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.llm import near_duplicates, repeated_text
+from marquee.llm import jobs, near_duplicates, repeated_text
 from marquee.llm.components import components
 
 
@@ -160,3 +161,18 @@ def test_repeats_match_all_windows(docs):
         removed += sum(gone)
     assert removed > 5000
     assert repeated_text.remove_repeats(docs.where("false")).count() == 0
+
+
+def test_columns_of_text_without_repeats(spark, scratch_dir):
+    # Made-up texts: two share a passage of 450 bytes, one is missing.
+    draw = random.Random(14)
+    noise = lambda n: "".join(draw.choices("abcdefgh", k=n))
+    shared, own = noise(450), [noise(100), noise(100)]
+    rows = [(1, own[0] + "<" + shared + ">"), (2, "(" + shared + ")" + own[1]), (3, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    digest = lambda t: hashlib.sha256(t.encode()).hexdigest()
+    assert sorted(map(tuple, jobs.text_without_repeats(spark, scratch_dir).collect())) == [
+        (1, 552, 450, 1, digest(own[0] + "<>")),
+        (2, 552, 450, 1, digest("()" + own[1])),
+        (3, 0, 0, 0, digest("")),
+    ]
