@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from marquee.operators.graph import (
     random_walks,
 )
 from marquee.operators.skipgram import node_embeddings
+from marquee.session import checkpoint_dir
 
 
 def _edges(spark):
@@ -114,6 +117,22 @@ def test_cut_walks_equal_uncut_walks(spark, p, q):
     assert all(len(path) == (1 if start in ("p_d", "p_z", "t_zero") else 9) for start, _, path in rows)
 
 
+def test_batches_give_the_same_walks_and_leave_no_steps(spark):
+    edges = _edges(spark)
+    settings = dict(num_walks=7, walk_length=8, seed=6, checkpoint_every=2)
+    whole = random_walks(spark, edges, **settings)
+    steps = Path(urlparse(checkpoint_dir(spark)).path, "marquee-tables")
+    before = set(steps.glob("*/walkers_*"))
+    batches = random_walks(spark, edges, **settings, batch_walks=30)
+    assert set(steps.glob("*/walkers_*")) == before
+    assert len({Path(urlparse(f).path).parent for f in batches.inputFiles()}) > 1
+
+    def key(r):
+        return (r["start"], r["walk"], tuple(r["path"]))
+
+    assert sorted(map(key, batches.collect())) == sorted(map(key, whole.collect()))
+
+
 def test_many_segments_join_in_step_order(spark):
     edges = _edges(spark)
     uncut = random_walks(spark, edges, num_walks=2, walk_length=13, seed=8, checkpoint_every=0)
