@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import numpy as np
@@ -59,6 +60,20 @@ def test_blocks_separate_groups_and_resume(spark, scratch_dir, monkeypatch):
     assert np.mean(near) > np.mean(far) + 0.3
 
 
+def test_pairs_of_one_part_are_on_disk_at_a_time(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(skipgram, "BLOCK_PAIRS", 9_000)
+    trainer, held = skipgram._trainer, []
+
+    def counts(dim, seed):
+        held.append(len(glob.glob(f"{scratch_dir}/pairs/*/*/_SUCCESS")))
+        return trainer(dim, seed)
+
+    monkeypatch.setattr(skipgram, "_trainer", counts)
+    vectors = skipgram.node_embeddings(_walks(spark), dim=4, window=3, blocks=2, work=scratch_dir)
+    assert vectors.count() == 25
+    assert len(held) > 2 and set(held) == {1}
+
+
 def test_no_walks_give_no_vectors(spark):
     assert skipgram.node_embeddings(_walks(spark).where("false")).count() == 0
 
