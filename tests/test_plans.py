@@ -9,7 +9,9 @@ from __future__ import annotations
 import pytest
 
 from helpers import data_dir
-from marquee.plans import queries
+from marquee.config import CREATIVE_ROLES
+from marquee.operators.credits import creative_credits
+from marquee.plans import base, queries
 from marquee.sources.dumps import read_dumps
 
 PLANNED = [
@@ -57,3 +59,19 @@ def test_labelled_tables_read_the_credits_once(spark, table):
     # Everything after the first aggregation reads what that wrote.
     df = getattr(queries, table)(read_dumps(spark, data_dir("sf0.001")))
     assert not any("title_principals" in file for file in df.inputFiles())
+
+
+def test_labelled_pairs_are_built_once(spark):
+    d = read_dumps(spark, data_dir("sf0.001"))
+    pairs = base.labelled_pairs(base.credit_groups(creative_credits(d.principals, CREATIVE_ROLES)), d.names, d.titles)
+    assert all("/labelled_pairs/" in file for file in pairs.inputFiles())
+
+
+def test_costar_vectors_are_sent_to_their_titles_once(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(queries.costar_features(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning(tconst") == 1
