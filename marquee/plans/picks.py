@@ -16,8 +16,6 @@ from marquee.functions.scalars import genre_count, leadness, title_type_flag, ye
 from marquee.operators.credits import creative_credits
 from marquee.operators.model import RankerFit, fit_ranker
 from marquee.operators.ranking import top_k, training_cohort
-from marquee.operators.skew import salted_join
-from marquee.operators.titles import title_features
 from marquee.plans.base import credit_groups, labelled_pairs
 from marquee.session import materialize, temporary_tables
 from marquee.sources.artefacts import latest_version, publish
@@ -32,9 +30,8 @@ def credited_pairs(
     as_of: int = AS_OF_YEAR,
 ) -> DataFrame:
     """Distinct creative pairs on known titles with the model's features and their label."""
-    pairs = labelled_pairs(credit_groups(creative_credits(principals, roles)), names, titles)
-    rows = salted_join(pairs, title_features(titles, ratings), "tconst", spread=["nconst"])
-    return rows.select(
+    pairs = labelled_pairs(credit_groups(creative_credits(principals, roles)), names, titles, ratings, roles)
+    return pairs.select(
         "nconst",
         "tconst",
         "primaryTitle",

@@ -75,3 +75,20 @@ def test_costar_vectors_are_sent_to_their_titles_once(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.count("Exchange hashpartitioning(tconst") == 1
+
+
+@pytest.fixture()
+def without_broadcasts(spark):
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "1000"}
+    before = {key: spark.conf.get(key) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def test_credits_are_dealt_by_title_only_before_the_pairs_are_written(spark, without_broadcasts):
+    plan = _plan(queries._modeling_base(read_dumps(spark, data_dir("sf0.001"))))
+    assert "hashpartitioning(nconst" in plan
+    assert "hashpartitioning(tconst" not in plan
