@@ -12,6 +12,7 @@ from helpers import data_dir
 from marquee.config import CREATIVE_ROLES
 from marquee.operators.credits import creative_credits
 from marquee.plans import base, queries
+from marquee.plans import features as feature_plan
 from marquee.sources.dumps import read_dumps
 
 PLANNED = [
@@ -92,3 +93,10 @@ def test_credits_are_dealt_by_title_only_before_the_pairs_are_written(spark, wit
     plan = _plan(queries._modeling_base(read_dumps(spark, data_dir("sf0.001"))))
     assert "hashpartitioning(nconst" in plan
     assert "hashpartitioning(tconst" not in plan
+
+
+def test_indicators_are_added_after_the_costar_join(spark, without_broadcasts):
+    folder = data_dir("sf0.001")
+    mb, edges, cached, _ = queries._costar_inputs(spark, folder)
+    plan = _plan(feature_plan.graph_features(mb, edges, cached))
+    assert plan.index("AS genre_Drama") < plan.index("Join [nconst")
