@@ -16,12 +16,11 @@ from marquee.config import MODEL_FEATURES, TOP_K
 from marquee.functions.scalars import genre_count, title_type_flag
 from marquee.operators.model import check_features, fit_ranker, group_statistics, merged_statistics
 from marquee.operators.ranking import fold_of, report_by_fold, training_cohort
-from marquee.operators.vectors import attach_costar_features
-from marquee.plans.features import NUMERIC_FEATURES, tabular_features
+from marquee.operators.vectors import COSTAR_FEATURES
+from marquee.plans.features import NUMERIC_FEATURES, collect_levels, tabular_features, with_costar_features
 from marquee.session import materialize
 
 FOLDS = 5
-COSTAR_FEATURES = ("emb_self_norm", "emb_costar_norm", "emb_self_costar_cosine")
 #: The baseline's seven features, under their names in the labelled credit and feature tables.
 BASELINE_FEATURES = ("averageRating", "numVotes", "recency", "leadness", "is_movie", "is_tvseries", "genre_count")
 
@@ -56,10 +55,11 @@ def feature_sets(base: DataFrame, costar: DataFrame) -> tuple[DataFrame, dict[st
     counted = base.withColumns(
         {"is_movie": title_type_flag("titleType", "movie"), "is_tvseries": title_type_flag("titleType", "tvSeries"), "genre_count": genre_count("genres")}
     )
-    rows = tabular_features(counted)
+    levels = collect_levels(base)
+    rows = with_costar_features(counted, costar, lambda rows: tabular_features(rows, levels))
     tabular = [*NUMERIC_FEATURES, *[c for c in rows.columns if c.startswith(("type_", "job_", "genre_")) and c != "genre_count"]]
     sets = {"baseline": list(BASELINE_FEATURES), "tabular": tabular, "graph": [*tabular, *COSTAR_FEATURES]}
-    return attach_costar_features(rows, costar), sets
+    return rows, sets
 
 
 def compare_feature_sets(rows: DataFrame, sets: dict[str, list[str]], folds: int = FOLDS, k: int = TOP_K) -> DataFrame:
