@@ -100,3 +100,7 @@ def test_indicators_are_added_after_the_costar_join(spark, without_broadcasts):
     mb, edges, cached, _ = queries._costar_inputs(spark, folder)
     plan = _plan(feature_plan.graph_features(mb, edges, cached))
     assert plan.index("AS genre_Drama") < plan.index("Join [nconst")
+
+
+def test_published_tables_are_compressed_well(spark):
+    assert all(".zstd." in file for file in queries.tabular_features(spark, data_dir("sf0.001")).inputFiles())
