@@ -95,6 +95,14 @@ def test_credits_are_dealt_by_title_only_before_the_pairs_are_written(spark, wit
     assert "hashpartitioning(tconst" not in plan
 
 
+def test_costar_mean_writes_only_the_pairs_of_the_credit_table(spark, monkeypatch):
+    written = {}
+    write = queries.materialize
+    monkeypatch.setattr(queries, "materialize", lambda df, name: written.setdefault(name, write(df, name)))
+    queries.costar_mean(spark, data_dir("sf0.001"))
+    assert written["modeling_base"].columns == ["nconst", "tconst"]
+
+
 def test_indicators_are_added_after_the_costar_join(spark, without_broadcasts):
     folder = data_dir("sf0.001")
     mb, edges, cached, _ = queries._costar_inputs(spark, folder)
