@@ -6,12 +6,13 @@ written as text first, and both the typed table and the audit read them from the
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.session import materialize
+from marquee.session import materialize, shuffles_dropped
 from marquee.sources.artefacts import publish
 from marquee.sources.dumps import DECLARED_SCHEMAS, DUMP_TABLES, DumpPaths, tsv_scan_columns, typed_table
 
@@ -47,12 +48,15 @@ def land_dumps(spark: SparkSession, paths: DumpPaths, out: str) -> DataFrame:
     """Write the four typed tables below ``out`` and return the audit of all their columns.
 
     Fields that are ``\\N`` or empty are missing; all other text stays as it is. Columns are found
-    by their header name.
+    by their header name. The files are unpacked side by side, as each keeps one core busy.
     """
-    audits = []
-    for table in DUMP_TABLES:
-        raw = tsv_scan_columns(spark, paths.path(table), DECLARED_SCHEMAS[table].names)
-        fields = materialize(raw.repartition(spark.sparkContext.defaultParallelism), table)
+
+    def land(table: str) -> DataFrame:
+        fields = materialize(tsv_scan_columns(spark, paths.path(table), DECLARED_SCHEMAS[table].names), table)
         publish(typed_table(fields, table), f"{out}/{table}.parquet")
-        audits.append(column_audit(fields, table))
+        return column_audit(fields, table)
+
+    # The setting is held for all tables at once, since each write would restore it for the others.
+    with shuffles_dropped(spark), ThreadPoolExecutor(len(DUMP_TABLES)) as pool:
+        audits = list(pool.map(land, DUMP_TABLES))
     return reduce(DataFrame.unionByName, audits)

@@ -82,6 +82,20 @@ def test_packed_dump_is_dealt_out_and_unpacked_once(spark, dumps, tmp_path):
     assert not any(f.endswith(".gz") for f in dumps.principals.inputFiles())
 
 
+def test_packed_dump_is_split_by_all_cores(spark, tmp_path):
+    path = str(tmp_path / "title.principals.tsv.gz")
+    _write(path, PRINCIPALS)
+    plan = read_dump(spark, path, "title_principals")._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("split(value") < plan.index("Exchange hashpartitioning(line") < plan.index("FileScan text")
+
+
+def test_packed_row_without_any_field_is_a_row(spark, tmp_path):
+    path = str(tmp_path / "title.ratings.tsv.gz")
+    _write(path, [["tconst", "averageRating", "numVotes"], ["", "", ""], ["tt1", "\\N", "7"]])
+    rows = read_dump(spark, path, "title_ratings").collect()
+    assert {tuple(r) for r in rows} == {(None, None, None), ("tt1", None, 7)}
+
+
 def test_text_dump_keeps_quotes_and_na_words(dumps):
     titles = {r["tconst"]: r for r in dumps.titles.collect()}
     assert titles["tt2"]["primaryTitle"] == '"Beta'
