@@ -95,6 +95,11 @@ def test_credits_are_dealt_by_title_only_before_the_pairs_are_written(spark, wit
     assert "hashpartitioning(tconst" not in plan
 
 
+def test_candidates_meet_titles_and_lists_before_they_are_written(spark, without_broadcasts):
+    plan = _plan(queries._modeling_table(read_dumps(spark, data_dir("sf0.001"))))
+    assert "hashpartitioning" not in plan
+
+
 def test_costar_mean_writes_only_the_pairs_of_the_credit_table(spark, monkeypatch):
     written = {}
     write = queries.materialize
