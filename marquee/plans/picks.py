@@ -16,7 +16,7 @@ from marquee.functions.scalars import genre_count, leadness, title_type_flag, ye
 from marquee.operators.credits import creative_credits
 from marquee.operators.model import RankerFit, fit_ranker
 from marquee.operators.ranking import top_k, training_cohort
-from marquee.plans.base import credit_groups, labelled_pairs
+from marquee.plans.base import credit_groups, known_pairs
 from marquee.session import materialize, temporary_tables
 from marquee.sources.artefacts import latest_version, publish
 
@@ -30,7 +30,7 @@ def credited_pairs(
     as_of: int = AS_OF_YEAR,
 ) -> DataFrame:
     """Distinct creative pairs on known titles with the model's features and their label."""
-    pairs = labelled_pairs(credit_groups(creative_credits(principals, roles)), names, titles, ratings, roles)
+    pairs = known_pairs(credit_groups(creative_credits(principals, roles)), names, titles, ratings, roles)
     return pairs.select(
         "nconst",
         "tconst",
@@ -53,7 +53,9 @@ def known_for_picks(pairs: DataFrame, names: DataFrame, fit: RankerFit | None =
     people who have a label-1 pair; a single class among their pairs is an error.
     """
     pairs = materialize(pairs, "credited_pairs")
-    fit = fit or fit_ranker(materialize(training_cohort(pairs), "picks_cohort"), MODEL_FEATURES)
+    if fit is None:
+        cohort = training_cohort(pairs.select("nconst", "tconst", "label", *MODEL_FEATURES))
+        fit = fit_ranker(materialize(cohort.drop("nconst", "tconst"), "picks_cohort"), MODEL_FEATURES)
     top = top_k(fit.score(pairs, log_odds="log_odds"), k, "log_odds")
     named = top.join(names.select("nconst", "primaryName"), "nconst", "left")
     return named.select("nconst", "primaryName", F.col("rank").cast("int").alias("rank"), "tconst", "primaryTitle", "pred"), fit

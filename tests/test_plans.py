@@ -11,7 +11,7 @@ import pytest
 from helpers import data_dir
 from marquee.config import CREATIVE_ROLES
 from marquee.operators.credits import creative_credits
-from marquee.plans import base, queries
+from marquee.plans import base, picks, queries
 from marquee.plans import features as feature_plan
 from marquee.sources.dumps import read_dumps
 
@@ -100,6 +100,13 @@ def test_candidates_meet_titles_and_lists_before_they_are_written(spark, without
     assert "hashpartitioning" not in plan
 
 
+def test_pairs_to_pick_from_are_not_written_twice(spark):
+    d = read_dumps(spark, data_dir("sf0.001"))
+    pairs = picks.credited_pairs(d.names, d.titles, d.ratings, d.principals)
+    assert any("title_principals" in file for file in pairs.inputFiles())
+    assert "Window" not in _plan(pairs)
+
+
 def test_costar_mean_writes_only_the_pairs_of_the_credit_table(spark, monkeypatch):
     written = {}
     write = queries.materialize
