@@ -20,6 +20,7 @@ from marquee.session import materialize
 
 STEPS = 100
 TOLERANCE = 1e-10
+START_SHARE = 16
 
 
 def open_differences(rows: DataFrame, size: int) -> DataFrame:
@@ -65,10 +66,16 @@ def _loss(differences: DataFrame, beta: np.ndarray) -> tuple[float, np.ndarray,
 def fit_choices(rows: DataFrame, size: int) -> np.ndarray:
     """The optimal weight of each feature; ``rows`` are those of :func:`open_differences`.
 
-    Without a choice among several titles all weights are 0.
+    Without a choice among several titles all weights are 0. The search starts from the optimum of
+    one person in :data:`START_SHARE`, near which the choices of all people need few steps.
     """
     differences = materialize(open_differences(rows, size), "open_differences")
-    beta = np.zeros(size)
+    few = differences.where(F.crc32(F.col("nconst").cast("binary")) % START_SHARE == 0)
+    return _optimum(differences, _optimum(materialize(few, "first_differences"), np.zeros(size)))
+
+
+def _optimum(differences: DataFrame, beta: np.ndarray) -> np.ndarray:
+    """The weights that minimise the loss over all ``differences``, by Newton's method from ``beta``."""
     value, gradient, second = _loss(differences, beta)
     for _ in range(STEPS):
         step = np.linalg.solve(second, gradient)

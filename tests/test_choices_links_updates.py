@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.config import MODEL_FEATURES
+from marquee.operators import choices
 from marquee.plans import equation, links, picks
+from marquee.session import materialize
 from marquee.sources.artefacts import latest_version
 from test_model import _cohort
 
@@ -54,6 +56,24 @@ def test_equation_without_a_choice_has_no_weights(spark):
         assert {r["coefficient"] for r in equation.known_for_equation(rows, names)[0].collect()} == {0.0}
 
 
+def test_all_choices_are_read_seldom(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = []
+    for person in range(4000):
+        x = rng.normal(size=(4, 2))
+        chosen = int(np.argmax(x @ [2.0, -1.0] + rng.gumbel(size=4)))
+        rows += [(f"nm{person}", f"tt{i}", v.tolist(), 0 if i == chosen else None) for i, v in enumerate(x)]
+    read, loss = [], choices._loss
+    monkeypatch.setattr(choices, "_loss", lambda table, beta: read.append(table.inputFiles()[0]) or loss(table, beta))
+    table = spark.createDataFrame(rows, "nconst string, tconst string, features array<double>, place bigint")
+    weights = choices.fit_choices(table, 2)
+    assert weights == pytest.approx([2.0, -1.0], abs=0.2)
+    whole = [file for file in read if "/open_differences/" in file]
+    read.clear()
+    choices._optimum(materialize(choices.open_differences(table, 2), "from_zero"), np.zeros(2))
+    assert 0 < len(whole) < len(read)
+
+
 def test_broken_links_are_set_aside_with_their_rows(spark):
     names = spark.createDataFrame([("nm1", "A", "tt1,tt2,"), ("nm2", "B", None), ("nm3", "C", "tt1")], "nconst string, primaryName string, knownForTitles string")
     titles = spark.createDataFrame([("tt1",), ("TT3",)], "tconst string")
