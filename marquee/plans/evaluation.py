@@ -45,10 +45,10 @@ def holdout_evaluation(
     return report_by_fold(reduce(DataFrame.unionByName, scored), folds, k, pairs_unique=True)
 
 
-def feature_sets(base: DataFrame, costar: DataFrame) -> tuple[DataFrame, dict[str, list[str]]]:
+def feature_sets(base: DataFrame, costar: DataFrame | None = None) -> tuple[DataFrame, dict[str, list[str]]]:
     """Every labelled credit row with all features, and the columns of each set to compare.
 
-    ``costar`` holds the co-star features of each pair. The levels behind the indicator columns
+    ``costar`` holds the co-star features of each pair, unless ``base`` has them already. The levels behind the indicator columns
     are the exact values of the whole table; one that only held-out rows have is constant in
     training, gets no weight and so does no harm.
     """

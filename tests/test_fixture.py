@@ -13,6 +13,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import assert_same_rows
 from marquee.operators import ranking, vectors
 from marquee.operators.credits import min_billing
 from marquee.operators.graph import credit_edges
@@ -215,6 +216,19 @@ def test_graph_features_keep_credit_grain(spark, dumps):
     assert table.where(F.col("emb_self_norm").isNull()).count() == 0
 
 
+def test_costar_features_travel_with_the_credits(spark, dumps):
+    d = dumps
+    # A made-up second entry for one person, which repeats that person's credits.
+    names = d.names.unionByName(d.names.where("nconst = 'nm1'").withColumn("primaryName", F.lit("Anna")))
+    edges = credit_edges(d.principals)
+    mb = base.modeling_base(names, d.titles, d.ratings, d.principals)
+    expected = vectors.attach_costar_features(mb, vectors.costar_features(mb, edges, _fixture_vectors(spark), ["emb_0", "emb_1"]))
+    actual = base.modeling_base_with_costars(names, d.titles, d.ratings, d.principals, edges, _fixture_vectors(spark))
+    assert actual.columns == expected.columns
+    assert expected.count() > 6
+    assert_same_rows(actual, expected)
+
+
 def test_ranking_report_on_scored_rows(spark):
     # Made-up scores; t4 and t5 tie, and c has no known-for title.
     scored = spark.createDataFrame(

@@ -6,6 +6,8 @@ A hot key can hold a large share of all credits, so per-person windows must be l
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from helpers import data_dir
@@ -122,5 +124,16 @@ def test_indicators_are_added_after_the_costar_join(spark, without_broadcasts):
     assert plan.index("AS genre_Drama") < plan.index("Join [nconst")
 
 
+@pytest.mark.parametrize("name", ["costar_feature_rows", "graph_features_cached"])
+def test_credits_with_names_and_titles_are_not_shuffled_for_costars(spark, without_broadcasts, monkeypatch, name):
+    plans = []
+    for writer in ("materialize", "publish"):
+        write = getattr(queries, writer)
+        monkeypatch.setattr(queries, writer, lambda df, to, write=write: plans.append(_plan(df)) or write(df, to))
+    getattr(queries, name)(spark, data_dir("sf0.001"))
+    assert any("primaryTitle" in plan for plan in plans)
+    assert not any(re.search(r"hashpartitioning\(nconst#\d+, tconst#\d+", plan) for plan in plans if "primaryTitle" in plan)
+
+
 def test_published_tables_are_compressed_well(spark):
     assert all(".zstd." in file for file in queries.tabular_features(spark, data_dir("sf0.001")).inputFiles())
